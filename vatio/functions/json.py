@@ -35,9 +35,15 @@ def parse(text: Column) -> Column:
 
 
 def json_type(v: Column) -> Column:
-    """Top-level type name of a variant: OBJECT, ARRAY, STRING, BIGINT,
-    DECIMAL, DOUBLE, BOOLEAN or VOID (JSON null)."""
-    return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
+    """Top-level type of a variant as ``schema_of_variant`` spells it:
+    OBJECT<..>, ARRAY<..>, STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN or
+    VOID (JSON null).  Scalars are compared whole; a field value only needs
+    the scalar names, so no pattern matching is spent on it."""
+    return F.schema_of_variant(v)
+
+
+def is_number_type(t: Column) -> Column:
+    return (t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL")
 
 
 def as_object(v: Column) -> Column:
@@ -50,8 +56,8 @@ def kind(v: Column) -> Column:
     t = json_type(v)
     return (
         F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(t == "OBJECT", "object")
-        .when(t == "ARRAY", "array")
+        .when(t.startswith("OBJECT"), "object")
+        .when(t.startswith("ARRAY"), "array")
         .when(t == "STRING", "string")
         .when(t == "BOOLEAN", "boolean")
         .when(t == "VOID", "null")
@@ -82,13 +88,13 @@ def type_text(fv: Column, t: Column) -> Column:
         as_double.cast("string"),
     )
     return (
-        F.when(t.isin("STRING", "BIGINT", "DECIMAL", "BOOLEAN"), as_string)
-        .when(t == "DOUBLE", double_text)
+        F.when(t == "DOUBLE", double_text)
+        .when((t == "STRING") | (t == "BOOLEAN") | is_number_type(t), as_string)
     )
 
 
 def type_text_ok(t: Column) -> Column:
-    return t.isin("VOID", "STRING", "BIGINT", "DECIMAL", "DOUBLE", "BOOLEAN")
+    return (t == "VOID") | (t == "STRING") | (t == "BOOLEAN") | is_number_type(t)
 
 
 def type_double(fv: Column, t: Column) -> Column:
@@ -98,7 +104,7 @@ def type_double(fv: Column, t: Column) -> Column:
         s.rlike(NUMBER_TEXT) | s.rlike(SPECIAL_NUMBER_TEXT), strip_ws(s).try_cast("double")
     )
     return (
-        F.when(t.isin("BIGINT", "DECIMAL", "DOUBLE"), F.try_variant_get(fv, "$", "double"))
+        F.when(is_number_type(t), F.try_variant_get(fv, "$", "double"))
         .when(t == "STRING", text_number)
     )
 
