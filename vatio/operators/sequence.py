@@ -8,7 +8,10 @@ hold a third of all rows) in one task.  Instead:
    hot group is split across many partitions;
 2. number rows inside each Spark partition with
    ``monotonically_increasing_id`` (partition index in the upper bits, row
-   index in the lower 33 bits);
+   index in the lower 33 bits), and cut the lineage there with a reliable
+   ``checkpoint()`` in ``spark.checkpoint.dir``: the counts and the final
+   numbering must read the very same partitions, and a recomputed range
+   sort may split the rows differently (its sample is seeded per run);
 3. count rows per (Spark partition, group) - a table of at most
    partitions + groups rows - and turn the counts into running offsets;
 4. join the offsets back on (Spark partition, group), a key that spreads a
@@ -25,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vatio.config import ensure_checkpoint_dir
+
 _ROW_BITS = 33
 
 
@@ -41,6 +46,8 @@ def number_rows(
     keyed = df.select("*", tie)
     sort_keys = [F.col(g).asc_nulls_last() for g in group] + list(order) + [F.col("_tie").asc()]
     ranked = keyed.orderBy(*sort_keys).withColumn("_mid", F.monotonically_increasing_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    ranked = ranked.checkpoint(eager=True)
     ranked = ranked.withColumn("_pid", F.shiftright(F.col("_mid"), _ROW_BITS)).withColumn(
         "_idx", F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     )

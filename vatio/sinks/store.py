@@ -38,12 +38,15 @@ class Load:
     ``first_id .. first_id + reserved - 1`` belong to this load."""
 
     load_id: str
-    ts_micros: int
+    ts_micros: int | None
     first_id: int
     reserved: int
 
     def ts(self) -> Column:
-        """The load's arrival time as a timestamp literal."""
+        """The load's arrival time as a timestamp literal (null when the
+        load keeps the arrival times its rows already carry)."""
+        if self.ts_micros is None:
+            return F.lit(None).cast("timestamp")
         return F.timestamp_micros(F.lit(self.ts_micros))
 
 
@@ -89,10 +92,11 @@ class Table:
         stored = self.read().agg(F.max(self.id_col)).first()[0]
         return int(stored or 0) + 1
 
-    def begin_load(self, load_id: str, reserve: int, clock: Column | None = None) -> Load:
+    def begin_load(self, load_id: str, reserve: int, clock: Column | None = None, after_id: int = 0) -> Load:
         """The :class:`Load` for ``load_id``: the recorded one when this load
         ran before (a retry), else a new one stamped now (or by the scalar
-        ``clock`` expression) with ``reserve`` fresh ids."""
+        ``clock`` expression) with ``reserve`` fresh ids, all greater than
+        ``after_id`` and than every id already used."""
         prior = self._recorded(load_id)
         if prior is not None:
             return prior
@@ -100,7 +104,7 @@ class Table:
         row = self.spark.range(1).select(
             F.lit(load_id).alias("load_id"),
             ts_col.cast("timestamp").alias("ts"),
-            F.lit(self.next_id()).cast("long").alias("first_id"),
+            F.lit(max(self.next_id(), int(after_id) + 1)).cast("long").alias("first_id"),
             F.lit(max(int(reserve), 0)).cast("long").alias("reserved"),
         )
         row.coalesce(1).write.mode("append").parquet(self.loads_path)
@@ -116,7 +120,8 @@ class Table:
         )
         if first is None:
             return None
-        return Load(first["load_id"], int(first["us"]), int(first["first_id"]), int(first["reserved"]))
+        us = first["us"]
+        return Load(first["load_id"], None if us is None else int(us), int(first["first_id"]), int(first["reserved"]))
 
     def write_load(self, rows: DataFrame, load: Load) -> None:
         """Write ``rows`` (all table columns but ``day`` and ``load_id``) as
