@@ -192,3 +192,12 @@ def undelivered_history(history_events: DataFrame, accepted_df: DataFrame) -> Da
     return wanted.join(delivered, ["casa_id", "event_ts"], "left_anti").select(
         "casa_id", "event_ts", "fecha", "source_file"
     )
+
+
+# Reference SQL (DuckDB) for the offset gaps of every topic partition.
+PARTITION_OFFSET_GAPS_SQL = """
+SELECT partition, prev + 1 AS gap_from, "offset" - 1 AS gap_to, "offset" - prev - 1 AS missing FROM (
+  SELECT partition, "offset", lag("offset") OVER (PARTITION BY partition ORDER BY "offset") AS prev
+  FROM (SELECT DISTINCT partition, "offset" FROM topic_messages) d) x
+WHERE "offset" - prev > 1
+"""

@@ -173,3 +173,82 @@ def reading_sample(readings: DataFrame, seed: int = 42, fraction: float = 0.01)
 
 
 __all__ = [name for name in dir() if not name.startswith("_")] + ["MEASUREMENTS"]
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# reports above return.  NaN counts as missing; times are taken in UTC.
+_CLEAN = "CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+DAILY_HOUSE_ENERGY_SQL = f"""
+SELECT id_casa, CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS readings,
+       sum({_CLEAN.format(c='consumo_kwh')}) AS consumo_kwh,
+       sum({_CLEAN.format(c='produccion_solar_kwh')}) AS produccion_solar_kwh,
+       coalesce(sum({_CLEAN.format(c='consumo_kwh')}), 0) - coalesce(sum({_CLEAN.format(c='produccion_solar_kwh')}), 0) AS net_kwh
+FROM consumos WHERE id_casa IS NOT NULL GROUP BY 1, 2
+"""
+
+HOURLY_GRID_LOAD_SQL = f"""
+SELECT date_trunc('hour', timezone('UTC', ts)) AS hour, count(*) AS readings, count(DISTINCT id_casa) AS houses,
+       sum({_CLEAN.format(c='consumo_kwh')}) AS consumo_kwh,
+       sum({_CLEAN.format(c='produccion_solar_kwh')}) AS produccion_solar_kwh,
+       coalesce(sum({_CLEAN.format(c='consumo_kwh')}), 0) - coalesce(sum({_CLEAN.format(c='produccion_solar_kwh')}), 0) AS net_kwh,
+       avg({_CLEAN.format(c='temperatura')}) AS temperatura,
+       avg({_CLEAN.format(c='irradiacion_solar')}) AS irradiacion_solar
+FROM consumos GROUP BY 1
+"""
+
+HOUSE_HOURLY_PROFILE_SQL = """
+SELECT id_casa, CAST(hour(timezone('UTC', ts)) AS INTEGER) AS hour_of_day, count(*) AS readings, avg(consumo_kwh) AS mean_kwh
+FROM consumos WHERE id_casa IS NOT NULL AND consumo_kwh IS NOT NULL AND NOT isnan(consumo_kwh) GROUP BY 1, 2
+"""
+
+HOUSE_SELF_SUFFICIENCY_SQL = f"""
+SELECT id_casa, c AS consumo_kwh, p AS produccion_solar_kwh, CASE WHEN c > 0 THEN p / c END AS ratio
+FROM (SELECT id_casa, sum({_CLEAN.format(c='consumo_kwh')}) AS c, sum({_CLEAN.format(c='produccion_solar_kwh')}) AS p
+      FROM consumos WHERE id_casa IS NOT NULL GROUP BY 1) s
+WHERE p > 0
+"""
+
+SOLAR_EXPORT_HOURS_SQL = f"""
+SELECT id_casa, hour, c AS consumo_kwh, p AS produccion_solar_kwh, p - c AS export_kwh
+FROM (SELECT id_casa, date_trunc('hour', timezone('UTC', ts)) AS hour,
+             coalesce(sum({_CLEAN.format(c='consumo_kwh')}), 0) AS c,
+             coalesce(sum({_CLEAN.format(c='produccion_solar_kwh')}), 0) AS p
+      FROM consumos WHERE id_casa IS NOT NULL GROUP BY 1, 2) h
+WHERE p > c
+"""
+
+TOP_CONSUMERS_DAILY_SQL = f"""
+SELECT day, CAST(rank AS INTEGER) AS rank, id_casa, consumo_kwh FROM (
+  SELECT day, id_casa, consumo_kwh,
+         row_number() OVER (PARTITION BY day ORDER BY consumo_kwh DESC, id_casa ASC) AS rank
+  FROM (SELECT CAST(timezone('UTC', ts) AS DATE) AS day, id_casa, sum({_CLEAN.format(c='consumo_kwh')}) AS consumo_kwh
+        FROM consumos WHERE id_casa IS NOT NULL GROUP BY 1, 2) d
+  WHERE consumo_kwh IS NOT NULL) r
+WHERE rank <= 10
+"""
+
+PEAK_NET_LOAD_HOUR_SQL = f"""
+SELECT day, hour, net_kwh FROM (
+  SELECT CAST(hour AS DATE) AS day, hour, net_kwh,
+         row_number() OVER (PARTITION BY CAST(hour AS DATE) ORDER BY net_kwh DESC, hour ASC) AS r
+  FROM (SELECT date_trunc('hour', timezone('UTC', ts)) AS hour,
+               coalesce(sum({_CLEAN.format(c='consumo_kwh')}), 0) - coalesce(sum({_CLEAN.format(c='produccion_solar_kwh')}), 0) AS net_kwh
+        FROM consumos GROUP BY 1) h) x
+WHERE r = 1
+"""
+
+TEMPERATURE_BAND_LOAD_SQL = """
+SELECT CAST(floor(temperatura / 5) * 5 AS DOUBLE) AS band, count(*) AS readings, avg(consumo_kwh) AS mean_kwh,
+       count(DISTINCT id_casa) AS houses
+FROM consumos
+WHERE temperatura IS NOT NULL AND NOT isnan(temperatura) AND consumo_kwh IS NOT NULL AND NOT isnan(consumo_kwh)
+GROUP BY 1
+"""
+
+LATEST_READING_PER_HOUSE_SQL = """
+SELECT id_casa, id, consumo_kwh, temperatura, irradiacion_solar, placas, produccion_solar_kwh, ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY id_casa ORDER BY ts DESC, id DESC) AS r
+  FROM consumos WHERE id_casa IS NOT NULL) x
+WHERE r = 1
+"""

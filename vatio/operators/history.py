@@ -103,3 +103,30 @@ def history_replay(history: DataFrame) -> DataFrame:
         "id_casa", "fecha", "event_ts", "consumo_kwh", "temperatura", "irradiacion_solar",
         "placas", "produccion_solar_kwh", "seq", "value",
     )
+
+
+# Reference SQL (DuckDB) for the history jobs that SQL states directly.
+HISTORY_TO_READINGS_SQL = """
+SELECT casa_id AS id_casa, fecha, consumo_kwh, temperatura, irradiacion_solar,
+       Tiene_Placas AS placas, Produccion_Solar_kWh AS produccion_solar_kwh
+FROM meter_history WHERE casa_id IS NOT NULL
+"""
+
+HOUSE_FILTER_SQL = "SELECT * FROM meter_history WHERE casa_id = '500'"
+
+PANEL_FLAG_SQL = r"""
+SELECT Tiene_Placas,
+       CASE WHEN lower(trim(Tiene_Placas)) IN ('true', 't', 'yes', 'y') THEN true
+            WHEN lower(trim(Tiene_Placas)) IN ('false', 'f', 'no', 'n') THEN false
+            WHEN regexp_full_match(trim(Tiene_Placas), '[+-]?(\d+\.?\d*|\.\d+)') THEN CAST(trim(Tiene_Placas) AS DOUBLE) <> 0
+       END AS placas,
+       count(*) AS rows
+FROM meter_history GROUP BY 1
+"""
+
+DISTINCT_HOUSES_SQL = r"""
+SELECT casa_id, row_number() OVER (ORDER BY num IS NULL, num, casa_id) AS position FROM (
+  SELECT casa_id,
+         CASE WHEN regexp_full_match(trim(casa_id), '[+-]?(\d+\.?\d*|\.\d+)') THEN CAST(trim(casa_id) AS DOUBLE) END AS num
+  FROM (SELECT DISTINCT casa_id FROM meter_history WHERE casa_id IS NOT NULL) d) x
+"""

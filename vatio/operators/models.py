@@ -103,3 +103,23 @@ def temperature_gap_fill(readings: DataFrame, bucket_seconds: int = FILL_BUCKET_
         t0 == t1, (prev["v"] + nxt["v"]) / 2
     ).otherwise(prev["v"] + (nxt["v"] - prev["v"]) * (t - t0) / (t1 - t0))
     return filled.select("id", "id_casa", "ts", value.alias("filled"))
+
+
+# Reference SQL (DuckDB) for the fits above.
+TEMPERATURE_SENSITIVITY_SQL = """
+SELECT id_casa, count(*) AS readings, regr_slope(consumo_kwh, temperatura) AS slope,
+       regr_intercept(consumo_kwh, temperatura) AS intercept,
+       CASE WHEN var_pop(consumo_kwh) > 0 THEN regr_r2(consumo_kwh, temperatura) END AS r2
+FROM consumos
+WHERE id_casa IS NOT NULL AND temperatura IS NOT NULL AND NOT isnan(temperatura)
+  AND consumo_kwh IS NOT NULL AND NOT isnan(consumo_kwh)
+GROUP BY 1 HAVING min(temperatura) < max(temperatura)
+"""
+
+SOLAR_YIELD_PER_HOUSE_SQL = """
+SELECT id_casa, count(*) AS readings, sum(irradiacion_solar * produccion_solar_kwh) / sum(irradiacion_solar * irradiacion_solar) AS yield
+FROM consumos
+WHERE id_casa IS NOT NULL AND placas AND irradiacion_solar IS NOT NULL AND NOT isnan(irradiacion_solar)
+  AND produccion_solar_kwh IS NOT NULL AND NOT isnan(produccion_solar_kwh) AND irradiacion_solar > 0
+GROUP BY 1
+"""

@@ -116,3 +116,40 @@ def reading_gaps(readings: DataFrame, threshold_seconds: float = 3600, bucket_se
     )
     pairs = inner.unionByName(outer).withColumn("gap_seconds", seconds_between(F.col("gap_end"), F.col("gap_start")))
     return pairs.where(F.col("gap_seconds") > F.lit(float(threshold_seconds)))
+
+
+# Reference SQL (DuckDB) for the reports above.
+SUSPECT_MEASUREMENTS_SQL = """
+SELECT id, 'negative_consumption' AS rule, id_casa, ts FROM consumos WHERE consumo_kwh < 0
+UNION ALL
+SELECT id, 'nan_value', id_casa, ts FROM consumos
+WHERE isnan(consumo_kwh) OR isnan(temperatura) OR isnan(irradiacion_solar) OR isnan(produccion_solar_kwh)
+UNION ALL
+SELECT id, 'production_without_panels', id_casa, ts FROM consumos WHERE placas = false AND produccion_solar_kwh > 0
+"""
+
+PANEL_FLAG_CONFLICTS_SQL = """
+SELECT id_casa, t AS true_rows, f AS false_rows FROM (
+  SELECT id_casa, count(*) FILTER (WHERE placas) AS t, count(*) FILTER (WHERE NOT placas) AS f
+  FROM consumos WHERE id_casa IS NOT NULL GROUP BY 1) x
+WHERE t > 0 AND f > 0
+"""
+
+HOUSE_ACTIVITY_SUMMARY_SQL = """
+SELECT id_casa, count(*) AS readings, min(ts) AS first_ts, max(ts) AS last_ts,
+       count(DISTINCT CAST(timezone('UTC', ts) AS DATE)) AS days,
+       count(*) FILTER (WHERE consumo_kwh IS NULL OR isnan(consumo_kwh) OR temperatura IS NULL OR isnan(temperatura)
+                         OR irradiacion_solar IS NULL OR isnan(irradiacion_solar)
+                         OR produccion_solar_kwh IS NULL OR isnan(produccion_solar_kwh)) AS missing,
+       count(*) FILTER (WHERE placas) AS panels_true,
+       count(*) FILTER (WHERE NOT placas) AS panels_false,
+       count(*) FILTER (WHERE placas IS NULL) AS panels_null
+FROM consumos WHERE id_casa IS NOT NULL GROUP BY 1
+"""
+
+READING_GAPS_SQL = """
+SELECT id_casa, prev AS gap_start, ts AS gap_end, (epoch_us(ts) - epoch_us(prev)) / 1e6 AS gap_seconds FROM (
+  SELECT id_casa, ts, lag(ts) OVER (PARTITION BY id_casa ORDER BY ts) AS prev
+  FROM (SELECT DISTINCT id_casa, ts FROM consumos WHERE id_casa IS NOT NULL) d) x
+WHERE prev IS NOT NULL AND (epoch_us(ts) - epoch_us(prev)) / 1e6 > 3600
+"""

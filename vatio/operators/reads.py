@@ -146,3 +146,17 @@ def stamp_arrival(df: DataFrame, clock: Column | None = None) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_")] + ["CONSUMOS_COLUMNS"]
+
+
+# Reference SQL (DuckDB) for the default parameters of the reads above.
+READINGS_SCAN_SQL = "SELECT id, id_casa, consumo_kwh, temperatura, irradiacion_solar, placas, produccion_solar_kwh, ts FROM consumos"
+
+TIME_RANGE_FILTER_SQL = """
+SELECT id, id_casa, consumo_kwh, temperatura, irradiacion_solar, placas, produccion_solar_kwh, ts FROM consumos
+WHERE ts BETWEEN TIMESTAMPTZ '2025-02-10 00:00:00+00' AND TIMESTAMPTZ '2025-02-17 00:00:00+00'
+"""
+
+RAW_ARCHIVE_SCAN_SQL = """
+SELECT id, timestamp, data FROM message_archive
+WHERE timestamp BETWEEN TIMESTAMPTZ '2025-02-10 00:00:00+00' AND TIMESTAMPTZ '2025-02-17 00:00:00+00'
+"""
