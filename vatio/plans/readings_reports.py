@@ -110,3 +110,19 @@ def solar_yield_per_house(spark: SparkSession, tables_dir: str) -> DataFrame:
 def temperature_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Interpolated temperatures for readings without one."""
     return models.temperature_gap_fill(_readings(spark, tables_dir))
+
+
+def consumption_forecast(spark: SparkSession, tables_dir: str, split: str = "2025-02-24",
+                         model_dir: str | None = None) -> DataFrame:
+    """Fit the consumption model on readings that arrived before ``split``
+    (UTC), save it, and predict every reading from ``split`` on."""
+    from pyspark.sql import functions as F
+
+    from vatio.config import new_run_dir
+    from vatio.operators import forecast
+
+    readings = _readings(spark, tables_dir)
+    cut = F.to_timestamp(F.lit(split + " 00:00:00"))
+    model = forecast.fit(readings.where(F.col("ts") < cut))
+    model.save(model_dir or new_run_dir(spark, "consumption_forecast"))
+    return model.predict(readings.where(F.col("ts") >= cut))
