@@ -11,7 +11,19 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when its files give fewer splits than
+    the cluster has cores (a small table in one file).  Large inputs have
+    far more splits than cores and are left as they are, without a shuffle.
+    Validation and typing are CPU-bound, so a two-task scan would leave the
+    rest of the cluster idle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the dataset ``name`` below ``tables_dir``."""
     prepare_session(spark)
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spread(spark.read.parquet(table_path(tables_dir, name)))

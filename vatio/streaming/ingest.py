@@ -27,6 +27,7 @@ from vatio.config import prepare_session
 from vatio.operators import ingest
 from vatio.schema import ARCHIVE_TABLE_SCHEMA, READINGS_TABLE_SCHEMA, REJECTS_TABLE_SCHEMA
 from vatio.sinks.store import Table
+from vatio.sources.tables import spread
 from vatio.sources.topic import TopicSource
 
 
@@ -77,27 +78,29 @@ def ingest_batch(
     the data is written (hooks for monitoring).
     """
     prepare_session(spark)
-    records = records.persist()
+    # Validate once; the span table, the readings and the rejects all read
+    # the persisted result.
+    records = spread(records)
+    validated = ingest.validated_batch(records).persist() if targets.readings is not None else records.persist()
     try:
-        spans, total = ingest.collect_spans(spark, records)
+        spans, total = ingest.collect_spans(spark, validated)
         if total == 0:
             return
         owner = targets.readings or targets.archive
         load = owner.begin_load(load_id, total, clock)
         ts = load.ts()
         if targets.readings is not None:
-            validated = ingest.validated_batch(records)
             targets.readings.write_load(ingest.readings_rows(validated, spans, load.first_id, ts), load)
             if targets.rejects is not None:
                 rej = targets.rejects.begin_load(load_id, 0, ts)
                 targets.rejects.write_load(ingest.reject_rows(validated, ts), rej)
         if targets.archive is not None:
             arch = load if owner is targets.archive else targets.archive.begin_load(load_id, total, ts)
-            targets.archive.write_load(ingest.archive_rows(records, spans, arch.first_id, ts), arch)
+            targets.archive.write_load(ingest.archive_rows(validated, spans, arch.first_id, ts), arch)
         if after_write is not None:
             after_write(load_id)
     finally:
-        records.unpersist()
+        validated.unpersist()
 
 
 def start_ingest(
