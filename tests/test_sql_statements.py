@@ -1,5 +1,5 @@
 """Each report that SQL can state is compared, row for row, with its
-reference SQL run by DuckDB over the same tables."""
+SQL statement of its result, run by DuckDB over the same tables."""
 
 import pytest
 
@@ -37,7 +37,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, job, sql, scale):
+def test_matches_sql_statement(spark, job, sql, scale):
     import os
 
     from tests.conftest import data_root

@@ -194,7 +194,7 @@ def undelivered_history(history_events: DataFrame, accepted_df: DataFrame) -> Da
     )
 
 
-# Reference SQL (DuckDB) for the offset gaps of every topic partition.
+# SQL stating the expected result (DuckDB) for the offset gaps of every topic partition.
 PARTITION_OFFSET_GAPS_SQL = """
 SELECT partition, prev + 1 AS gap_from, "offset" - 1 AS gap_to, "offset" - prev - 1 AS missing FROM (
   SELECT partition, "offset", lag("offset") OVER (PARTITION BY partition ORDER BY "offset") AS prev

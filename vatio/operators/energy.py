@@ -175,7 +175,7 @@ def reading_sample(readings: DataFrame, seed: int = 42, fraction: float = 0.01)
 __all__ = [name for name in dir() if not name.startswith("_")] + ["MEASUREMENTS"]
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what the
+# SQL stating the expected result (DuckDB, tables as views under their names) stating what the
 # reports above return.  NaN counts as missing; times are taken in UTC.
 _CLEAN = "CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
 

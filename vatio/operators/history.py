@@ -105,7 +105,7 @@ def history_replay(history: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the history jobs that SQL states directly.
+# SQL stating the expected result (DuckDB) for the history jobs that SQL states directly.
 HISTORY_TO_READINGS_SQL = """
 SELECT casa_id AS id_casa, fecha, consumo_kwh, temperatura, irradiacion_solar,
        Tiene_Placas AS placas, Produccion_Solar_kWh AS produccion_solar_kwh

@@ -105,7 +105,7 @@ def temperature_gap_fill(readings: DataFrame, bucket_seconds: int = FILL_BUCKET_
     return filled.select("id", "id_casa", "ts", value.alias("filled"))
 
 
-# Reference SQL (DuckDB) for the fits above.
+# SQL stating the expected result (DuckDB) for the fits above.
 TEMPERATURE_SENSITIVITY_SQL = """
 SELECT id_casa, count(*) AS readings, regr_slope(consumo_kwh, temperatura) AS slope,
        regr_intercept(consumo_kwh, temperatura) AS intercept,

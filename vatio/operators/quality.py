@@ -118,7 +118,7 @@ def reading_gaps(readings: DataFrame, threshold_seconds: float = 3600, bucket_se
     return pairs.where(F.col("gap_seconds") > F.lit(float(threshold_seconds)))
 
 
-# Reference SQL (DuckDB) for the reports above.
+# SQL stating the expected result (DuckDB) for the reports above.
 SUSPECT_MEASUREMENTS_SQL = """
 SELECT id, 'negative_consumption' AS rule, id_casa, ts FROM consumos WHERE consumo_kwh < 0
 UNION ALL

@@ -148,7 +148,7 @@ def stamp_arrival(df: DataFrame, clock: Column | None = None) -> DataFrame:
 __all__ = [n for n in dir() if not n.startswith("_")] + ["CONSUMOS_COLUMNS"]
 
 
-# Reference SQL (DuckDB) for the default parameters of the reads above.
+# SQL stating the expected result (DuckDB) for the default parameters of the reads above.
 READINGS_SCAN_SQL = "SELECT id, id_casa, consumo_kwh, temperatura, irradiacion_solar, placas, produccion_solar_kwh, ts FROM consumos"
 
 TIME_RANGE_FILTER_SQL = """

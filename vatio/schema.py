@@ -1,13 +1,13 @@
 """Schemas and column lists shared by every job.
 
-The Spanish field names are the data contract of the meters and are kept.
+The Spanish field names are what the meters send, and are kept.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# The six keys every reading message must carry, in their contract order.
+# The six keys every reading message must carry, in their fixed order.
 PAYLOAD_FIELDS = [
     "id_casa",
     "consumo_kwh",
