@@ -1,90 +1,86 @@
-"""Consumption forecast: predict a reading's consumption from its house,
-time of day and weather.
-
-Features are target encodings learned on the training rows only (the
-house's mean, and the house's mean for that hour of day, with counts as
-confidence) plus hour, temperature, irradiation and the panel flag.  A
-gradient-boosted tree model (Spark ML, distributed) is fitted on them with
-absolute-error loss.  The encodings are aggregates joined on house and
-(house, hour), so no house's rows are gathered in one task.
+"""Consumption forecast: predict a reading's consumption from its house and
+time of day.
+
+The model is each house's daily load profile, fitted on the training rows
+only: for every (house, hour of day) the median consumption over that hour
+and its two neighbours (a three-hour window smooths the profile where a
+house has few readings), shrunk toward the house's overall median by
+``n / (n + shrink)`` where ``n`` counts the pooled readings.  Houses without
+training rows get the overall median.  Medians minimise absolute error, the
+measure the forecast is judged by.
+
+Medians come from ``percentile_approx``, a mergeable sketch with bounded
+memory per group, so the aggregator house (a large share of all rows) is
+combined map-side like any other; the fitted model is two small tables (one
+row per house, one per house-hour) and a scalar, saved as Parquet.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vatio.operators.energy import clean
 
-FEATURES = ["house_mean", "house_hour_mean", "house_hour_n", "hour", "temp", "irr", "panels"]
+# Sketch accuracy of the medians: rank error about 1/ACCURACY of a group.
+ACCURACY = 10_000
+# Weight, in readings, of the house median against the hour profile.
+SHRINK = 3.0
+
+
+def _rows(readings: DataFrame) -> DataFrame:
+    return readings.select("id", "id_casa", clean("consumo_kwh").alias("label"), F.hour("ts").alias("hour"))
 
 
 @dataclass
 class ConsumptionModel:
-    """The fitted encodings and tree model, savable for scoring new rows."""
+    """Fitted profile: ``house`` (id_casa, house_median), ``profile``
+    (id_casa, hour, hour_median, pooled) and the overall median."""
 
     house: DataFrame
-    house_hour: DataFrame
-    global_mean: float
-    model: PipelineModel
-
-    def features(self, rows: DataFrame) -> DataFrame:
-        return _features(rows, self.house, self.house_hour, self.global_mean)
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        scored = self.model.transform(self.features(rows))
-        return scored.select("id", F.coalesce(F.col("prediction"), F.lit(self.global_mean)).alias("predicted_kwh"))
+    profile: DataFrame
+    overall: float
+    shrink: float = SHRINK
+
+    def predict(self, readings: DataFrame) -> DataFrame:
+        """One prediction per reading (never null)."""
+        rows = _rows(readings).join(self.house, "id_casa", "left").join(self.profile, ["id_casa", "hour"], "left")
+        house = F.coalesce(F.col("house_median"), F.lit(self.overall))
+        n = F.coalesce(F.col("pooled"), F.lit(0)).cast("double")
+        blended = F.when(
+            F.col("hour_median").isNotNull(),
+            (n * F.col("hour_median") + F.lit(self.shrink) * house) / (n + F.lit(self.shrink)),
+        ).otherwise(house)
+        return rows.select("id", blended.alias("predicted_kwh"))
 
     def save(self, path: str) -> None:
-        self.model.write().overwrite().save(f"{path}/model")
         self.house.write.mode("overwrite").parquet(f"{path}/house")
-        self.house_hour.write.mode("overwrite").parquet(f"{path}/house_hour")
-        self.house.sparkSession.createDataFrame([(self.global_mean,)], "global_mean double").write.mode(
-            "overwrite").parquet(f"{path}/global")
+        self.profile.write.mode("overwrite").parquet(f"{path}/profile")
+        spark = self.house.sparkSession
+        spark.createDataFrame([(self.overall, self.shrink)], "overall double, shrink double").write.mode(
+            "overwrite").parquet(f"{path}/params")
 
     @classmethod
-    def load(cls, spark, path: str) -> "ConsumptionModel":
-        return cls(
-            spark.read.parquet(f"{path}/house"),
-            spark.read.parquet(f"{path}/house_hour"),
-            spark.read.parquet(f"{path}/global").first()[0],
-            PipelineModel.load(f"{path}/model"),
-        )
-
-
-def _base(rows: DataFrame) -> DataFrame:
-    return rows.select(
-        "id", "id_casa", "ts", clean("consumo_kwh").alias("label"),
-        F.hour("ts").cast("double").alias("hour"),
-        F.coalesce(clean("temperatura"), F.lit(-99.0)).alias("temp"),
-        F.coalesce(clean("irradiacion_solar"), F.lit(-1.0)).alias("irr"),
-        F.when(F.col("placas").isNull(), -1.0).when(F.col("placas"), 1.0).otherwise(0.0).alias("panels"),
+    def load(cls, spark: SparkSession, path: str) -> "ConsumptionModel":
+        params = spark.read.parquet(f"{path}/params").first()
+        return cls(spark.read.parquet(f"{path}/house"), spark.read.parquet(f"{path}/profile"),
+                   params["overall"], params["shrink"])
+
+
+def fit(train: DataFrame, shrink: float = SHRINK) -> ConsumptionModel:
+    """Fit the profile on readings with a consumption (NaN counts as none)."""
+    rows = _rows(train).where(F.col("label").isNotNull())
+    overall = rows.agg(F.percentile_approx("label", 0.5, ACCURACY)).first()[0]
+    keyed = rows.where(F.col("id_casa").isNotNull())
+    house = keyed.groupBy("id_casa").agg(F.percentile_approx("label", 0.5, ACCURACY).alias("house_median"))
+    # Each reading counts for its own hour and both neighbours (mod 24).
+    pooled = keyed.select(
+        "id_casa", "label",
+        F.explode(F.array((F.col("hour") + 23) % 24, F.col("hour"), (F.col("hour") + 1) % 24)).alias("hour"),
     )
-
-
-def _features(rows: DataFrame, house: DataFrame, house_hour: DataFrame, global_mean: float) -> DataFrame:
-    base = _base(rows)
-    out = base.join(house, ["id_casa"], "left").join(house_hour, ["id_casa", "hour"], "left")
-    return out.withColumn("house_mean", F.coalesce("h_mean", F.lit(global_mean))).withColumn(
-        "house_hour_mean", F.coalesce("hh_mean", "h_mean", F.lit(global_mean))
-    ).withColumn("house_hour_n", F.coalesce("hh_n", F.lit(0)).cast("double"))
-
-
-def fit(train: DataFrame, max_iter: int = 40, seed: int = 7) -> ConsumptionModel:
-    base = _base(train).where(F.col("label").isNotNull())
-    global_mean = base.agg(F.avg("label")).first()[0] or 0.0
-    house = base.where(F.col("id_casa").isNotNull()).groupBy("id_casa").agg(F.avg("label").alias("h_mean"))
-    house_hour = base.where(F.col("id_casa").isNotNull()).groupBy("id_casa", "hour").agg(
-        F.avg("label").alias("hh_mean"), F.count(F.lit(1)).alias("hh_n")
+    profile = pooled.groupBy("id_casa", "hour").agg(
+        F.percentile_approx("label", 0.5, ACCURACY).alias("hour_median"), F.count(F.lit(1)).alias("pooled")
     )
-    feats = _features(train, house, house_hour, global_mean).where(F.col("label").isNotNull())
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute", maxIter=max_iter,
-                       maxDepth=5, seed=seed)
-    model = Pipeline(stages=[assembler, gbt]).fit(feats)
-    return ConsumptionModel(house, house_hour, float(global_mean), model)
+    return ConsumptionModel(house, profile, float(overall if overall is not None else 0.0), shrink)

@@ -114,7 +114,7 @@ def temperature_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def consumption_forecast(spark: SparkSession, tables_dir: str, split: str = "2025-02-24",
                          model_dir: str | None = None) -> DataFrame:
-    """Fit the consumption model on readings that arrived before ``split``
+    """Fit the consumption profile on readings that arrived before ``split``
     (UTC), save it, and predict every reading from ``split`` on."""
     from pyspark.sql import functions as F
 
@@ -122,7 +122,7 @@ def consumption_forecast(spark: SparkSession, tables_dir: str, split: str = "202
     from vatio.operators import forecast
 
     readings = _readings(spark, tables_dir)
-    cut = F.to_timestamp(F.lit(split + " 00:00:00"))
+    cut = F.lit(split + " 00:00:00").cast("timestamp")
     model = forecast.fit(readings.where(F.col("ts") < cut))
     model.save(model_dir or new_run_dir(spark, "consumption_forecast"))
     return model.predict(readings.where(F.col("ts") >= cut))
