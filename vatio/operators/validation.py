@@ -92,8 +92,18 @@ def fecha_text(v: Column) -> Column:
     return F.when(J.json_type(fv) == "STRING", F.try_variant_get(fv, "$", "string"))
 
 
-def _drop_work(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c.startswith("_")])
+def settle(df: DataFrame, keep: list[str], computed: list[Column]) -> DataFrame:
+    """Select ``keep`` and the ``computed`` columns, evaluated once per row.
+
+    The computed columns come out of a one-row generator
+    (``inline(array(struct(...)))``).  Catalyst cannot push a later filter
+    on them below a generator, so a filter such as ``reason IS NULL`` runs
+    on the finished value instead of being rewritten into the parse and
+    typing expressions (which would evaluate ``try_parse_json`` once per
+    reference, and in the scan stage).  Filters on ``keep`` columns still
+    reach the scan.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*computed))))
 
 
 def validate_messages(df: DataFrame, text_col: str = "text") -> DataFrame:
@@ -102,18 +112,18 @@ def validate_messages(df: DataFrame, text_col: str = "text") -> DataFrame:
 
     The payload columns and ``event_ts`` are null when ``reason`` is set.
     """
+    keep = list(df.columns)
     work = type_fields(parse_messages(df, text_col))
-    work = work.withColumn("reason", reason_column())
-    ok = F.col("reason").isNull()
-    out = work.select(
-        "*",
-        *[F.when(ok, F.col(f"_typed_{k}")).alias(k) for k in PAYLOAD_FIELDS],
-        fecha_text(F.col("_v")).alias("_fecha"),
-    )
-    out = out.withColumn("fecha", F.when(ok, F.col("_fecha"))).withColumn(
-        "event_ts", F.when(ok, parse_event_time(F.col("_fecha")))
-    )
-    return _drop_work(out)
+    work = work.withColumn("_reason", reason_column())
+    work = work.withColumn("_fecha", fecha_text(F.col("_v")))
+    ok = F.col("_reason").isNull()
+    computed = [F.col("_reason").alias("reason")]
+    computed += [F.when(ok, F.col(f"_typed_{k}")).alias(k) for k in PAYLOAD_FIELDS]
+    computed += [
+        F.when(ok, F.col("_fecha")).alias("fecha"),
+        F.when(ok, parse_event_time(F.col("_fecha"))).alias("event_ts"),
+    ]
+    return settle(work, keep, computed)
 
 
 def records_text(records: DataFrame) -> DataFrame:
@@ -131,7 +141,7 @@ def required_fields(records: DataFrame) -> DataFrame:
     """For each record whose value is a JSON object: which required keys are
     absent (``missing``), which are present with JSON null (``nulls``), and
     whether the object is complete."""
-    work = type_fields(parse_messages(records_text(records), "text")).where(F.col("_obj").isNotNull())
+    work = type_fields(parse_messages(records_text(records), "text"))
     missing = F.filter(
         F.array(*[F.when(~F.col(f"_present_{k}"), F.lit(k)) for k in PAYLOAD_FIELDS]),
         lambda x: x.isNotNull(),
@@ -140,13 +150,13 @@ def required_fields(records: DataFrame) -> DataFrame:
         F.array(*[F.when(F.col(f"_null_{k}"), F.lit(k)) for k in PAYLOAD_FIELDS]),
         lambda x: x.isNotNull(),
     )
-    return work.select(
-        "partition",
-        "offset",
+    out = settle(work, ["partition", "offset"], [
+        F.col("_obj").isNotNull().alias("is_object"),
         missing.alias("missing"),
         nulls.alias("nulls"),
         ((F.size(missing) == 0) & (F.size("_obj") > 0)).alias("complete"),
-    )
+    ])
+    return out.where("is_object").drop("is_object")
 
 
 def type_coercion(records: DataFrame) -> DataFrame:
@@ -156,17 +166,17 @@ def type_coercion(records: DataFrame) -> DataFrame:
     all_present = F.lit(True)
     for k in PAYLOAD_FIELDS:
         all_present = all_present & F.col(f"_present_{k}")
-    work = work.where(F.col("_obj").isNotNull() & (F.size("_obj") > 0) & all_present)
+    complete = F.col("_obj").isNotNull() & (F.size("_obj") > 0) & all_present
     bad = F.filter(
         F.array(*[F.when(~F.col(f"_ok_{k}"), F.lit(k)) for k in PAYLOAD_FIELDS]),
         lambda x: x.isNotNull(),
     )
-    return work.select(
-        "partition",
-        "offset",
+    out = settle(work, ["partition", "offset"], [
+        complete.alias("complete"),
         bad.alias("bad_fields"),
         *[F.col(f"_typed_{k}").alias(k) for k in PAYLOAD_FIELDS],
-    )
+    ])
+    return out.where("complete").drop("complete")
 
 
 def json_decode(records: DataFrame) -> DataFrame:
@@ -184,11 +194,13 @@ def json_decode(records: DataFrame) -> DataFrame:
 def event_time_parse(records: DataFrame) -> DataFrame:
     """The ``fecha`` text and parsed measurement time of every record whose
     value is a JSON object."""
-    work = parse_messages(records_text(records), "text").where(F.col("_obj").isNotNull())
-    fecha = fecha_text(F.col("_v"))
-    return work.select("partition", "offset", fecha.alias("fecha")).withColumn(
-        "event_ts", parse_event_time(F.col("fecha"))
-    )
+    work = parse_messages(records_text(records), "text").withColumn("_fecha", fecha_text(F.col("_v")))
+    out = settle(work, ["partition", "offset"], [
+        F.col("_obj").isNotNull().alias("is_object"),
+        F.col("_fecha").alias("fecha"),
+        parse_event_time(F.col("_fecha")).alias("event_ts"),
+    ])
+    return out.where("is_object").drop("is_object")
 
 
 def message_validation(records: DataFrame) -> DataFrame:
