@@ -48,8 +48,8 @@ def same_value(a, b, rel=1e-9) -> bool:
     return a == b
 
 
-def assert_same_rows(got: list[tuple], want: list[tuple]) -> None:
+def assert_same_rows(got: list[tuple], want: list[tuple], rel: float = 1e-9) -> None:
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(sorted(got, key=_key), sorted(want, key=_key)):
         assert len(g) == len(w)
-        assert all(same_value(x, y) for x, y in zip(g, w)), f"{g} != {w}"
+        assert all(same_value(x, y, rel) for x, y in zip(g, w)), f"{g} != {w}"

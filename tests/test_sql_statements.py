@@ -43,18 +43,6 @@ def test_matches_sql_statement(spark, job, sql, scale):
     from tests.conftest import data_root
 
     tables_dir = os.path.join(data_root(), scale)
-    rel = 1e-6 if job.__name__ in ("temperature_sensitivity",) else 1e-9
-    got = spark_rows(job(spark, tables_dir))
-    want = duckdb_rows(tables_dir, sql)
-    assert_same_rows(got, want) if rel == 1e-9 else _loose(got, want)
-
-
-def _loose(got, want):
-    from tests import compare
-
-    old = compare.same_value
-    compare.same_value = lambda a, b, rel=1e-6: old(a, b, rel=1e-6)
-    try:
-        assert_same_rows(got, want)
-    finally:
-        compare.same_value = old
+    # Least-squares fits are computed by different formulas on each side.
+    rel = 1e-6 if job.__name__ == "temperature_sensitivity" else 1e-9
+    assert_same_rows(spark_rows(job(spark, tables_dir)), duckdb_rows(tables_dir, sql), rel)

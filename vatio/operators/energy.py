@@ -98,9 +98,18 @@ def solar_export_hours(readings: DataFrame) -> DataFrame:
     )
 
 
-def top_consumers_daily(readings: DataFrame, top: int = 10) -> DataFrame:
-    """Per UTC day, the ``top`` houses by summed consumption.  The window
-    runs over one row per (day, house), already aggregated."""
+# Hash buckets per day for the first phase of top_consumers_daily.
+TOP_BUCKETS = 64
+
+
+def top_consumers_daily(readings: DataFrame, top: int = 10, buckets: int = TOP_BUCKETS) -> DataFrame:
+    """Per UTC day, the ``top`` houses by summed consumption (ties by house
+    id), numbered 1..top.
+
+    Exact two-phase top-k: the (day, house) sums are ranked within
+    (day, hash bucket of the house) and only each bucket's best ``top``
+    survive; the final ranking per day then sees at most
+    ``buckets * top`` rows, however many houses report that day."""
     per_house = (
         readings.where(F.col("id_casa").isNotNull())
         .withColumn("day", F.to_date("ts"))
@@ -108,9 +117,17 @@ def top_consumers_daily(readings: DataFrame, top: int = 10) -> DataFrame:
         .agg(F.sum(clean("consumo_kwh")).alias("consumo_kwh"))
         .where(F.col("consumo_kwh").isNotNull())
     )
-    w = Window.partitionBy("day").orderBy(F.col("consumo_kwh").desc(), F.col("id_casa").asc())
+    order = [F.col("consumo_kwh").desc(), F.col("id_casa").asc()]
+    bucket = F.pmod(F.xxhash64("id_casa"), F.lit(buckets))
+    local = Window.partitionBy("day", "bucket").orderBy(*order)
+    candidates = (
+        per_house.withColumn("bucket", bucket)
+        .withColumn("r", F.row_number().over(local))
+        .where(F.col("r") <= top)
+    )
+    w = Window.partitionBy("day").orderBy(*order)
     return (
-        per_house.withColumn("rank", F.row_number().over(w).cast("int"))
+        candidates.withColumn("rank", F.row_number().over(w).cast("int"))
         .where(F.col("rank") <= top)
         .select("day", "rank", "id_casa", "consumo_kwh")
     )
