@@ -128,7 +128,14 @@ def topic_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 def readings_migration(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Copy the stored readings into the arrival-day partitioned readings
     table, unchanged, and check that the row counts match."""
-    source = readings_scan(spark, tables_dir)
+    return migrate_readings(spark, readings_scan(spark, tables_dir), target)
+
+
+def migrate_readings(spark: SparkSession, source: DataFrame, target: str | None = None) -> DataFrame:
+    """Copy ``source`` (the stored-reading columns; for a database, a
+    :func:`read_readings_jdbc` read split into id ranges) into the
+    partitioned readings table and check the row counts."""
+    source = source.select(*CONSUMOS_COLUMNS)
     table = readings_table(spark, target or new_run_dir(spark, "readings_migration")).create()
     load = table.begin_load("migration", 0, clock=F.lit(None))
     rows = source.withColumn("event_ts", F.lit(None).cast("timestamp"))
