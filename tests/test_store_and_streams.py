@@ -140,3 +140,38 @@ def test_sessions_match_brute_force(spark, scratch_dir):
             count += 1
         want.append((house, start, prev, count))
     assert got == sorted(want)
+
+
+def test_backfill_equals_replay_through_the_topic(spark, scratch_dir):
+    from vatio.operators.history import history_replay
+    from vatio.sinks.topic import TopicSink
+
+    history = spark.read.parquet(os.path.join(data_root(), "odd", "meter_history.parquet"))
+    messages = history_replay(history).withColumn("key", F.encode("id_casa", "UTF-8"))
+    sink = TopicSink(path=f"{scratch_dir}/topic")
+    sink.publish(messages, order=["seq"])
+    topic = spark.read.parquet(f"{scratch_dir}/topic")
+    assert topic.count() == messages.count()
+    assert topic.select("partition", "offset").distinct().count() == topic.count()
+    # each house keeps its order: along the offsets, measurement times never
+    # decrease (missing times last)
+    from pyspark.sql import Window
+
+    from vatio.operators.validation import validate_records
+
+    typed = validate_records(topic).select("key", "partition", "offset", "event_ts")
+    w = Window.partitionBy("key").orderBy("partition", "offset")
+    steps = typed.withColumn("prev", F.lag("event_ts").over(w)).withColumn("first", F.lag("offset").over(w).isNull())
+    steps = steps.where(
+        (~F.col("first") & F.col("prev").isNull() & F.col("event_ts").isNotNull()) | (F.col("prev") > F.col("event_ts"))
+    )
+    assert steps.count() == 0
+    assert typed.groupBy("key").agg(F.countDistinct("partition").alias("p")).where("p > 1").count() == 0
+    source = TopicSource(path=f"{scratch_dir}/topic")
+    ingest.run_typed_ingest(spark, source, f"{scratch_dir}/r", f"{scratch_dir}/j", f"{scratch_dir}/ckpt").awaitTermination()
+    streamed = ingest.readings_table(spark, f"{scratch_dir}/r").read()
+    backfilled = store_jobs.backfill_history(spark, history, target=f"{scratch_dir}/b")
+    cols = ["id_casa", "consumo_kwh", "temperatura", "irradiacion_solar", "placas", "produccion_solar_kwh", "event_ts"]
+    assert streamed.select(*cols).exceptAll(backfilled.select(*cols)).count() == 0
+    assert backfilled.select(*cols).exceptAll(streamed.select(*cols)).count() == 0
+    assert ingest.rejects_table(spark, f"{scratch_dir}/j").read().count() == 0
