@@ -175,3 +175,18 @@ def test_backfill_equals_replay_through_the_topic(spark, scratch_dir):
     assert streamed.select(*cols).exceptAll(backfilled.select(*cols)).count() == 0
     assert backfilled.select(*cols).exceptAll(streamed.select(*cols)).count() == 0
     assert ingest.rejects_table(spark, f"{scratch_dir}/j").read().count() == 0
+
+
+def test_rolled_up_totals_equal_unrolled(spark, scratch_dir):
+    _stage_topic(spark, f"{scratch_dir}/topic", files=5)
+    source = TopicSource(path=f"{scratch_dir}/topic", max_files_per_batch=1)
+    stateful.start_daily_energy(spark, source, f"{scratch_dir}/a", f"{scratch_dir}/ca", rollup_every=2).awaitTermination()
+    stateful.start_daily_energy(spark, source, f"{scratch_dir}/b", f"{scratch_dir}/cb", rollup_every=1000).awaitTermination()
+    stateful.start_latest_per_house(spark, source, f"{scratch_dir}/la", f"{scratch_dir}/cla", rollup_every=2).awaitTermination()
+    stateful.start_latest_per_house(spark, source, f"{scratch_dir}/lb", f"{scratch_dir}/clb", rollup_every=1000).awaitTermination()
+    assert spark.read.parquet(f"{scratch_dir}/a/rollups_done").count() == 2
+    a, b = stateful.read_daily_energy(spark, f"{scratch_dir}/a"), stateful.read_daily_energy(spark, f"{scratch_dir}/b")
+    key = ["id_casa", "day", "readings"]
+    assert a.select(*key).exceptAll(b.select(*key)).count() == 0 and a.count() == b.count()
+    la, lb = (stateful.read_latest_per_house(spark, f"{scratch_dir}/{x}") for x in ("la", "lb"))
+    assert la.exceptAll(lb).count() == 0 and la.count() == lb.count()

@@ -17,6 +17,7 @@ Two patterns:
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,16 +117,78 @@ def start_house_sessions(spark: SparkSession, source: TopicSource, path: str, ch
 
 
 # --------------------------------------------------- totals kept in tables
-
-
-def _start_partials(spark: SparkSession, stream: DataFrame, path: str, checkpoint: str,
-                    partial: Callable[[DataFrame], DataFrame], available_now: bool = True) -> StreamingQuery:
+#
+# Layout below a totals folder:
+#   partials/load_id=<tag>-<batch>/   the partial aggregate of one batch
+#   rollups/upto=<tag>-<batch>/       all partials up to that batch, merged
+#   rollups_done/                     one row per finished roll-up
+# Readers take the newest finished roll-up and merge the partials after it,
+# so read cost stays bounded however long the stream has run.
+
+# Batches between roll-ups of a totals table.
+ROLLUP_EVERY = 100
+
+
+@dataclass(frozen=True)
+class Totals:
+    """A running-totals table: ``partial`` turns one batch into partial
+    rows; ``merge`` combines any number of partial (or merged) rows into
+    merged rows of the same schema (it must be associative)."""
+
+    path: str
+    partial: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
+
+    @property
+    def partials(self) -> str:
+        return f"{self.path}/partials"
+
+    @property
+    def done(self) -> str:
+        return f"{self.path}/rollups_done"
+
+    def rollup(self, upto: str) -> str:
+        return f"{self.path}/rollups/upto={upto}"
+
+
+def _last_rollup(spark: SparkSession, totals: Totals) -> str | None:
+    done = spark.read.schema("upto string").parquet(totals.done)
+    return done.agg(F.max("upto")).first()[0]
+
+
+def read_totals(spark: SparkSession, totals: Totals, upto: str | None = None) -> DataFrame:
+    """The merged totals: the newest finished roll-up plus later partials
+    (up to the load ``upto`` when given)."""
+    last = _last_rollup(spark, totals)
+    parts = spark.read.parquet(totals.partials)
+    if last is not None:
+        parts = parts.where(F.col("load_id") > F.lit(last))
+    if upto is not None:
+        parts = parts.where(F.col("load_id") <= F.lit(upto))
+    rows = parts.drop("load_id")
+    if last is not None:
+        rows = rows.unionByName(spark.read.parquet(totals.rollup(last)))
+    return totals.merge(rows)
+
+
+def _start_totals(spark: SparkSession, stream: DataFrame, totals: Totals, checkpoint: str,
+                  available_now: bool = True, rollup_every: int = ROLLUP_EVERY) -> StreamingQuery:
     tag = load_tag(checkpoint)
+    # Create the folders (empty, with the partial schema) before the stream
+    # starts, so readers never meet a missing table.
+    schema = totals.partial(stream).withColumn("load_id", F.lit("")).schema
+    spark.createDataFrame([], schema).write.mode("append").partitionBy("load_id").parquet(totals.partials)
+    spark.createDataFrame([], "upto string").write.mode("append").parquet(totals.done)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        part = partial(batch).withColumn("load_id", F.lit(f"{tag}-{batch_id:012d}"))
+        load = f"{tag}-{batch_id:012d}"
+        part = totals.partial(batch).withColumn("load_id", F.lit(load))
         (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_id").parquet(path))
+         .partitionBy("load_id").parquet(totals.partials))
+        if (batch_id + 1) % rollup_every == 0:
+            # A retried roll-up rewrites the same folder with the same rows.
+            read_totals(batch.sparkSession, totals, upto=load).write.mode("overwrite").parquet(totals.rollup(load))
+            batch.sparkSession.createDataFrame([(load,)], "upto string").write.mode("append").parquet(totals.done)
 
     w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
@@ -139,36 +202,60 @@ def _outcomes(spark: SparkSession, source: TopicSource) -> DataFrame:
     )
 
 
+def reject_counts_table(path: str) -> Totals:
+    """Records per outcome: stored, or the reject reason."""
+    return Totals(
+        path,
+        lambda b: b.groupBy("outcome").agg(F.count(F.lit(1)).alias("records")),
+        lambda r: r.groupBy("outcome").agg(F.sum("records").alias("records")),
+    )
+
+
 def start_reject_counts(spark: SparkSession, source: TopicSource, path: str, checkpoint: str, **kw) -> StreamingQuery:
     """Running totals of records per outcome (stored or a reject reason)."""
     prepare_session(spark)
-    return _start_partials(
-        spark, _outcomes(spark, source), path, checkpoint,
-        lambda b: b.groupBy("outcome").agg(F.count(F.lit(1)).alias("records")), **kw,
-    )
+    return _start_totals(spark, _outcomes(spark, source), reject_counts_table(path), checkpoint, **kw)
 
 
 def read_reject_counts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).groupBy("outcome").agg(F.sum("records").alias("records"))
+    return read_totals(spark, reject_counts_table(path))
 
 
-def start_arrival_rate(spark: SparkSession, source: TopicSource, path: str, checkpoint: str, **kw) -> StreamingQuery:
+def arrival_rate_table(path: str) -> Totals:
     """Records per arrival minute, stored and rejected."""
-    prepare_session(spark)
-
-    def partial(b: DataFrame) -> DataFrame:
-        return b.groupBy(F.date_trunc("minute", "timestamp").alias("minute")).agg(
+    return Totals(
+        path,
+        lambda b: b.groupBy(F.date_trunc("minute", "timestamp").alias("minute")).agg(
             F.count(F.lit(1)).alias("records"),
             F.count_if(F.col("reason").isNull()).alias("stored"),
             F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-        )
+        ),
+        lambda r: r.groupBy("minute").agg(*[F.sum(c).alias(c) for c in ("records", "stored", "rejected")]),
+    )
 
-    return _start_partials(spark, _outcomes(spark, source), path, checkpoint, partial, **kw)
+
+def start_arrival_rate(spark: SparkSession, source: TopicSource, path: str, checkpoint: str, **kw) -> StreamingQuery:
+    """Records per arrival minute, stored and rejected."""
+    prepare_session(spark)
+    return _start_totals(spark, _outcomes(spark, source), arrival_rate_table(path), checkpoint, **kw)
 
 
 def read_arrival_rate(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).groupBy("minute").agg(
-        *[F.sum(c).alias(c) for c in ("records", "stored", "rejected")]
+    return read_totals(spark, arrival_rate_table(path))
+
+
+def daily_energy_table(path: str) -> Totals:
+    """Energy per house and measurement day."""
+    sums = [F.sum("readings").alias("readings"), F.sum("consumo_kwh").alias("consumo_kwh"),
+            F.sum("produccion_solar_kwh").alias("produccion_solar_kwh")]
+    return Totals(
+        path,
+        lambda b: b.groupBy("id_casa", F.to_date("event_ts").alias("day")).agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.sum(clean("consumo_kwh")).alias("consumo_kwh"),
+            F.sum(clean("produccion_solar_kwh")).alias("produccion_solar_kwh"),
+        ),
+        lambda r: r.groupBy("id_casa", "day").agg(*sums),
     )
 
 
@@ -176,23 +263,11 @@ def start_daily_energy(spark: SparkSession, source: TopicSource, path: str, chec
     """Energy per house and measurement day; late readings are merged into
     the day they belong to, however late."""
     prepare_session(spark)
-
-    def partial(b: DataFrame) -> DataFrame:
-        return b.groupBy("id_casa", F.to_date("event_ts").alias("day")).agg(
-            F.count(F.lit(1)).alias("readings"),
-            F.sum(clean("consumo_kwh")).alias("consumo_kwh"),
-            F.sum(clean("produccion_solar_kwh")).alias("produccion_solar_kwh"),
-        )
-
-    return _start_partials(spark, accepted_stream(spark, source), path, checkpoint, partial, **kw)
+    return _start_totals(spark, accepted_stream(spark, source), daily_energy_table(path), checkpoint, **kw)
 
 
 def read_daily_energy(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).groupBy("id_casa", "day").agg(
-        F.sum("readings").alias("readings"),
-        F.sum("consumo_kwh").alias("consumo_kwh"),
-        F.sum("produccion_solar_kwh").alias("produccion_solar_kwh"),
-    )
+    return read_totals(spark, daily_energy_table(path))
 
 
 _LATEST_COLS = ["event_ts", "partition", "offset"] + PAYLOAD_FIELDS[1:]
@@ -202,19 +277,24 @@ def _latest_order() -> Column:
     return F.struct("event_ts", "timestamp", "partition", "offset")
 
 
-def start_latest_per_house(spark: SparkSession, source: TopicSource, path: str, checkpoint: str,
-                           **kw) -> StreamingQuery:
+def _latest_of(rows: DataFrame) -> DataFrame:
+    best = F.max_by(F.struct("timestamp", *_LATEST_COLS), _latest_order())
+    return rows.groupBy("id_casa").agg(best.alias("r")).select("id_casa", "r.*")
+
+
+def latest_table(path: str) -> Totals:
     """Each house's most recent reading by measurement time (ties: arrival
-    time, partition, offset).  A late record wins only if it is newer."""
-    prepare_session(spark)
+    time, partition, offset)."""
+    return Totals(path, _latest_of, _latest_of)
 
-    def partial(b: DataFrame) -> DataFrame:
-        best = F.max_by(F.struct("timestamp", *_LATEST_COLS), _latest_order())
-        return b.groupBy("id_casa").agg(best.alias("r")).select("id_casa", "r.*")
 
-    return _start_partials(spark, accepted_stream(spark, source), path, checkpoint, partial, **kw)
+def start_latest_per_house(spark: SparkSession, source: TopicSource, path: str, checkpoint: str,
+                           **kw) -> StreamingQuery:
+    """Each house's most recent reading by measurement time.  A late record
+    replaces the stored one only if it is newer."""
+    prepare_session(spark)
+    return _start_totals(spark, accepted_stream(spark, source), latest_table(path), checkpoint, **kw)
 
 
 def read_latest_per_house(spark: SparkSession, path: str) -> DataFrame:
-    best = F.max_by(F.struct(*_LATEST_COLS), _latest_order())
-    return spark.read.parquet(path).groupBy("id_casa").agg(best.alias("r")).select("id_casa", "r.*")
+    return read_totals(spark, latest_table(path)).select("id_casa", *_LATEST_COLS)
