@@ -190,3 +190,19 @@ def test_rolled_up_totals_equal_unrolled(spark, scratch_dir):
     assert a.select(*key).exceptAll(b.select(*key)).count() == 0 and a.count() == b.count()
     la, lb = (stateful.read_latest_per_house(spark, f"{scratch_dir}/{x}") for x in ("la", "lb"))
     assert la.exceptAll(lb).count() == 0 and la.count() == lb.count()
+
+
+def test_sql_views_bind_parameters(spark):
+    d = os.path.join(data_root(), "sf0.001")
+    bound = store_jobs.sql_views(spark, d, "SELECT id FROM consumos WHERE id_casa = :house", {"house": "500"})
+    direct = spark.read.parquet(f"{d}/consumos.parquet").where(F.col("id_casa") == "500").select("id")
+    assert sorted(bound.collect()) == sorted(direct.collect())
+    archive = store_jobs.sql_views(spark, d, "SELECT count(*) AS n FROM kafka_messages").first()["n"]
+    assert archive == spark.read.parquet(f"{d}/message_archive.parquet").count()
+
+
+def test_surrogate_ids_repeat_on_rerun(spark):
+    d = os.path.join(data_root(), "sf0.001")
+    a = sorted(store_jobs.surrogate_id(spark, d, last_id=7).collect())
+    b = sorted(store_jobs.surrogate_id(spark, d, last_id=7).collect())
+    assert a == b
