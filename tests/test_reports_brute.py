@@ -332,3 +332,61 @@ def test_stream_totals_equal_batch(spark):
             if r["reason"] is None and r["typed"]["id_casa"] is not None and r["e"] is not None}
     dedup = stream_jobs.stream_dedup(spark, d).select("id_casa", F.unix_micros("event_ts").alias("e")).collect()
     assert sorted((r.id_casa, r.e) for r in dedup) == sorted(keys)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_event_times_and_reject_shares(spark, scale):
+    recs = _topic(spark, scale)
+    got = {(r.partition, r.offset): r for r in topic_reports.event_time_parse(spark, _dir(scale)).collect()}
+    want = {}
+    for r in recs:
+        text = None if r["value"] is None else bytes(r["value"]).decode("utf-8", "replace")
+        ok, v = brute.parse(text)
+        if ok and isinstance(v, dict):
+            f = v.get("fecha")
+            f = f if isinstance(f, str) else None
+            want[(r["partition"], r["offset"])] = (f, brute.event_time(f))
+    assert set(got) == set(want)
+    assert all((got[k].fecha, got[k].event_ts) == w for k, w in want.items())
+    from datetime import datetime, timezone
+
+    per_day = Counter()
+    per_reason = Counter()
+    for r in recs:
+        d = datetime.fromtimestamp(r["t"] / 1e6, tz=timezone.utc).date()
+        per_day[d] += 1
+        if r["reason"] is not None:
+            per_reason[(d, r["reason"])] += 1
+    got = {(r.day, r.reason): (r.records, r.share) for r in topic_reports.reject_reason_daily(spark, _dir(scale)).collect()}
+    assert set(got) == set(per_reason)
+    assert all(got[k][0] == n and math.isclose(got[k][1], n / per_day[k[0]]) for k, n in per_reason.items())
+
+
+def _canon(v):
+    """JSON value with every number as a float (number spelling is open)."""
+    if isinstance(v, bool) or v is None or isinstance(v, str):
+        return v
+    if isinstance(v, (int, float)):
+        return float(v)
+    if isinstance(v, list):
+        return [_canon(x) for x in v]
+    return {k: _canon(x) for k, x in v.items()}
+
+
+def test_raw_archive_keeps_every_json_value(spark):
+    d = _dir("odd")
+    recs = _topic(spark, "odd")
+    archived = stream_jobs.raw_stream_archive(spark, d).collect()
+    want = Counter()
+    for r in recs:
+        text = None if r["value"] is None else bytes(r["value"]).decode("utf-8", "replace")
+        ok, v = brute.parse(text)
+        if r["value"] is None:
+            want["<null>"] += 1
+        elif ok:
+            want[json.dumps(_canon(v), sort_keys=True)] += 1
+    got = Counter("<null>" if a.data is None else json.dumps(_canon(json.loads(a.data)), sort_keys=True)
+                  for a in archived)
+    assert got == want
+    ids = [a.id for a in archived]
+    assert len(set(ids)) == len(ids) and min(ids) > 0

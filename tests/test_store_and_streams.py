@@ -206,3 +206,40 @@ def test_surrogate_ids_repeat_on_rerun(spark):
     a = sorted(store_jobs.surrogate_id(spark, d, last_id=7).collect())
     b = sorted(store_jobs.surrogate_id(spark, d, last_id=7).collect())
     assert a == b
+
+
+def test_hourly_energy_stream_matches_batch(spark, scratch_dir):
+    import math
+    from collections import defaultdict
+
+    from vatio.operators.delivery import accepted
+
+    topic = _stage_topic(spark, f"{scratch_dir}/topic", files=1)
+    source = TopicSource(path=f"{scratch_dir}/topic", max_files_per_batch=1)
+    args = (spark, source, f"{scratch_dir}/out", f"{scratch_dir}/late", f"{scratch_dir}/ckpt")
+    stateful.start_hourly_house_energy(*args).awaitTermination()
+    last = topic.agg(F.max("timestamp")).first()[0]
+    # A closing record, made up for the test, that moves the watermark past every hour.
+    marker = ('{"id_casa":"__close__","fecha":"%s","consumo_kwh":0,"temperatura":0,"irradiacion_solar":0,'
+              '"placas":false,"produccion_solar_kwh":0}' % (last + timedelta(days=7)).strftime("%Y-%m-%d %H:%M:%S"))
+    spark.createDataFrame([(None, marker.encode(), "t", 0, -1, last + timedelta(days=7), 0)], TOPIC_SCHEMA) \
+        .write.mode("append").parquet(f"{scratch_dir}/topic")
+    stateful.start_hourly_house_energy(*args).awaitTermination()
+    got = {(r.id_casa, r.window_start): (r.readings, r.consumo_kwh)
+           for r in spark.read.parquet(f"{scratch_dir}/out").where("id_casa != '__close__'").collect()}
+    rows = accepted(topic).where(F.col("id_casa").isNotNull() & F.col("event_ts").isNotNull()).select(
+        "id_casa", "consumo_kwh", F.date_trunc("hour", "event_ts").alias("h"),
+        ((F.unix_micros("timestamp") - F.unix_micros("event_ts")) > 7_200_000_000).alias("late")).collect()
+    want = defaultdict(lambda: [0, None])
+    for r in rows:
+        if r.late:
+            continue
+        w = want[(r.id_casa, r.h)]
+        w[0] += 1
+        if r.consumo_kwh is not None and not math.isnan(r.consumo_kwh):
+            w[1] = (w[1] or 0.0) + r.consumo_kwh
+    assert set(got) == set(want)
+    assert all(got[k][0] == v[0] and (got[k][1] is None) == (v[1] is None) for k, v in want.items())
+    assert all(v[1] is None or math.isclose(got[k][1], v[1], rel_tol=1e-9) for k, v in want.items())
+    late = spark.read.parquet(f"{scratch_dir}/late").count()
+    assert late == sum(1 for r in rows if r.late)
