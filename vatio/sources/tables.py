@@ -11,14 +11,24 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Inputs with at most this many splits (about 2 GB at the default split
+# size) are small enough to reshuffle cheaply.
+SMALL_INPUT_SPLITS = 16
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when its files give fewer splits than
-    the cluster has cores (a small table in one file).  Large inputs have
-    far more splits than cores and are left as they are, without a shuffle.
-    Validation and typing are CPU-bound, so a two-task scan would leave the
-    rest of the cluster idle."""
+    """Spread a small scan over every core.
+
+    A small table in one or two files gives one or two splits, which would
+    leave the CPU-bound validation and typing to one or two tasks.  When a
+    scan has at most ``SMALL_INPUT_SPLITS`` splits and fewer than the
+    cluster's cores, it is round-robin repartitioned to one partition per
+    core (a shuffle of at most a few GB).  Anything larger is left exactly
+    as scanned: no shuffle is added to big inputs.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    splits = df.rdd.getNumPartitions()
+    if splits < cores and splits <= SMALL_INPUT_SPLITS:
         return df.repartition(cores)
     return df
 

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vatio.config import prepare_session
 from vatio.operators import ingest
 from vatio.schema import ARCHIVE_TABLE_SCHEMA, READINGS_TABLE_SCHEMA, REJECTS_TABLE_SCHEMA
-from vatio.sinks.store import Table
+from vatio.sinks.store import Load, Table
 from vatio.sources.tables import spread
 from vatio.sources.topic import TopicSource
 
@@ -92,7 +92,9 @@ def ingest_batch(
         if targets.readings is not None:
             targets.readings.write_load(ingest.readings_rows(validated, spans, load.first_id, ts), load)
             if targets.rejects is not None:
-                rej = targets.rejects.begin_load(load_id, 0, ts)
+                # Rejects carry no ids; the readings load already fixes the
+                # arrival time a retry reuses, so no log entry is needed.
+                rej = Load(load_id, load.ts_micros, 0, 0)
                 targets.rejects.write_load(ingest.reject_rows(validated, ts), rej)
         if targets.archive is not None:
             arch = load if owner is targets.archive else targets.archive.begin_load(load_id, total, ts)
