@@ -118,3 +118,21 @@ def test_json_decode_kinds(spark):
     got = [(r.kind, r.n_keys) for r in validation.json_decode(df).orderBy("offset").collect()]
     assert got == [("object", 2), ("array", None), ("string", None), ("number", None), ("boolean", None),
                    ("null", None), (None, None), (None, None)]
+
+
+# Insert bodies made up for the test, with the status each must get.
+INSERTS = [
+    (None, 400), ("not json", 400), ("null", 400), ("false", 400), ("0", 400), ("0.0", 400), ('""', 400),
+    ("[]", 400), ("{}", 400), ("[null]", 500), ("true", 500), ("1", 500), ('"x"', 500), ("[1]", 500),
+    ('{"ID_CASA":"1"}', 500), (BASE.replace('"placas":true', '"placas":1'), 500), (BASE, 201),
+    (BASE.replace('"id_casa":"H1"', '"id_casa":7'), 201),
+]
+
+
+def test_insert_statuses(spark):
+    from vatio.operators.inserts import insert_statuses
+
+    df = spark.createDataFrame([(i, b) for i, (b, _) in enumerate(INSERTS)], "request_id long, body string")
+    got = {r.request_id: (r.status, r.id_casa) for r in insert_statuses(df).collect()}
+    assert [got[i][0] for i in range(len(INSERTS))] == [s for _, s in INSERTS]
+    assert got[len(INSERTS) - 1][1] == "7" and got[0][1] is None

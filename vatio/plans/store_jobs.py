@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from vatio.config import new_run_dir, prepare_session
 from vatio.operators import reads
 from vatio.operators.history import typed_history
+from vatio.operators.inserts import insert_statuses
 from vatio.operators.sequence import number_rows
-from vatio.operators.validation import validate_messages
 from vatio.schema import (
     ARCHIVE_TABLE_SCHEMA,
     CONSUMOS_COLUMNS,
@@ -228,36 +228,22 @@ def direct_insert(spark: SparkSession, tables_dir: str, target: str | None = Non
     requests = read_table(spark, tables_dir, "insert_requests")
     last = _consumos(spark, tables_dir).agg(F.max("id")).first()[0] or 0
     table = readings_table(spark, target or new_run_dir(spark, "direct_insert")).create()
-    checked = validate_messages(requests, "body")
-    v = F.try_parse_json(F.col("body"))
-    t = F.schema_of_variant(v)
-    falsy = (
-        v.isNull()
-        | (t == "VOID")
-        | ((t == "BOOLEAN") & ~F.try_variant_get(v, "$", "boolean"))
-        | (((t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL")) & (F.try_variant_get(v, "$", "double") == 0))
-        | ((t == "STRING") & (F.try_variant_get(v, "$", "string") == ""))
-        | (t == "ARRAY<>")
-        | (t == "OBJECT<>")
-    )
-    status = F.when(falsy, 400).when(F.col("reason").isNotNull(), 500).otherwise(201).cast("int")
-    checked = checked.withColumn("status", status).persist()
+    checked = insert_statuses(requests).persist()
     try:
         bounds = checked.where("status = 201").agg(F.min("request_id").alias("lo"), F.max("request_id").alias("hi")).first()
         lo, hi = bounds["lo"], bounds["hi"]
         reserve = (hi - lo + 1) if lo is not None else 0
         load = table.begin_load("direct-insert", reserve, after_id=last)
+        new_id = F.lit(load.first_id) + F.col("request_id") - F.lit(lo if lo is not None else 0)
         stored = checked.where("status = 201").select(
-            (F.lit(load.first_id) + F.col("request_id") - F.lit(lo if lo is not None else 0)).alias("id"),
+            new_id.alias("id"),
             *PAYLOAD_FIELDS,
             F.col("received_at").alias("ts"),
             F.lit(None).cast("timestamp").alias("event_ts"),
         )
         table.write_load(stored, load)
-        ids = F.when(F.col("status") == 201, F.lit(load.first_id) + F.col("request_id") - F.lit(lo or 0))
         return checked.select(
-            "request_id", "status", ids.alias("id"),
-            *[F.when(F.col("status") == 201, F.col(c)).alias(c) for c in PAYLOAD_FIELDS],
+            "request_id", "status", F.when(F.col("status") == 201, new_id).alias("id"), *PAYLOAD_FIELDS
         )
     finally:
         checked.unpersist()
