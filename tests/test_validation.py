@@ -23,6 +23,15 @@ CASES = [
     (BASE.replace('"id_casa":"H1"', '"id_casa":7'), None, {"id_casa": "7"}),
     (BASE.replace('"id_casa":"H1"', '"id_casa":7.0'), None, {"id_casa": "7"}),
     (BASE.replace('"id_casa":"H1"', '"id_casa":[1]'), "bad_type", {}),
+    (BASE.replace('"id_casa":"H1"', '"id_casa":1e3'), None, {"id_casa": "1000"}),
+    (BASE.replace('"id_casa":"H1"', '"id_casa":1e20'), None, {"id_casa": "100000000000000000000"}),
+    (BASE.replace('"id_casa":"H1"', '"id_casa":1.5e-7'), None, {"id_casa": "0.00000015"}),
+    (BASE.replace('"id_casa":"H1"', '"id_casa":7.50'), None, {"id_casa": "7.5"}),
+    (BASE.replace('"id_casa":"H1"', '"id_casa":true'), None, {"id_casa": "true"}),
+    (BASE.replace('"consumo_kwh":0.5', '"consumo_kwh":" 2.5 "'), None, {"consumo_kwh": 2.5}),
+    (BASE.replace('"consumo_kwh":0.5', '"consumo_kwh":"0x1p3"'), "bad_type", {}),
+    (BASE.replace('"consumo_kwh":0.5', '"consumo_kwh":"Infinity"'), None, {"consumo_kwh": float("inf")}),
+    (BASE.replace('"placas":true', '"placas":" YES "'), None, {"placas": True}),
     (BASE.replace('"consumo_kwh":0.5', '"consumo_kwh":"1.5"'), None, {"consumo_kwh": 1.5}),
     (BASE.replace('"consumo_kwh":0.5', '"consumo_kwh":"abc"'), "bad_type", {}),
     (BASE.replace('"consumo_kwh":0.5', '"consumo_kwh":"1.5d"'), None, {"consumo_kwh": 1.5}),

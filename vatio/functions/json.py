@@ -83,8 +83,11 @@ def type_text(fv: Column, t: Column) -> Column:
     "7"), booleans give true or false.  Null for arrays and objects."""
     as_string = F.try_variant_get(fv, "$", "string")
     as_double = F.try_variant_get(fv, "$", "double")
+    # Exponent-form numbers arrive as doubles: write them out in plain
+    # decimals (1e3 -> "1000", 1.5e-7 -> "0.00000015", 1e20 -> all digits).
     double_text = F.coalesce(
         _strip_decimal_zeros(as_double.try_cast("decimal(38,18)").cast("string")),
+        as_double.try_cast("decimal(38,0)").cast("string"),
         as_double.cast("string"),
     )
     return (
