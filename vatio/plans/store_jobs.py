@@ -28,6 +28,11 @@ from vatio.streaming.ingest import IngestTargets, ingest_batch, readings_table,
 READINGS_COLUMNS = CONSUMOS_COLUMNS + ["event_ts", "day"]
 
 
+def _max_id(rows: DataFrame) -> int:
+    """Largest id among rows that keep their own ids (0 when none)."""
+    return int(rows.agg(F.max("id")).first()[0] or 0)
+
+
 def _consumos(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "consumos")
 
@@ -137,7 +142,9 @@ def migrate_readings(spark: SparkSession, source: DataFrame, target: str | None
     partitioned readings table and check the row counts."""
     source = source.select(*CONSUMOS_COLUMNS)
     table = readings_table(spark, target or new_run_dir(spark, "readings_migration")).create()
-    load = table.begin_load("migration", 0, clock=F.lit(None))
+    # Rows keep their ids; the load records the largest so later loads
+    # number after it.
+    load = table.begin_load("migration", 0, clock=F.lit(None), after_id=_max_id(source))
     rows = source.withColumn("event_ts", F.lit(None).cast("timestamp"))
     table.write_load(rows, load)
     copied = table.read_load("migration")
@@ -152,7 +159,7 @@ def readings_sink(spark: SparkSession, tables_dir: str, token: str = "consumos-b
     empty readings table under ``token``; return the table's rows."""
     table = readings_table(spark, new_run_dir(spark, "readings_sink")).create()
     batch = readings_scan(spark, tables_dir).withColumn("event_ts", F.lit(None).cast("timestamp"))
-    load = table.begin_load(token, 0, clock=F.lit(None))
+    load = table.begin_load(token, 0, clock=F.lit(None), after_id=_max_id(batch))
     table.write_load(batch, load)
     return table.read().select(*CONSUMOS_COLUMNS, "day")
 
@@ -161,7 +168,7 @@ def raw_archive_sink(spark: SparkSession, tables_dir: str, token: str = "archive
     """Write the archived messages as one batch into an empty archive."""
     table = Table(spark, new_run_dir(spark, "raw_archive_sink"), ARCHIVE_TABLE_SCHEMA, "id", "timestamp").create()
     batch = read_table(spark, tables_dir, "message_archive").select("id", "timestamp", "data")
-    table.write_load(batch, table.begin_load(token, 0, clock=F.lit(None)))
+    table.write_load(batch, table.begin_load(token, 0, clock=F.lit(None), after_id=_max_id(batch)))
     return table.read().select("id", "timestamp", "data", "day")
 
 
