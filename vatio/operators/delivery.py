@@ -165,9 +165,9 @@ def partition_offset_gaps(records: DataFrame, bucket: int = OFFSET_BUCKET) -> Da
     over that bucket (bounded size); gaps that cross bucket edges come from
     a window over the per-bucket bounds, one row per bucket.
     """
-    offsets = records.select("partition", "offset").distinct().withColumn(
-        "bucket", F.floor(F.col("offset") / bucket)
-    )
+    # Copies of a record repeat its offset: a zero step, never a gap, so no
+    # distinct (and no extra shuffle) is needed before the window.
+    offsets = records.select("partition", "offset").withColumn("bucket", F.floor(F.col("offset") / bucket))
     inner_w = Window.partitionBy("partition", "bucket").orderBy("offset")
     inner = offsets.withColumn("prev", F.lag("offset").over(inner_w)).where(
         F.col("offset") - F.col("prev") > 1

@@ -103,7 +103,8 @@ def reading_gaps(readings: DataFrame, threshold_seconds: float = 3600, bucket_se
     size even for a hot house; the neighbour across a bucket edge comes from
     a second window over one row per non-empty (house, bucket).
     """
-    ts = readings.where(F.col("id_casa").isNotNull()).select("id_casa", "ts").distinct()
+    # Equal ts values make a zero step, never a gap: no distinct needed.
+    ts = readings.where(F.col("id_casa").isNotNull() & F.col("ts").isNotNull()).select("id_casa", "ts")
     ts = ts.withColumn("bucket", F.floor(F.unix_micros("ts") / F.lit(bucket_seconds * 1_000_000)))
     w = Window.partitionBy("id_casa", "bucket").orderBy("ts")
     inner = ts.withColumn("prev", F.lag("ts").over(w)).where(F.col("prev").isNotNull()).select(
