@@ -243,3 +243,22 @@ def test_hourly_energy_stream_matches_batch(spark, scratch_dir):
     assert all(v[1] is None or math.isclose(got[k][1], v[1], rel_tol=1e-9) for k, v in want.items())
     late = spark.read.parquet(f"{scratch_dir}/late").count()
     assert late == sum(1 for r in rows if r.late)
+
+
+def test_compaction_merges_loads_of_chosen_days_only(spark, scratch_dir):
+    import glob
+
+    from vatio.schema import READINGS_TABLE_SCHEMA
+    from vatio.sinks.compaction import compact_loads
+
+    rows = _readings(spark, [(i, datetime(2024, 1, 8 + i % 3, i % 24)) for i in range(60)])
+    table = ingest.readings_table(spark, f"{scratch_dir}/t").create()
+    for k in range(3):
+        table.write_load(rows.where(F.col("id") % 3 == k).repartition(4), table.begin_load(f"l{k}", 0, clock=F.lit(None)))
+    before = sorted(table.read().drop("load_id").collect())
+    day = datetime(2024, 1, 9).date()
+    compact_loads(spark, table.path, READINGS_TABLE_SCHEMA, f"{scratch_dir}/stage", target_files=1, days=[day])
+    assert sorted(table.read().drop("load_id").collect()) == before
+    files = lambda d: [f for f in glob.glob(f"{scratch_dir}/t/day={d}/*/*.parquet")]
+    assert len(files("2024-01-09")) == 1
+    assert len(files("2024-01-08")) > 1 and len(files("2024-01-10")) > 1

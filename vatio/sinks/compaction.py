@@ -24,6 +24,9 @@ from pyspark.sql import types as T
 
 from vatio.config import prepare_session
 
+# Load id given to the rows of a day whose loads were merged by compaction.
+COMPACTED_LOAD = "compacted"
+
 
 def compact_days(
     spark: SparkSession,
@@ -57,3 +60,50 @@ def compact_days(
             .parquet(path)
         )
     return days
+
+
+def compact_loads(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    staging_root: str,
+    target_files: int = 1,
+    days: list | None = None,
+) -> list:
+    """Merge the load folders of each day of a ``(day, load_id)``
+    partitioned table into one folder of at most ``target_files`` files.
+
+    The day's rows are staged first (a table cannot be overwritten while it
+    is read), then written back with ``INSERT OVERWRITE ... PARTITION (day
+    = ...)``, which replaces every load folder of that day and only those.
+    Merged rows get the load id ``compacted``; compact only days that no
+    running load still writes to.
+    """
+    prepare_session(spark)
+    table = spark.read.schema(schema).parquet(path)
+    if days is None:
+        days = [r["day"] for r in table.select("day").distinct().orderBy("day").collect()]
+    name = f"vatio_compact_{uuid.uuid4().hex[:12]}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(
+        f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (day, load_id) LOCATION '{path}' "
+        "OPTIONS ('partitionOverwriteMode' 'static')"
+    )
+    try:
+        data_cols = [c for c in schema.fieldNames() if c not in ("day", "load_id")]
+        for day in days:
+            staged = f"{staging_root.rstrip('/')}/loads-{uuid.uuid4().hex[:12]}"
+            (table.where(F.col("day") == F.lit(day)).select(*data_cols)
+             .repartition(target_files).write.mode("errorifexists").parquet(staged))
+            spark.read.parquet(staged).createOrReplaceTempView(f"{name}_staged")
+            select = ", ".join(f"`{c}`" for c in data_cols)
+            # Only the day is fixed: in static overwrite mode every load
+            # folder of that day is replaced by the merged one.
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {name} PARTITION (day = DATE '{day}', load_id) "
+                f"SELECT {select}, '{COMPACTED_LOAD}' AS load_id FROM {name}_staged"
+            )
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.dropTempView(f"{name}_staged")
+    return days
