@@ -1,17 +1,16 @@
-"""Compaction of a day-partitioned Parquet table.
+"""Compaction of the arrival-day partitioned tables.
 
-Streams and small loads leave many small files per day.  Compaction
-rewrites one day at a time into at most ``target_files`` files per
-partition folder, leaving every other day untouched:
+Streams and small loads leave many small files per day, one folder per
+load.  Compaction rewrites one day at a time into a single folder of at most
+``target_files`` files, leaving every other day untouched:
 
-1. the day's rows are read and written, repartitioned, to a staging folder
-   made for this run;
-2. the staged rows are written back over exactly that day's partition
-   folders (``partitionOverwriteMode=dynamic``), which Spark replaces as a
-   whole when the job commits.
+1. the day's rows are written, repartitioned, to a staging folder made for
+   this run (a table cannot be overwritten while it is being read);
+2. ``INSERT OVERWRITE ... PARTITION (day = ...)`` writes them back, and
+   Spark replaces every folder of that day when the job commits.
 
-Rows are copied unchanged, so a compaction that fails part way leaves each
-day either as it was or compacted.
+Rows are copied unchanged; a compaction that fails part way leaves each day
+either as it was or compacted.
 """
 
 from __future__ import annotations
@@ -28,40 +27,6 @@ from vatio.config import prepare_session
 COMPACTED_LOAD = "compacted"
 
 
-def compact_days(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    partition_cols: list[str],
-    staging_root: str,
-    target_files: int = 1,
-    days: list | None = None,
-) -> list:
-    """Compact the day partitions of the table at ``path`` (all days, or
-    ``days``) and return the days rewritten."""
-    prepare_session(spark)
-    table = spark.read.schema(schema).parquet(path)
-    if days is None:
-        # One row per day: the partition listing, not the data.
-        days = [r["day"] for r in table.select("day").distinct().orderBy("day").collect()]
-    for day in days:
-        part = table.where(F.col("day") == F.lit(day))
-        staged = f"{staging_root.rstrip('/')}/compact-{uuid.uuid4().hex[:12]}"
-        extra = [c for c in partition_cols if c != "day"]
-        shaped: DataFrame = part.repartition(target_files, *extra) if extra else part.repartition(target_files)
-        shaped.write.mode("errorifexists").partitionBy(*partition_cols).parquet(staged)
-        back = spark.read.schema(schema).parquet(staged).repartition(target_files, *extra) if extra else (
-            spark.read.schema(schema).parquet(staged).coalesce(target_files)
-        )
-        (
-            back.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_cols)
-            .parquet(path)
-        )
-    return days
-
-
 def compact_loads(
     spark: SparkSession,
     path: str,
