@@ -30,6 +30,10 @@ class TopicSource:
     path: str | None = None
     max_records_per_batch: int | None = None
     max_files_per_batch: int | None = None
+    # Spark partitions to split each batch's offset ranges into (Kafka's
+    # own splitting, no shuffle): a topic with few partitions still uses
+    # every core for validation.
+    min_partitions: int | None = None
 
     def _kafka_options(self) -> dict[str, str]:
         opts = {
@@ -40,6 +44,8 @@ class TopicSource:
         }
         if self.max_records_per_batch:
             opts["maxOffsetsPerTrigger"] = str(self.max_records_per_batch)
+        if self.min_partitions:
+            opts["minPartitions"] = str(self.min_partitions)
         return opts
 
     def read(self, spark: SparkSession) -> DataFrame:
