@@ -103,3 +103,20 @@ def test_arrival_rate_stream(spark):
         stored[m] += brute.validate(_text(r))[0] is None
     got = {r.minute: (r.records, r.stored, r.rejected) for r in stream_jobs.stream_arrival_rate(spark, d).collect()}
     assert got == {m: (n, stored[m], n - stored[m]) for m, n in want.items()}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_error_and_refusal_lists(spark, scale):
+    from vatio.functions.times import parse_bound_value
+
+    want = []
+    for q in spark.read.parquet(f"{_dir(scale)}/range_requests.parquet").collect():
+        if q.start_date and q.end_date:
+            try:
+                parse_bound_value(q.start_date), parse_bound_value(q.end_date)
+            except ValueError:
+                want.append(q.request_id)
+    assert sorted(r.request_id for r in store_jobs.range_read_errors(spark, _dir(scale)).collect()) == sorted(want)
+    refused = [q.request_id for q in spark.read.parquet(f"{_dir(scale)}/insert_requests.parquet").collect()
+               if not brute.parse(q.body)[0]]
+    assert sorted(r.request_id for r in stream_jobs.refused_payloads(spark, _dir(scale)).collect()) == sorted(refused)
