@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vatio.schema import MEASUREMENTS
 
 
 def clean(c: str) -> Column:
@@ -189,8 +188,6 @@ def reading_sample(readings: DataFrame, seed: int = 42, fraction: float = 0.01)
     return readings.where(u < fraction)
 
 
-__all__ = [name for name in dir() if not name.startswith("_")] + ["MEASUREMENTS"]
-
 
 # SQL stating the expected result (DuckDB, tables as views under their names) stating what the
 # reports above return.  NaN counts as missing; times are taken in UTC.

@@ -18,7 +18,6 @@ from vatio.schema import (
     ARCHIVE_TABLE_SCHEMA,
     CONSUMOS_COLUMNS,
     PAYLOAD_FIELDS,
-    READINGS_TABLE_SCHEMA,
 )
 from vatio.sinks.store import Table
 from vatio.sources.tables import read_table, table_path
