@@ -390,3 +390,23 @@ def test_raw_archive_keeps_every_json_value(spark):
     assert got == want
     ids = [a.id for a in archived]
     assert len(set(ids)) == len(ids) and min(ids) > 0
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_lag_percentiles_rank_error(spark, scale):
+    from datetime import datetime, timezone
+
+    lags = defaultdict(list)
+    for r in _topic(spark, scale):
+        if r["reason"] is None and r["e"] is not None:
+            d = datetime.fromtimestamp(r["t"] / 1e6, tz=timezone.utc).date()
+            lags[d].append((r["t"] - r["e"]) / 1e6)
+    got = topic_reports.approx_lag_percentiles(spark, _dir(scale)).collect()
+    assert {r.day for r in got} == set(lags)
+    for r in got:
+        v = sorted(lags[r.day])
+        n = len(v)
+        assert r.records == n
+        for q, x in [(0.5, r.p50), (0.95, r.p95), (0.99, r.p99)]:
+            ranks = [i + 1 for i, y in enumerate(v) if math.isclose(y, x, abs_tol=1e-6)]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= max(1, 0.01 * n)
