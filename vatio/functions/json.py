@@ -20,8 +20,7 @@ from vatio.functions.text import strip_ws
 # A string field that holds a number: digits with an optional dot and
 # exponent, optionally suffixed d or f, or NaN / Infinity; surrounding white
 # space is allowed.
-NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[dDfF]?\s*$"
-SPECIAL_NUMBER_TEXT = r"^\s*(NaN|[+-]?Infinity)\s*$"
+NUMBER_TEXT = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[dDfF]?|NaN|[+-]?Infinity)\s*$"
 
 # Text accepted for the panel flag inside a message, after trimming and
 # lower-casing.
@@ -103,9 +102,8 @@ def type_text_ok(t: Column) -> Column:
 def type_double(fv: Column, t: Column) -> Column:
     """Measurement typing: JSON numbers, or strings holding a number."""
     s = F.try_variant_get(fv, "$", "string")
-    text_number = F.when(
-        s.rlike(NUMBER_TEXT) | s.rlike(SPECIAL_NUMBER_TEXT), strip_ws(s).try_cast("double")
-    )
+    # Spark's string-to-double cast trims surrounding white space itself.
+    text_number = F.when(s.rlike(NUMBER_TEXT), s.try_cast("double"))
     return (
         F.when(is_number_type(t), F.try_variant_get(fv, "$", "double"))
         .when(t == "STRING", text_number)

@@ -19,16 +19,17 @@ SMALL_INPUT_SPLITS = 16
 def spread(df: DataFrame) -> DataFrame:
     """Spread a small scan over every core.
 
-    A small table in one or two files gives one or two splits, which would
-    leave the CPU-bound validation and typing to one or two tasks.  When a
-    scan has at most ``SMALL_INPUT_SPLITS`` splits and fewer than the
-    cluster's cores, it is round-robin repartitioned to one partition per
-    core (a shuffle of at most a few GB).  Anything larger is left exactly
-    as scanned: no shuffle is added to big inputs.
+    A small table in one or two files leaves the CPU-bound validation and
+    typing to one or two tasks: Parquet splits without a row group of their
+    own read nothing, so even a file cut into many splits may be scanned by
+    a single task.  A scan with at most ``SMALL_INPUT_SPLITS`` splits (at
+    most a few GB) is therefore round-robin repartitioned to one partition
+    per core.  Anything larger is left exactly as scanned: no shuffle is
+    added to big inputs, whose many files and row groups already spread the
+    work.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits < cores and splits <= SMALL_INPUT_SPLITS:
+    if df.rdd.getNumPartitions() <= SMALL_INPUT_SPLITS:
         return df.repartition(cores)
     return df
 
