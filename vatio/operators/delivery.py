@@ -58,18 +58,23 @@ def reject_reason_daily(validated: DataFrame) -> DataFrame:
 def dedup_readings(accepted_df: DataFrame) -> DataFrame:
     """One accepted record per (id_casa, event_ts): the earliest arrival
     (timestamp, then partition, then offset).  Records without a house or a
-    measurement time are all kept.  The min-of-struct aggregate is combined
-    map-side, so a house with many copies never gathers them in one task."""
-    cols = ["partition", "offset", "id_casa", "event_ts"] + PAYLOAD_FIELDS[1:]
+    measurement time are all kept.
+
+    One pass and one aggregation: keyed records group on (house, time),
+    the others on their own (partition, offset), which is unique, so they
+    stay single.  The min-of-struct aggregate is combined map-side, so a
+    house with many copies never gathers them in one task."""
     keyed = F.col("id_casa").isNotNull() & F.col("event_ts").isNotNull()
-    first = (
-        accepted_df.where(keyed)
-        .groupBy("id_casa", "event_ts")
-        .agg(F.min(F.struct("timestamp", "partition", "offset", *PAYLOAD_FIELDS[1:])).alias("f"))
-        .select("f.partition", "f.offset", "id_casa", "event_ts", *[f"f.{c}" for c in PAYLOAD_FIELDS[1:]])
+    groups = [
+        F.when(keyed, F.col("id_casa")).alias("g_house"),
+        F.when(keyed, F.col("event_ts")).alias("g_time"),
+        F.when(~keyed, F.col("partition")).alias("g_partition"),
+        F.when(~keyed, F.col("offset")).alias("g_offset"),
+    ]
+    first = F.min(F.struct("timestamp", "partition", "offset", "id_casa", "event_ts", *PAYLOAD_FIELDS[1:]))
+    return accepted_df.groupBy(*groups).agg(first.alias("f")).select(
+        "f.partition", "f.offset", "f.id_casa", "f.event_ts", *[f"f.{c}" for c in PAYLOAD_FIELDS[1:]]
     )
-    rest = accepted_df.where(~keyed).select(*cols)
-    return first.select(*cols).unionByName(rest)
 
 
 def _lag(accepted_df: DataFrame) -> DataFrame:
