@@ -54,9 +54,16 @@ def with_ids(records: DataFrame, spans: DataFrame, first_id: int) -> DataFrame:
     ).drop("base", "lo")
 
 
+# What the writers read from a validated batch; the raw bytes are dropped
+# before the batch is cached (the text holds the same content).
+BATCH_COLUMNS = ["partition", "offset", "text", "reason", *PAYLOAD_FIELDS, "event_ts"]
+
+
 def validated_batch(records: DataFrame) -> DataFrame:
     """Records with ``text``, ``reason``, typed fields and ``event_ts``."""
-    return validate_messages(records_text(records), "text")
+    return validate_messages(records_text(records).select("partition", "offset", "text"), "text").select(
+        *BATCH_COLUMNS
+    )
 
 
 def readings_rows(validated: DataFrame, spans: DataFrame, first_id: int, ts) -> DataFrame:
@@ -74,8 +81,10 @@ def reject_rows(validated: DataFrame, ts) -> DataFrame:
 def archive_rows(records: DataFrame, spans: DataFrame, first_id: int, ts) -> DataFrame:
     """Records whose value is null or any JSON value, as archive rows with
     the parsed value written back as JSON text (null for a null value)."""
-    parsed = records_text(records).withColumn("_v", J.parse(F.col("text")))
-    kept = parsed.where(F.col("value").isNull() | F.col("_v").isNotNull())
+    texts = records if "text" in records.columns else records_text(records)
+    parsed = texts.withColumn("_v", J.parse(F.col("text")))
+    # text is null exactly when the record's value is null (a tombstone).
+    kept = parsed.where(F.col("text").isNull() | F.col("_v").isNotNull())
     return with_ids(kept, spans, first_id).select(
         "id", ts.alias("timestamp"), F.to_json(F.col("_v")).alias("data")
     )

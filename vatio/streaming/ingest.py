@@ -80,7 +80,10 @@ def ingest_batch(
     # Validate once; the span table, the readings and the rejects all read
     # the persisted result.
     records = spread(records)
-    validated = ingest.validated_batch(records).persist() if targets.readings is not None else records.persist()
+    if targets.readings is not None:
+        validated = ingest.validated_batch(records).persist()
+    else:
+        validated = ingest.records_text(records).select("partition", "offset", "text").persist()
     try:
         spans, total = ingest.collect_spans(spark, validated)
         if total == 0:
