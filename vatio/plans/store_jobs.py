@@ -24,7 +24,8 @@ from vatio.sources.tables import read_table, table_path
 from vatio.sources.topic import TopicSource
 from vatio.streaming.ingest import IngestTargets, ingest_batch, readings_table, rejects_table
 
-READINGS_COLUMNS = CONSUMOS_COLUMNS + ["event_ts", "day"]
+# Stored readings as the ingest and backfill jobs return them.
+READINGS_COLUMNS = CONSUMOS_COLUMNS[:-1] + ["event_ts", "ts", "day"]
 
 
 def _max_id(rows: DataFrame) -> int:
