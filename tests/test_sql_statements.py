@@ -21,6 +21,8 @@ CASES = [
     (readings_reports.panel_flag_conflicts, quality.PANEL_FLAG_CONFLICTS_SQL),
     (readings_reports.house_activity_summary, quality.HOUSE_ACTIVITY_SUMMARY_SQL),
     (readings_reports.reading_gaps, quality.READING_GAPS_SQL),
+    (readings_reports.house_id_variants, quality.HOUSE_ID_VARIANTS_SQL),
+    (readings_reports.replayed_readings, quality.REPLAYED_READINGS_SQL),
     (readings_reports.temperature_sensitivity, models.TEMPERATURE_SENSITIVITY_SQL),
     (readings_reports.solar_yield_per_house, models.SOLAR_YIELD_PER_HOUSE_SQL),
     (history_jobs.history_to_readings, history.HISTORY_TO_READINGS_SQL),

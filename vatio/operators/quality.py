@@ -154,3 +154,23 @@ SELECT id_casa, prev AS gap_start, ts AS gap_end, (epoch_us(ts) - epoch_us(prev)
   FROM (SELECT DISTINCT id_casa, ts FROM consumos WHERE id_casa IS NOT NULL) d) x
 WHERE prev IS NOT NULL AND (epoch_us(ts) - epoch_us(prev)) / 1e6 > 3600
 """
+
+HOUSE_ID_VARIANTS_SQL = r"""
+SELECT id_casa, canonical, rows FROM (
+  SELECT id_casa, count(*) AS rows,
+         CASE WHEN regexp_full_match(t, '[+-]?(\d+\.?\d*|\.\d+)') AND CAST(t AS DECIMAL(38,10)) = floor(CAST(t AS DECIMAL(38,10)))
+              THEN CAST(CAST(floor(CAST(t AS DECIMAL(38,10))) AS DECIMAL(38,0)) AS VARCHAR) ELSE t END AS canonical
+  FROM (SELECT id_casa, regexp_replace(id_casa, '^\s+|\s+$', '', 'g') AS t FROM consumos WHERE id_casa IS NOT NULL) x
+  GROUP BY id_casa, t) y
+WHERE canonical <> id_casa
+"""
+
+REPLAYED_READINGS_SQL = """
+SELECT id, first_id, (epoch_us(ts) - epoch_us(first_ts)) / 1e6 AS delay_seconds FROM (
+  SELECT id, ts,
+         first_value(id) OVER w AS first_id, first_value(ts) OVER w AS first_ts
+  FROM consumos
+  WINDOW w AS (PARTITION BY id_casa, consumo_kwh, temperatura, irradiacion_solar, placas, produccion_solar_kwh
+               ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) x
+WHERE id <> first_id
+"""
