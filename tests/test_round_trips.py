@@ -120,3 +120,16 @@ def test_error_and_refusal_lists(spark, scale):
     refused = [q.request_id for q in spark.read.parquet(f"{_dir(scale)}/insert_requests.parquet").collect()
                if not brute.parse(q.body)[0]]
     assert sorted(r.request_id for r in stream_jobs.refused_payloads(spark, _dir(scale)).collect()) == sorted(refused)
+
+
+def test_days_and_hours_ignore_the_session_zone(spark):
+    from vatio.operators import energy
+
+    readings = spark.read.parquet(f"{_dir('sf0.001')}/consumos.parquet")
+    utc = sorted(energy.hourly_grid_load(readings).collect()), sorted(energy.daily_house_energy(readings).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = sorted(energy.hourly_grid_load(readings).collect()), sorted(energy.daily_house_energy(readings).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc

@@ -63,3 +63,35 @@ def parse_bound_value(text: str) -> datetime:
     if value.tzinfo is None:
         value = value.replace(tzinfo=timezone.utc)
     return value.astimezone(timezone.utc)
+
+
+# Calendar units of UTC time, computed from epoch microseconds so that they
+# do not depend on the session time zone (and need no zone rules at all).
+_HOUR_US = 3_600_000_000
+_DAY_US = 24 * _HOUR_US
+
+
+def _truncate(ts: Column, unit_us: int) -> Column:
+    us = F.unix_micros(ts)
+    return F.timestamp_micros(us - F.pmod(us, F.lit(unit_us)))
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC date of a timestamp."""
+    us = F.unix_micros(ts)
+    return F.date_from_unix_date(((us - F.pmod(us, F.lit(_DAY_US))) / F.lit(_DAY_US)).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """The timestamp truncated to its UTC hour."""
+    return _truncate(ts, _HOUR_US)
+
+
+def utc_minute(ts: Column) -> Column:
+    """The timestamp truncated to its UTC minute."""
+    return _truncate(ts, 60_000_000)
+
+
+def utc_hour_of_day(ts: Column) -> Column:
+    """The UTC hour of day, 0 to 23."""
+    return (F.pmod(F.unix_micros(ts), F.lit(_DAY_US)) / F.lit(_HOUR_US)).cast("int")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from vatio.operators.validation import records_text, validate_records
 from vatio.schema import PAYLOAD_FIELDS, REASONS
+from vatio.functions.times import utc_day
 
 # Offsets are unique within a topic partition, so a bucket of this many
 # consecutive offsets holds at most this many records: windows over one
@@ -42,7 +43,7 @@ def reject_reason_daily(validated: DataFrame) -> DataFrame:
     """Daily count of rejected records per reason, with their share of all
     the day's records."""
     per_reason = (
-        validated.withColumn("day", F.to_date("timestamp"))
+        validated.withColumn("day", utc_day(F.col("timestamp")))
         .groupBy("day", "reason")
         .agg(F.count(F.lit(1)).alias("records"))
     )
@@ -125,7 +126,7 @@ def approx_lag_percentiles(accepted_df: DataFrame, accuracy: int = 10_000) -> Da
     q = F.percentile_approx("lag", [0.5, 0.95, 0.99], accuracy)
     return (
         _lag(accepted_df)
-        .withColumn("day", F.to_date("timestamp"))
+        .withColumn("day", utc_day(F.col("timestamp")))
         .groupBy("day")
         .agg(F.count(F.lit(1)).alias("records"), q.alias("q"))
         .select("day", "records", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99"))
@@ -137,7 +138,7 @@ def approx_daily_houses(accepted_df: DataFrame, rsd: float = 0.01) -> DataFrame:
     standard deviation ``rsd``) and the exact record count."""
     return (
         accepted_df.where(F.col("id_casa").isNotNull())
-        .withColumn("day", F.to_date("timestamp"))
+        .withColumn("day", utc_day(F.col("timestamp")))
         .groupBy("day")
         .agg(
             F.approx_count_distinct("id_casa", rsd).cast("double").alias("houses"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from vatio.functions.times import utc_day, utc_hour, utc_hour_of_day
 
 
 
@@ -25,7 +26,7 @@ def _nz(c: Column) -> Column:
 def daily_house_energy(readings: DataFrame) -> DataFrame:
     return (
         readings.where(F.col("id_casa").isNotNull())
-        .withColumn("day", F.to_date("ts"))
+        .withColumn("day", utc_day(F.col("ts")))
         .groupBy("id_casa", "day")
         .agg(
             F.count(F.lit(1)).alias("readings"),
@@ -38,7 +39,7 @@ def daily_house_energy(readings: DataFrame) -> DataFrame:
 
 def hourly_grid_load(readings: DataFrame) -> DataFrame:
     return (
-        readings.withColumn("hour", F.date_trunc("hour", "ts"))
+        readings.withColumn("hour", utc_hour(F.col("ts")))
         .groupBy("hour")
         .agg(
             F.count(F.lit(1)).alias("readings"),
@@ -56,7 +57,7 @@ def hourly_grid_load(readings: DataFrame) -> DataFrame:
 def house_hourly_profile(readings: DataFrame) -> DataFrame:
     return (
         readings.where(F.col("id_casa").isNotNull() & clean("consumo_kwh").isNotNull())
-        .withColumn("hour_of_day", F.hour("ts"))
+        .withColumn("hour_of_day", utc_hour_of_day(F.col("ts")))
         .groupBy("id_casa", "hour_of_day")
         .agg(F.count(F.lit(1)).alias("readings"), F.avg("consumo_kwh").alias("mean_kwh"))
     )
@@ -80,7 +81,7 @@ def house_self_sufficiency(readings: DataFrame) -> DataFrame:
 def _house_hour(readings: DataFrame) -> DataFrame:
     return (
         readings.where(F.col("id_casa").isNotNull())
-        .withColumn("hour", F.date_trunc("hour", "ts"))
+        .withColumn("hour", utc_hour(F.col("ts")))
         .groupBy("id_casa", "hour")
         .agg(
             _nz(F.sum(clean("consumo_kwh"))).alias("consumo_kwh"),
@@ -111,7 +112,7 @@ def top_consumers_daily(readings: DataFrame, top: int = 10, buckets: int = TOP_B
     ``buckets * top`` rows, however many houses report that day."""
     per_house = (
         readings.where(F.col("id_casa").isNotNull())
-        .withColumn("day", F.to_date("ts"))
+        .withColumn("day", utc_day(F.col("ts")))
         .groupBy("day", "id_casa")
         .agg(F.sum(clean("consumo_kwh")).alias("consumo_kwh"))
         .where(F.col("consumo_kwh").isNotNull())
@@ -136,10 +137,10 @@ def peak_net_load_hour(readings: DataFrame) -> DataFrame:
     """Per UTC day, the hour with the largest grid-wide net load (ties to the
     earliest hour).  The arg-max runs over one row per hour."""
     hourly = (
-        readings.withColumn("hour", F.date_trunc("hour", "ts"))
+        readings.withColumn("hour", utc_hour(F.col("ts")))
         .groupBy("hour")
         .agg((_nz(F.sum(clean("consumo_kwh"))) - _nz(F.sum(clean("produccion_solar_kwh")))).alias("net_kwh"))
-        .withColumn("day", F.to_date("hour"))
+        .withColumn("day", utc_day(F.col("hour")))
     )
     best = F.max_by(F.struct("hour", "net_kwh"), F.struct(F.col("net_kwh"), -F.unix_micros("hour")))
     return hourly.groupBy("day").agg(best.alias("b")).select("day", "b.hour", "b.net_kwh")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vatio.operators.energy import clean
+from vatio.functions.times import utc_hour_of_day
 
 # Sketch accuracy of the medians: rank error about 1/ACCURACY of a group.
 ACCURACY = 10_000
@@ -31,7 +32,7 @@ SHRINK = 3.0
 
 
 def _rows(readings: DataFrame) -> DataFrame:
-    return readings.select("id", "id_casa", clean("consumo_kwh").alias("label"), F.hour("ts").alias("hour"))
+    return readings.select("id", "id_casa", clean("consumo_kwh").alias("label"), utc_hour_of_day(F.col("ts")).alias("hour"))
 
 
 @dataclass

@@ -9,6 +9,7 @@ from vatio.functions.text import canonical_house_id
 from vatio.operators.delivery import seconds_between
 from vatio.operators.energy import clean
 from vatio.schema import MEASUREMENTS, PAYLOAD_FIELDS
+from vatio.functions.times import utc_day
 
 # Bucket width (seconds) for the bounded windows of reading_gaps and
 # temperature_gap_fill: a window never holds more than one house-bucket.
@@ -67,7 +68,7 @@ def house_activity_summary(readings: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("readings"),
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
-            F.count_distinct(F.to_date("ts")).alias("days"),
+            F.count_distinct(utc_day(F.col("ts"))).alias("days"),
             F.count_if(missing).alias("missing"),
             F.count_if(F.col("placas") == F.lit(True)).alias("panels_true"),
             F.count_if(F.col("placas") == F.lit(False)).alias("panels_false"),

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vatio.functions import json as J
-from vatio.functions.times import is_blank, parse_bound, parse_bound_value
+from vatio.functions.times import is_blank, parse_bound, parse_bound_value, utc_day
 from vatio.operators.validation import validate_messages
 from vatio.schema import PAYLOAD_FIELDS
 
@@ -95,7 +95,7 @@ def range_read(requests: DataFrame, readings: DataFrame) -> DataFrame:
 
     The range join is an equi-join on the arrival day: each call is expanded
     to the UTC days its range covers (an unbounded call to the days the
-    table covers), and readings join on ``to_date(ts)``.  Neither side is
+    table covers), and readings join on their UTC day.  Neither side is
     broadcast blindly and no cross product is formed.
     """
     calls = parse_requests(requests).where(~F.col("error"))
@@ -106,9 +106,9 @@ def range_read(requests: DataFrame, readings: DataFrame) -> DataFrame:
     hi = F.when(F.col("bounded"), F.col("hi")).otherwise(F.col("tmax"))
     days = calls.select(
         "request_id", "bounded", lo.alias("lo"), hi.alias("hi"),
-        F.explode(F.when(lo <= hi, F.sequence(F.to_date(lo), F.to_date(hi)))).alias("day"),
+        F.explode(F.when(lo <= hi, F.sequence(utc_day(lo), utc_day(hi)))).alias("day"),
     )
-    rows = readings.withColumn("day", F.to_date("ts"))
+    rows = readings.withColumn("day", utc_day(F.col("ts")))
     # The call-day table is tiny next to the readings: broadcast it when its
     # row count is proven small, so a busy day is never shuffled into one
     # task; otherwise a shuffle join whose skewed days AQE splits.
@@ -142,7 +142,7 @@ def stamp_arrival(df: DataFrame, clock: Column | None = None) -> DataFrame:
     the query runs, one value for the whole batch; callers may pass any
     expression (for example a record's own timestamp)."""
     ts = clock if clock is not None else F.current_timestamp()
-    return df.withColumn("ts", ts.cast("timestamp")).withColumn("day", F.to_date("ts"))
+    return df.withColumn("ts", ts.cast("timestamp")).withColumn("day", utc_day(F.col("ts")))
 
 
 

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from vatio.functions.times import utc_day
 
 LOADS_SCHEMA = T.StructType(
     [
@@ -127,7 +128,7 @@ class Table:
         """Write ``rows`` (all table columns but ``day`` and ``load_id``) as
         the load ``load``, replacing any earlier attempt of the same load.
         A failed write raises, so the caller's batch fails and is retried."""
-        out = rows.withColumn("day", F.to_date(F.col(self.time_col))).withColumn("load_id", F.lit(load.load_id))
+        out = rows.withColumn("day", utc_day(F.col(self.time_col))).withColumn("load_id", F.lit(load.load_id))
         out = out.select(*self.schema.fieldNames())
         (
             out.write.mode("overwrite")

@@ -30,6 +30,7 @@ from vatio.operators.validation import validate_records
 from vatio.schema import PAYLOAD_FIELDS
 from vatio.sources.topic import TopicSource
 from vatio.streaming.ingest import load_tag
+from vatio.functions.times import utc_day, utc_minute
 
 LATE_AFTER = "2 hours"
 LATE_AFTER_SECONDS = 7200.0
@@ -225,7 +226,7 @@ def arrival_rate_table(path: str) -> Totals:
     """Records per arrival minute, stored and rejected."""
     return Totals(
         path,
-        lambda b: b.groupBy(F.date_trunc("minute", "timestamp").alias("minute")).agg(
+        lambda b: b.groupBy(utc_minute(F.col("timestamp")).alias("minute")).agg(
             F.count(F.lit(1)).alias("records"),
             F.count_if(F.col("reason").isNull()).alias("stored"),
             F.count_if(F.col("reason").isNotNull()).alias("rejected"),
@@ -250,7 +251,7 @@ def daily_energy_table(path: str) -> Totals:
             F.sum("produccion_solar_kwh").alias("produccion_solar_kwh")]
     return Totals(
         path,
-        lambda b: b.groupBy("id_casa", F.to_date("event_ts").alias("day")).agg(
+        lambda b: b.groupBy("id_casa", utc_day(F.col("event_ts")).alias("day")).agg(
             F.count(F.lit(1)).alias("readings"),
             F.sum(clean("consumo_kwh")).alias("consumo_kwh"),
             F.sum(clean("produccion_solar_kwh")).alias("produccion_solar_kwh"),
