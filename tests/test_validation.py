@@ -145,3 +145,11 @@ def test_insert_statuses(spark):
     got = {r.request_id: (r.status, r.id_casa) for r in insert_statuses(df).collect()}
     assert [got[i][0] for i in range(len(INSERTS))] == [s for _, s in INSERTS]
     assert got[len(INSERTS) - 1][1] == "7" and got[0][1] is None
+
+
+def test_repeated_keys_whatever_the_session(spark):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    text = BASE.replace('"consumo_kwh":0.5', '"consumo_kwh":1,"consumo_kwh":2')
+    df = spark.createDataFrame([(0, 0, text.encode())], "partition int, offset long, value binary")
+    row = validation.message_validation(df).first()
+    assert row["reason"] is None and row["consumo_kwh"] == 2.0

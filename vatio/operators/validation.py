@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vatio.config import prepare_session
 from vatio.functions import json as J
 from vatio.functions.times import parse_event_time
 from vatio.schema import PAYLOAD_FIELDS
@@ -40,7 +41,9 @@ def _typed_ok(t: Column, typed: Column, key: str) -> Column:
 
 def parse_messages(df: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``_v`` (the parsed message) and ``_obj`` (its top-level object,
-    null for other values) to ``df``."""
+    null for other values) to ``df``.  The session is prepared first, so a
+    repeated key keeps its last value however the operator is called."""
+    prepare_session(df.sparkSession)
     return df.withColumn("_v", J.parse(F.col(text_col))).withColumn("_obj", J.as_object(F.col("_v")))
 
 
