@@ -262,3 +262,18 @@ def test_compaction_merges_loads_of_chosen_days_only(spark, scratch_dir):
     files = lambda d: [f for f in glob.glob(f"{scratch_dir}/t/day={d}/*/*.parquet")]
     assert len(files("2024-01-09")) == 1
     assert len(files("2024-01-08")) > 1 and len(files("2024-01-10")) > 1
+
+
+def test_loads_log_rolls_up(spark, scratch_dir, monkeypatch):
+    from vatio.sinks import store
+
+    monkeypatch.setattr(store, "LOG_EPOCH", 3)
+    table = ingest.readings_table(spark, f"{scratch_dir}/t").create()
+    loads = [table.begin_load(f"l{i}", 10, clock=F.lit(datetime(2024, 1, 8))) for i in range(10)]
+    assert [x.first_id for x in loads] == [1 + 10 * i for i in range(10)]
+    assert table._epoch() == 3
+    assert table.loads().count() == 10
+    # a retry of an early load, now only in a snapshot, gets its first attempt back
+    again = table.begin_load("l1", 99)
+    assert (again.first_id, again.reserved, again.ts_micros) == (loads[1].first_id, 10, loads[1].ts_micros)
+    assert table.begin_load("l10", 1).first_id == 101

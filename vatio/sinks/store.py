@@ -8,8 +8,12 @@ attempt instead of adding to it, and readers never see rows twice.
 
 A retried load must land in the same ``day`` folders as its first attempt,
 so the arrival time and first id of every load are recorded in a small loads
-log (``_loads``, one row per load) *before* the data is written and reused by
-any retry.  The log grows with the number of loads, not with rows.
+log *before* the data is written and reused by any retry.  The log grows with
+the number of loads, not with rows, and is kept bounded for readers: entries
+go to ``_loads/epoch=<n>``; when an epoch holds ``LOG_EPOCH`` entries, all
+entries so far are rolled up into ``_loads_snapshots/n=<n+1>`` and recorded
+in ``_loads_done``, and new entries go to the next epoch.  Reading the log
+reads the latest snapshot and one epoch, however many loads there were.
 
 Plain Parquet gives no isolation: run one writer per table at a time.
 """
@@ -23,6 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from vatio.functions.times import utc_day
 
+# Log entries per epoch before the log is rolled up into a snapshot.
+LOG_EPOCH = 256
+
 LOADS_SCHEMA = T.StructType(
     [
         T.StructField("load_id", T.StringType()),
@@ -67,19 +74,53 @@ class Table:
     def loads_path(self) -> str:
         return f"{self.path}/_loads"
 
+    def _epoch_path(self, n: int) -> str:
+        return f"{self.loads_path}/epoch={n}"
+
+    def _snapshot_path(self, n: int) -> str:
+        return f"{self.path}/_loads_snapshots/n={n}"
+
+    @property
+    def _done_path(self) -> str:
+        return f"{self.path}/_loads_done"
+
     def create(self) -> "Table":
         """Create the table folder if absent; a second call changes nothing."""
         empty = self.spark.createDataFrame([], self.schema)
         empty.write.mode("append").partitionBy("day", "load_id").parquet(self.path)
-        self.spark.createDataFrame([], LOADS_SCHEMA).write.mode("append").parquet(self.loads_path)
+        self.spark.createDataFrame([], LOADS_SCHEMA).write.mode("append").parquet(self._epoch_path(0))
+        self.spark.createDataFrame([], "n long").write.mode("append").parquet(self._done_path)
         return self
 
     def read(self) -> DataFrame:
         """All committed rows.  Filters on ``day`` prune folders."""
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def loads(self) -> DataFrame:
-        return self.spark.read.schema(LOADS_SCHEMA).parquet(self.loads_path)
+    def _epoch(self) -> int:
+        """The current log epoch: the latest finished snapshot (0 if none)."""
+        n = self.spark.read.schema("n long").parquet(self._done_path).agg(F.max("n")).first()[0]
+        return int(n or 0)
+
+    def _read_log(self, path: str) -> DataFrame:
+        return self.spark.read.schema(LOADS_SCHEMA).parquet(path)
+
+    def loads(self, epoch: int | None = None) -> DataFrame:
+        """Every log entry: the latest snapshot plus the current epoch."""
+        n = self._epoch() if epoch is None else epoch
+        rows = self._read_log(self._epoch_path(n))
+        if n > 0:
+            rows = rows.unionByName(self._read_log(self._snapshot_path(n)))
+        return rows
+
+    def _roll_log(self, n: int) -> int:
+        """Start epoch ``n + 1`` when epoch ``n`` is full; return the epoch
+        new entries go to.  A retried roll-up rewrites the same snapshot."""
+        if self._read_log(self._epoch_path(n)).count() < LOG_EPOCH:
+            return n
+        self.loads(n).coalesce(1).write.mode("overwrite").parquet(self._snapshot_path(n + 1))
+        self.spark.createDataFrame([], LOADS_SCHEMA).write.mode("append").parquet(self._epoch_path(n + 1))
+        self.spark.createDataFrame([(n + 1,)], "n long").write.mode("append").parquet(self._done_path)
+        return n + 1
 
     def next_id(self) -> int:
         """The first id no load has used or reserved.  Read from the loads
@@ -108,7 +149,8 @@ class Table:
             F.lit(max(self.next_id(), int(after_id) + 1)).cast("long").alias("first_id"),
             F.lit(max(int(reserve), 0)).cast("long").alias("reserved"),
         )
-        row.coalesce(1).write.mode("append").parquet(self.loads_path)
+        epoch = self._roll_log(self._epoch())
+        row.coalesce(1).write.mode("append").parquet(self._epoch_path(epoch))
         return self._recorded(load_id)
 
     def _recorded(self, load_id: str) -> Load | None:
