@@ -120,11 +120,13 @@ def start_house_sessions(spark: SparkSession, source: TopicSource, path: str, ch
 # --------------------------------------------------- totals kept in tables
 #
 # Layout below a totals folder:
-#   partials/load_id=<tag>-<batch>/   the partial aggregate of one batch
-#   rollups/upto=<tag>-<batch>/       all partials up to that batch, merged
-#   rollups_done/                     one row per finished roll-up
-# Readers take the newest finished roll-up and merge the partials after it,
-# so read cost stays bounded however long the stream has run.
+#   partials/epoch=<n>/load_id=<tag>-<batch>/  partial aggregate of one batch
+#   rollups/n=<n>/                             everything up to epoch n, merged
+#   rollups_done/                              (n, upto): finished roll-ups
+# A roll-up every ROLLUP_EVERY batches merges the previous roll-up with the
+# epoch's partials and opens the next epoch.  Readers read the latest
+# roll-up and the partials of the current epoch only, so reading (and
+# listing) stays bounded however long the stream has run.
 
 # Batches between roll-ups of a totals table.
 ROLLUP_EVERY = 100
@@ -140,56 +142,60 @@ class Totals:
     partial: Callable[[DataFrame], DataFrame]
     merge: Callable[[DataFrame], DataFrame]
 
-    @property
-    def partials(self) -> str:
-        return f"{self.path}/partials"
+    def partials(self, epoch: int) -> str:
+        return f"{self.path}/partials/epoch={epoch}"
+
+    def rollup(self, n: int) -> str:
+        return f"{self.path}/rollups/n={n}"
 
     @property
     def done(self) -> str:
         return f"{self.path}/rollups_done"
 
-    def rollup(self, upto: str) -> str:
-        return f"{self.path}/rollups/upto={upto}"
-
 
-def _last_rollup(spark: SparkSession, totals: Totals) -> str | None:
-    done = spark.read.schema("upto string").parquet(totals.done)
-    return done.agg(F.max("upto")).first()[0]
+def _last_rollup(spark: SparkSession, totals: Totals) -> tuple[int, str | None]:
+    """(epoch, last load id rolled up) of the latest finished roll-up."""
+    row = spark.read.schema("n long, upto string").parquet(totals.done).orderBy(F.col("n").desc()).first()
+    return (0, None) if row is None else (int(row["n"]), row["upto"])
 
 
-def read_totals(spark: SparkSession, totals: Totals, upto: str | None = None) -> DataFrame:
-    """The merged totals: the newest finished roll-up plus later partials
-    (up to the load ``upto`` when given)."""
-    last = _last_rollup(spark, totals)
-    parts = spark.read.parquet(totals.partials)
-    if last is not None:
-        parts = parts.where(F.col("load_id") > F.lit(last))
-    if upto is not None:
-        parts = parts.where(F.col("load_id") <= F.lit(upto))
-    rows = parts.drop("load_id")
-    if last is not None:
-        rows = rows.unionByName(spark.read.parquet(totals.rollup(last)))
+def _merged(spark: SparkSession, totals: Totals, epoch: int) -> DataFrame:
+    rows = spark.read.parquet(totals.partials(epoch)).drop("load_id")
+    if epoch > 0:
+        rows = rows.unionByName(spark.read.parquet(totals.rollup(epoch)))
     return totals.merge(rows)
 
 
+def read_totals(spark: SparkSession, totals: Totals) -> DataFrame:
+    """The merged totals: the latest roll-up plus the current epoch."""
+    return _merged(spark, totals, _last_rollup(spark, totals)[0])
+
+
 def _start_totals(spark: SparkSession, stream: DataFrame, totals: Totals, checkpoint: str,
                   available_now: bool = True, rollup_every: int = ROLLUP_EVERY) -> StreamingQuery:
     tag = load_tag(checkpoint)
     # Create the folders (empty, with the partial schema) before the stream
     # starts, so readers never meet a missing table.
     schema = totals.partial(stream).withColumn("load_id", F.lit("")).schema
-    spark.createDataFrame([], schema).write.mode("append").partitionBy("load_id").parquet(totals.partials)
-    spark.createDataFrame([], "upto string").write.mode("append").parquet(totals.done)
+    spark.createDataFrame([], schema).write.mode("append").partitionBy("load_id").parquet(totals.partials(0))
+    spark.createDataFrame([], "n long, upto string").write.mode("append").parquet(totals.done)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         load = f"{tag}-{batch_id:012d}"
+        epoch, upto = _last_rollup(session, totals)
+        if upto is not None and load <= upto:
+            return  # a replayed batch already inside a finished roll-up
         part = totals.partial(batch).withColumn("load_id", F.lit(load))
         (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_id").parquet(totals.partials))
+         .partitionBy("load_id").parquet(totals.partials(epoch)))
         if (batch_id + 1) % rollup_every == 0:
-            # A retried roll-up rewrites the same folder with the same rows.
-            read_totals(batch.sparkSession, totals, upto=load).write.mode("overwrite").parquet(totals.rollup(load))
-            batch.sparkSession.createDataFrame([(load,)], "upto string").write.mode("append").parquet(totals.done)
+            # A retried roll-up rewrites the same folders with the same rows.
+            _merged(session, totals, epoch).write.mode("overwrite").parquet(totals.rollup(epoch + 1))
+            session.createDataFrame([], schema).write.mode("append").partitionBy("load_id").parquet(
+                totals.partials(epoch + 1))
+            session.createDataFrame([(epoch + 1, load)], "n long, upto string").write.mode("append").parquet(
+                totals.done)
 
     w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
