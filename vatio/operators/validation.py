@@ -25,6 +25,10 @@ from vatio.functions import json as J
 from vatio.functions.times import parse_event_time
 from vatio.schema import PAYLOAD_FIELDS
 
+# Columns validate_messages adds (replacing any of the same name).
+VALIDATION_COLUMNS = ["reason", *PAYLOAD_FIELDS, "fecha", "event_ts"]
+
+
 def _typed(fv: Column, t: Column, key: str) -> Column:
     if key == "id_casa":
         return J.type_text(fv, t)
@@ -115,7 +119,7 @@ def validate_messages(df: DataFrame, text_col: str = "text") -> DataFrame:
 
     The payload columns and ``event_ts`` are null when ``reason`` is set.
     """
-    keep = list(df.columns)
+    keep = [c for c in df.columns if c not in VALIDATION_COLUMNS or c == text_col]
     work = type_fields(parse_messages(df, text_col))
     work = work.withColumn("_reason", reason_column())
     work = work.withColumn("_fecha", fecha_text(F.col("_v")))
