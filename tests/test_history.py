@@ -100,3 +100,11 @@ def test_chronological_positions(spark):
     firstnull = next((i for i, t in enumerate(times) if t is None), len(times))
     assert all(t is None for t in times[firstnull:])
     assert times[:firstnull] == sorted(times[:firstnull])
+
+
+def test_csv_header_with_byte_order_mark_and_empty_file(spark, scratch_dir):
+    _write(scratch_dir, "bom.csv", "﻿" + CSV_A)
+    assert read_history_csv(spark, scratch_dir).count() == 6
+    _write(scratch_dir, "empty.csv", "")
+    with pytest.raises(HistoryFormatError):
+        read_history_csv(spark, scratch_dir)

@@ -11,6 +11,7 @@ scan of the first split of every file; only file paths and header lines
 from __future__ import annotations
 
 import re
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,15 +28,26 @@ class HistoryFormatError(ValueError):
 
 
 def _split_header(line: str) -> list[str]:
-    # Header names are plain words; strip quotes a spreadsheet may add.
-    return [name.strip().strip('"') for name in line.rstrip("\r").split(",")]
+    # Header names are plain words; strip a byte-order mark and the quotes a
+    # spreadsheet may add.
+    return [name.strip().strip('"') for name in line.lstrip("\ufeff").rstrip("\r").split(",")]
+
+
+def _file_key(uri: str) -> tuple[str, str, str]:
+    """A file URI compared by scheme, host and path ("file:/x" equals
+    "file:///x")."""
+    parts = urlparse(uri)
+    return parts.scheme, parts.netloc, parts.path
+
+
+def _text_reader(spark: SparkSession):
+    return spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
 
 
 def file_headers(spark: SparkSession, root: str) -> DataFrame:
     """One row per CSV file below ``root``: its path and header line."""
     lines = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
+        _text_reader(spark)
         .text(root)
         .select(
             "value",
@@ -63,6 +75,13 @@ def read_history_csv(spark: SparkSession, root: str) -> DataFrame:
     headers = file_headers(spark, root).collect()
     if not headers:
         raise HistoryFormatError(f"no CSV files below {root}")
+    # An empty file gives no split, so no scan ever sees it; the file listing
+    # (paths only, from the file index) does.
+    seen = {_file_key(row["path"]) for row in headers}
+    listed = _text_reader(spark).text(root).inputFiles()
+    blank = [path for path in listed if _file_key(path) not in seen]
+    if blank:
+        raise HistoryFormatError(f"{blank[0]} has no header line")
     layouts: dict[tuple[str, ...], list[str]] = {}
     for row in headers:
         names = tuple(_split_header(row["header"] or ""))
@@ -86,13 +105,10 @@ def read_history_csv(spark: SparkSession, root: str) -> DataFrame:
         for c in HISTORY_COLUMNS:
             cols.append(F.col(f"c{names.index(c)}").alias(c) if c in names else F.lit(None).cast("string").alias(c))
         path = F.col("_metadata.file_path")
-        rel = F.regexp_extract(path, "^.*?" + _literal(root_name.split(":", 1)[-1]) + "/(.*)$", 1)
+        rel = F.regexp_extract(path, "^.*?" + re.escape(root_name.split(":", 1)[-1]) + "/(.*)$", 1)
         parts.append(df.select(*cols, rel.alias("source_file")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
-
-def _literal(text: str) -> str:
-    return re.escape(text)
