@@ -13,6 +13,7 @@ rules it relies on hold whatever session it is handed:
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,12 +40,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that must write before they can answer (sinks, streams, compaction)
     put their tables and checkpoints below it, so that every executor sees
-    them and a lost executor costs no data.  The setting is never invented
-    here: a cluster names it, and tests set it for their own sessions.
+    them and a lost executor costs no data.  A cluster names this folder.
+    Only a local-mode session (one machine, where a local folder is shared
+    by every task) that names none gets a fresh temporary folder, recorded
+    in the session; on a cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="vatio-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
