@@ -66,8 +66,27 @@ def start_dedup(spark: SparkSession, source: TopicSource, path: str, checkpoint:
     return _start(deduped, path, checkpoint, **kw)
 
 
+@dataclass
+class StreamGroup:
+    """Streaming queries started together and handled as one."""
+
+    queries: list[StreamingQuery]
+
+    def awaitTermination(self) -> None:
+        for q in self.queries:
+            q.awaitTermination()
+
+    def processAllAvailable(self) -> None:
+        for q in self.queries:
+            q.processAllAvailable()
+
+    def stop(self) -> None:
+        for q in self.queries:
+            q.stop()
+
+
 def start_hourly_house_energy(spark: SparkSession, source: TopicSource, path: str, late_path: str,
-                              checkpoint: str, **kw) -> StreamingQuery:
+                              checkpoint: str, **kw) -> StreamGroup:
     """Energy per house and measurement hour.  Records arriving more than two
     hours after their measurement go to the late table; each hour is
     appended once the two-hour watermark passes it."""
@@ -84,18 +103,15 @@ def start_hourly_house_energy(spark: SparkSession, source: TopicSource, path: st
         (late.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_id").parquet(late_path))
 
-    late_q = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint + "/late")
-    late_q = late_q.trigger(availableNow=True) if kw.get("available_now", True) else late_q
-    late_q = late_q.start()
+    late_w = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint + "/late")
+    late_q = (late_w.trigger(availableNow=True) if kw.get("available_now", True) else late_w).start()
     on_time = rows.where(F.col("_lag") <= LATE_AFTER_SECONDS).withWatermark("event_ts", LATE_AFTER)
     hourly = on_time.groupBy("id_casa", F.window("event_ts", "1 hour")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.sum(clean("consumo_kwh")).alias("consumo_kwh"),
         F.sum(clean("produccion_solar_kwh")).alias("produccion_solar_kwh"),
     ).select("id_casa", F.col("window.start").alias("window_start"), "readings", "consumo_kwh", "produccion_solar_kwh")
-    q = _start(hourly, path, checkpoint + "/hourly", **kw)
-    late_q.awaitTermination() if kw.get("available_now", True) else None
-    return q
+    return StreamGroup([_start(hourly, path, checkpoint + "/hourly", **kw), late_q])
 
 
 def start_house_sessions(spark: SparkSession, source: TopicSource, path: str, checkpoint: str,
