@@ -133,3 +133,14 @@ def test_days_and_hours_ignore_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert other == utc
+
+
+def test_json_lines_are_utc_whatever_the_session(spark):
+    from vatio.operators import reads
+
+    readings = spark.read.parquet(f"{_dir('sf0.001')}/consumos.parquet").limit(5)
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    lines = [json.loads(r.line) for r in reads.json_lines(readings).collect()]
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    want = {r.id: r.t for r in readings.select("id", F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("t")).collect()}
+    assert all(line["timestamp"] == want[line["id"]] for line in lines)

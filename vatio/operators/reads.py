@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vatio.config import prepare_session
 from vatio.functions import json as J
 from vatio.functions.times import is_blank, parse_bound, parse_bound_value, utc_day
 from vatio.operators.validation import validate_messages
@@ -63,7 +64,9 @@ def json_encode(readings: DataFrame) -> DataFrame:
 
 def json_lines(readings: DataFrame) -> DataFrame:
     """One JSON Lines object per reading: id, timestamp (UTC, six fraction
-    digits) and data."""
+    digits) and data.  The timestamp text is formatted in the session zone,
+    so the session is prepared (UTC) first."""
+    prepare_session(readings.sparkSession)
     record = F.struct(
         F.col("id"),
         F.date_format(F.col("ts"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("timestamp"),
