@@ -113,58 +113,76 @@ class Table:
         return rows
 
     def _roll_log(self, n: int) -> int:
-        """Start epoch ``n + 1`` when epoch ``n`` is full; return the epoch
-        new entries go to.  A retried roll-up rewrites the same snapshot."""
-        if self._read_log(self._epoch_path(n)).count() < LOG_EPOCH:
-            return n
+        """Close the full epoch ``n``: snapshot every entry so far, open
+        epoch ``n + 1`` and return it.  A retried roll-up rewrites the same
+        snapshot."""
         self.loads(n).coalesce(1).write.mode("overwrite").parquet(self._snapshot_path(n + 1))
         self.spark.createDataFrame([], LOADS_SCHEMA).write.mode("append").parquet(self._epoch_path(n + 1))
         self.spark.createDataFrame([(n + 1,)], "n long").write.mode("append").parquet(self._done_path)
         return n + 1
 
-    def next_id(self) -> int:
-        """The first id no load has used or reserved.  Read from the loads
-        log; only a table filled without the log (a copied table) is
-        scanned, once, for its largest id."""
-        row = self.loads().agg(F.max(F.col("first_id") + F.col("reserved")).alias("n")).first()
-        if row["n"] is not None:
-            return int(row["n"])
+    def _summary(self, load_id: str | None = None) -> tuple[int, int | None, int, Load | None]:
+        """One pass over the log: the epoch, the next free id it records (or
+        None), the entries in the current epoch, and the entry of
+        ``load_id`` (None when this load has not run before)."""
+        epoch = self._epoch()
+        rows = self._read_log(self._epoch_path(epoch)).withColumn("_current", F.lit(True))
+        if epoch > 0:
+            rows = rows.unionByName(self._read_log(self._snapshot_path(epoch)).withColumn("_current", F.lit(False)))
+        mine = F.when(
+            F.col("load_id") == F.lit(load_id),
+            F.struct("first_id", F.unix_micros("ts").alias("us"), "reserved"),
+        )
+        r = rows.agg(
+            F.max(F.col("first_id") + F.col("reserved")).alias("next"),
+            F.count_if("_current").alias("current"),
+            F.min(mine).alias("mine"),
+        ).first()
+        found = None
+        if r["mine"] is not None:
+            m = r["mine"]
+            found = Load(load_id, None if m["us"] is None else int(m["us"]), int(m["first_id"]), int(m["reserved"]))
+        return epoch, r["next"], int(r["current"]), found
+
+    def _next_from(self, logged: int | None) -> int:
+        if logged is not None:
+            return int(logged)
         if self.id_col is None:
             return 1
         stored = self.read().agg(F.max(self.id_col)).first()[0]
         return int(stored or 0) + 1
 
+    def next_id(self) -> int:
+        """The first id no load has used or reserved.  Read from the loads
+        log; only a table filled without the log (a copied table) is
+        scanned, once, for its largest id."""
+        return self._next_from(self._summary()[1])
+
     def begin_load(self, load_id: str, reserve: int, clock: Column | None = None, after_id: int = 0) -> Load:
         """The :class:`Load` for ``load_id``: the recorded one when this load
         ran before (a retry), else a new one stamped now (or by the scalar
         ``clock`` expression) with ``reserve`` fresh ids, all greater than
         ``after_id`` and than every id already used."""
-        prior = self._recorded(load_id)
+        epoch, logged, current, prior = self._summary(load_id)
         if prior is not None:
             return prior
+        first_id = max(self._next_from(logged), int(after_id) + 1)
+        reserved = max(int(reserve), 0)
+        # Fix the arrival time once, as microseconds, so the log entry and
+        # the returned load carry the same instant.
         ts_col = clock if clock is not None else F.current_timestamp()
-        row = self.spark.range(1).select(
+        us = self.spark.range(1).select(F.unix_micros(ts_col.cast("timestamp")).alias("us")).first()["us"]
+        if current >= LOG_EPOCH:
+            epoch = self._roll_log(epoch)
+        ts = F.timestamp_micros(F.lit(us)) if us is not None else F.lit(None).cast("timestamp")
+        entry = self.spark.range(1).select(
             F.lit(load_id).alias("load_id"),
-            ts_col.cast("timestamp").alias("ts"),
-            F.lit(max(self.next_id(), int(after_id) + 1)).cast("long").alias("first_id"),
-            F.lit(max(int(reserve), 0)).cast("long").alias("reserved"),
-        )
-        epoch = self._roll_log(self._epoch())
-        row.coalesce(1).write.mode("append").parquet(self._epoch_path(epoch))
-        return self._recorded(load_id)
-
-    def _recorded(self, load_id: str) -> Load | None:
-        first = (
-            self.loads()
-            .where(F.col("load_id") == load_id)
-            .select("load_id", F.unix_micros("ts").alias("us"), "first_id", "reserved")
-            .orderBy("first_id")
-            .first()
+            ts.alias("ts"),
+            F.lit(first_id).cast("long").alias("first_id"),
+            F.lit(reserved).cast("long").alias("reserved"),
         )
-        if first is None:
-            return None
-        us = first["us"]
-        return Load(first["load_id"], None if us is None else int(us), int(first["first_id"]), int(first["reserved"]))
+        entry.coalesce(1).write.mode("append").parquet(self._epoch_path(epoch))
+        return Load(load_id, None if us is None else int(us), first_id, reserved)
 
     def write_load(self, rows: DataFrame, load: Load) -> None:
         """Write ``rows`` (all table columns but ``day`` and ``load_id``) as
