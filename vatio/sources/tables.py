@@ -28,8 +28,12 @@ def spread(df: DataFrame) -> DataFrame:
     added to big inputs, whose many files and row groups already spread the
     work.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() <= SMALL_INPUT_SPLITS:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a remote (Spark Connect) session exposes neither
+        return df
+    if splits <= SMALL_INPUT_SPLITS:
         return df.repartition(cores)
     return df
 
