@@ -6,8 +6,8 @@ only: for every (house, hour of day) the median consumption over that hour
 and its two neighbours (a three-hour window smooths the profile where a
 house has few readings), shrunk toward the house's overall median by
 ``n / (n + shrink)`` where ``n`` counts the pooled readings.  Houses without
-training rows get the overall median.  Medians minimise absolute error, the
-measure the forecast is judged by.
+training rows get the overall median.  Medians minimise the mean absolute
+error, the measure a forecast of meter readings is compared on.
 
 Medians come from ``percentile_approx``, a mergeable sketch with bounded
 memory per group, so the aggregator house (a large share of all rows) is
