@@ -17,13 +17,19 @@ from pyspark.sql import functions as F
 
 DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+
+
+def _has_zone(text: Column) -> Column:
+    """For text already matching the date-time pattern: does it end with
+    ``Z`` or a ``+hh:mm``/``-hh:mm`` offset?  (The sign of an offset is the
+    sixth character from the end; the date's dashes never are.)"""
+    return text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
 
 
 def _as_utc_timestamp(text: Column) -> Column:
     """Cast well-formed date-time text to a timestamp, reading it as UTC when
     it carries no offset (independent of the session time zone)."""
-    zoned = F.when(text.rlike(ZONE_SUFFIX), text).otherwise(F.concat(text, F.lit("Z")))
+    zoned = F.when(_has_zone(text), text).otherwise(F.concat(text, F.lit("Z")))
     return zoned.try_cast("timestamp")
 
 
