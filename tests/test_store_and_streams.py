@@ -277,3 +277,30 @@ def test_loads_log_rolls_up(spark, scratch_dir, monkeypatch):
     again = table.begin_load("l1", 99)
     assert (again.first_id, again.reserved, again.ts_micros) == (loads[1].first_id, 10, loads[1].ts_micros)
     assert table.begin_load("l10", 1).first_id == 101
+
+
+def test_dual_sink_restart_repeats_neither_table(spark, scratch_dir):
+    topic = _stage_topic(spark, f"{scratch_dir}/topic")
+    source = TopicSource(path=f"{scratch_dir}/topic", max_files_per_batch=1)
+    args = (spark, source, f"{scratch_dir}/r", f"{scratch_dir}/j", f"{scratch_dir}/a", f"{scratch_dir}/ckpt")
+    calls = []
+
+    def crash(load_id):
+        calls.append(load_id)
+        if len(calls) == 2:
+            raise RuntimeError("crash injected by the test")
+
+    with pytest.raises(Exception):
+        ingest.run_dual_ingest(*args, after_write=crash).awaitTermination()
+    ingest.run_dual_ingest(*args).awaitTermination()
+    stored = ingest.readings_table(spark, f"{scratch_dir}/r").read()
+    rejects = ingest.rejects_table(spark, f"{scratch_dir}/j").read()
+    archive = ingest.archive_table(spark, f"{scratch_dir}/a").read()
+    assert stored.count() + rejects.count() == topic.count()
+    from vatio.operators.validation import records_text
+    from vatio.functions import json as J
+
+    keep = records_text(topic).where(F.col("value").isNull() | J.parse(F.col("text")).isNotNull()).count()
+    assert archive.count() == keep
+    assert archive.select("id").distinct().count() == keep
+    assert stored.select("id").distinct().count() == stored.count()
