@@ -11,7 +11,9 @@ Two patterns:
   aggregate as one load (``foreachBatch``, overwrite of that load only), and
   readers merge the partials.  A replayed batch rewrites its own partial, so
   totals never double; the per-batch partials are small (one row per key
-  touched) and merge with a map-side combined aggregate.
+  touched) and merge with a map-side combined aggregate.  Every
+  ``ROLLUP_EVERY`` batches the partials are rolled up and a new epoch
+  begins, so readers merge one roll-up and one epoch of partials.
 """
 
 from __future__ import annotations
@@ -24,13 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vatio.config import prepare_session
+from vatio.functions.times import utc_day, utc_minute
 from vatio.operators.delivery import seconds_between
 from vatio.operators.energy import clean
 from vatio.operators.validation import validate_records
 from vatio.schema import PAYLOAD_FIELDS
 from vatio.sources.topic import TopicSource
 from vatio.streaming.ingest import load_tag
-from vatio.functions.times import utc_day, utc_minute
 
 LATE_AFTER = "2 hours"
 LATE_AFTER_SECONDS = 7200.0
