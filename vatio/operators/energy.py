@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+
 from vatio.functions.times import utc_day, utc_hour, utc_hour_of_day
 
 

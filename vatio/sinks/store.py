@@ -25,6 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+
 from vatio.functions.times import utc_day
 
 # Log entries per epoch before the log is rolled up into a snapshot.
