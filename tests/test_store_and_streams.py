@@ -304,3 +304,21 @@ def test_dual_sink_restart_repeats_neither_table(spark, scratch_dir):
     assert archive.count() == keep
     assert archive.select("id").distinct().count() == keep
     assert stored.select("id").distinct().count() == stored.count()
+
+
+def test_replayed_batch_does_not_double_totals(spark, scratch_dir):
+    topic = _stage_topic(spark, f"{scratch_dir}/topic", files=3)
+    source = TopicSource(path=f"{scratch_dir}/topic", max_files_per_batch=1)
+    calls = []
+
+    def crash(load_id):
+        calls.append(load_id)
+        if len(calls) == 2:  # after batch 1 wrote its partial and its roll-up, before the commit
+            raise RuntimeError("crash injected by the test")
+
+    path, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    with pytest.raises(Exception):
+        stateful.start_reject_counts(spark, source, path, ckpt, rollup_every=2, after_write=crash).awaitTermination()
+    stateful.start_reject_counts(spark, source, path, ckpt, rollup_every=2).awaitTermination()
+    total = sum(r.records for r in stateful.read_reject_counts(spark, path).collect())
+    assert total == topic.count()

@@ -190,7 +190,8 @@ def read_totals(spark: SparkSession, totals: Totals) -> DataFrame:
 
 
 def _start_totals(spark: SparkSession, stream: DataFrame, totals: Totals, checkpoint: str,
-                  available_now: bool = True, rollup_every: int = ROLLUP_EVERY) -> StreamingQuery:
+                  available_now: bool = True, rollup_every: int = ROLLUP_EVERY,
+                  after_write: Callable[[str], None] | None = None) -> StreamingQuery:
     tag = load_tag(checkpoint)
     # Create the folders (empty, with the partial schema) before the stream
     # starts, so readers never meet a missing table.
@@ -214,6 +215,8 @@ def _start_totals(spark: SparkSession, stream: DataFrame, totals: Totals, checkp
                 totals.partials(epoch + 1))
             session.createDataFrame([(epoch + 1, load)], "n long, upto string").write.mode("append").parquet(
                 totals.done)
+        if after_write is not None:
+            after_write(load)
 
     w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
