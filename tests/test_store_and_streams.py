@@ -322,3 +322,13 @@ def test_replayed_batch_does_not_double_totals(spark, scratch_dir):
     stateful.start_reject_counts(spark, source, path, ckpt, rollup_every=2).awaitTermination()
     total = sum(r.records for r in stateful.read_reject_counts(spark, path).collect())
     assert total == topic.count()
+
+
+def test_range_read_wide_and_reversed_calls(spark):
+    readings = _readings(spark, RANGE_ROWS)
+    calls = spark.createDataFrame(
+        [(1, "0001-01-01", "9999-12-31"), (2, "2024-01-15", "2024-01-08"), (3, None, "x"), (4, "2024-01-08", "soon")],
+        "request_id long, start_date string, end_date string",
+    )
+    got = sorted((r.request_id, r.id) for r in reads.range_read(calls, readings).collect())
+    assert got == [(1, 1), (1, 2), (1, 3), (1, 4), (3, 1), (3, 2), (3, 3), (3, 4)]

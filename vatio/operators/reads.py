@@ -107,9 +107,13 @@ def range_read(requests: DataFrame, readings: DataFrame) -> DataFrame:
     calls = calls.join(F.broadcast(span), how="inner", on=F.lit(True))
     lo = F.when(F.col("bounded"), F.col("lo")).otherwise(F.col("tmin"))
     hi = F.when(F.col("bounded"), F.col("hi")).otherwise(F.col("tmax"))
+    # Days are expanded only over the part of the range the table covers,
+    # so a call spanning centuries costs no more than one spanning the data.
+    first = F.greatest(lo, F.col("tmin"))
+    last = F.least(hi, F.col("tmax"))
     days = calls.select(
         "request_id", "bounded", lo.alias("lo"), hi.alias("hi"),
-        F.explode(F.when(lo <= hi, F.sequence(utc_day(lo), utc_day(hi)))).alias("day"),
+        F.explode(F.when(first <= last, F.sequence(utc_day(first), utc_day(last)))).alias("day"),
     )
     rows = readings.withColumn("day", utc_day(F.col("ts")))
     # The call-day table is tiny next to the readings: broadcast it when its
