@@ -332,3 +332,18 @@ def test_range_read_wide_and_reversed_calls(spark):
     )
     got = sorted((r.request_id, r.id) for r in reads.range_read(calls, readings).collect())
     assert got == [(1, 1), (1, 2), (1, 3), (1, 4), (3, 1), (3, 2), (3, 3), (3, 4)]
+
+
+def test_kafka_options():
+    src = TopicSource(topic="meter-readings", brokers="b1:9092,b2:9092", max_records_per_batch=1000, min_partitions=64)
+    opts = src._kafka_options()
+    assert opts == {
+        "kafka.bootstrap.servers": "b1:9092,b2:9092",
+        "subscribe": "meter-readings",
+        "startingOffsets": "earliest",
+        "failOnDataLoss": "true",
+        "maxOffsetsPerTrigger": "1000",
+        "minPartitions": "64",
+    }
+    assert "maxOffsetsPerTrigger" not in TopicSource()._kafka_options()
+    assert TopicSource().brokers == "localhost:9092"
