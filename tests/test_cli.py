@@ -22,3 +22,15 @@ def test_report_and_backfill(spark, scratch_dir):
     assert stored.count() == 2 and stored.where(F.col("event_ts").isNull()).count() == 0
     cli.main(["compact", "--readings", f"{scratch_dir}/r"])
     assert spark.read.parquet(f"{scratch_dir}/r").count() == 2
+
+
+def test_ingest_command(spark, scratch_dir):
+    tables = os.path.join(data_root(), "sf0.001")
+    args = ["ingest", "--kind", "dual", "--topic-path", f"{tables}/topic_messages.parque[t]",
+            "--readings", f"{scratch_dir}/r", "--rejects", f"{scratch_dir}/j", "--archive", f"{scratch_dir}/a",
+            "--checkpoint", f"{scratch_dir}/ckpt"]
+    cli.main(args)
+    cli.main(args)  # a second run on the same checkpoint finds nothing new
+    n = spark.read.parquet(f"{tables}/topic_messages.parquet").count()
+    assert spark.read.parquet(f"{scratch_dir}/r").count() + spark.read.parquet(f"{scratch_dir}/j").count() == n
+    assert spark.read.parquet(f"{scratch_dir}/a").count() <= n
