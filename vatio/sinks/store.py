@@ -20,6 +20,7 @@ Plain Parquet gives no isolation: run one writer per table at a time.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -171,8 +172,11 @@ class Table:
         reserved = max(int(reserve), 0)
         # Fix the arrival time once, as microseconds, so the log entry and
         # the returned load carry the same instant.
-        ts_col = clock if clock is not None else F.current_timestamp()
-        us = self.spark.range(1).select(F.unix_micros(ts_col.cast("timestamp")).alias("us")).first()["us"]
+        if clock is None:
+            # The driver's clock, as current_timestamp() would read it.
+            us = time.time_ns() // 1000
+        else:
+            us = self.spark.range(1).select(F.unix_micros(clock.cast("timestamp")).alias("us")).first()["us"]
         if current >= LOG_EPOCH:
             epoch = self._roll_log(epoch)
         ts = F.timestamp_micros(F.lit(us)) if us is not None else F.lit(None).cast("timestamp")
