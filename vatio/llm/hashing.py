@@ -94,7 +94,7 @@ def shingle_sets(texts: Iterable[bytes], width: int) -> Iterator[np.ndarray]:
             elif b > a:
                 whole = np.zeros(1, np.uint64)
                 for k in range(b - a):
-                    whole += word[a + k] * weights[k]
+                    whole += word[a + k : a + k + 1] * weights[k]
                 yield mix(whole)
             else:
                 yield np.zeros(0, np.uint64)
