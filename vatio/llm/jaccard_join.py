@@ -115,21 +115,43 @@ def region_entries(docs: DataFrame, frequency: np.ndarray, width: int, percent:
     return binary_texts(docs).mapInArrow(run, "pivot long, set_key long")
 
 
-def intersections(codes: np.ndarray, owner: np.ndarray, m: int, columns: np.ndarray) -> np.ndarray:
-    """Shared shingles of each of ``m`` sets with the sets numbered in ``columns``.
+def shared_with(codes: np.ndarray, owner: np.ndarray, m: int, chosen: np.ndarray) -> np.ndarray:
+    """Shared shingles of each of ``m`` sets with a few ``chosen`` ones.
 
     ``codes`` are the shingles of all sets, ``owner`` the set of each."""
-    out = np.zeros((m, len(columns)), np.float32)
-    place = np.full(m, -1)
-    place[columns] = np.arange(len(columns))
-    width = max(64, (1 << 23) // max(1, m))
+    out = np.zeros((m, len(chosen)), np.int64)
+    for column, pivot in enumerate(chosen):
+        held = np.zeros(int(codes.max(initial=0)) + 1, bool)
+        held[codes[owner == pivot]] = True
+        out[:, column] = np.bincount(owner[held[codes]], minlength=m)
+    return out
+
+
+def shared_by_all(codes: np.ndarray, owner: np.ndarray, m: int) -> np.ndarray:
+    """Shared shingles of every two of ``m`` sets.
+
+    Shingles that many sets hold are counted by a matrix product, the others
+    pair by pair."""
     order = np.argsort(codes, kind="stable")
     codes, owner = codes[order], owner[order]
-    for low in range(0, int(codes[-1]) + 1 if len(codes) else 0, width):
-        a, b = np.searchsorted(codes, [low, low + width])
-        have = np.zeros((m, width), np.float32)
-        have[owner[a:b], codes[a:b] - low] = 1
-        out += have @ have[columns].T
+    start = np.flatnonzero(np.diff(codes, prepend=-1))
+    holders = np.diff(np.append(start, len(codes)))
+    common = np.repeat(holders > max(8, m // 32), holders)
+    out = np.zeros((m, m), np.float32)
+    names, at = np.unique(codes[common], return_inverse=True)
+    for low in range(0, len(names), 2048):
+        inside = (at >= low) & (at < low + 2048)
+        have = np.zeros((m, min(2048, len(names) - low)), np.float32)
+        have[owner[common][inside], at[inside] - low] = 1
+        out += have @ have.T
+    codes, owner = codes[~common], owner[~common]
+    pairs, step = [np.zeros(0, np.int64)], 1
+    while len(codes) > step and (same := codes[step:] == codes[:-step]).any():
+        pairs.append(owner[:-step][same] * m + owner[step:][same])
+        step += 1
+    at, times = np.unique(np.concatenate(pairs), return_counts=True)
+    out[at // m, at % m] += times
+    out[at % m, at // m] += times
     return out
 
 
@@ -148,25 +170,25 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
         m, size = len(members), sizes[members]
         if m > LEAF_SETS:
             pivots = np.linspace(0, m - 1, PIVOTS).astype(int)
-            common = intersections(codes, owner, m, pivots)
+            common = shared_with(codes, owner, m, pivots)
             distance = 1 - common / (size[:, None] + size[pivots] - common)
             near = distance <= distance.min(axis=1)[:, None] + 2 * reach + 1e-6
-            if near.sum(axis=0).max() <= 0.8 * m:
+            if np.sum(near.sum(axis=0) ** 2.0) <= 0.5 * m**2:
                 for region in near.T:
                     inside = np.flatnonzero(region)
                     place = np.cumsum(region) - 1
                     own = region[owner]
                     join(members[inside], codes[own], place[owner[own]])
                 return
-        common = intersections(codes, owner, m, np.arange(m)).astype(np.int64)
-        linked = 100 * common >= percent * (size[:, None] + size - common)
+        common = shared_by_all(codes, owner, m)
+        linked = (100 + percent) * common.astype(np.int64) >= percent * (size[:, None] + size)
         np.fill_diagonal(linked, True)
         while True:
             least = np.where(linked, label[members], len(sets)).min(axis=1)
             if (least == label[members]).all():
                 return
-            for old, new in {(o, n) for o, n in zip(label[members].tolist(), least.tolist(), strict=True) if o != n}:
-                label[label == old] = min(new, label[new])
+            for old, new in sorted({(o, n) for o, n in zip(label[members].tolist(), least.tolist(), strict=True) if o != n}):
+                label[label == label[old]] = label[new]
 
     join(np.arange(len(sets)), codes, owner)
     return label
