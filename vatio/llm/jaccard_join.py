@@ -6,9 +6,10 @@ so sets can be split into regions around pivots, and two sets within reach of
 each other always meet in some region:
 
 1. The first pivots are single shingles.  A set lies near each shingle it holds,
-   and by the threshold a linked set must hold one of its few least common ones.
-   Each set goes to just those regions.  Frequencies of all shingles, counted in
-   a table of fixed size, keep regions around common passages out of the way.
+   and by the threshold linked sets must share a number of their least common
+   ones.  Each set goes to just those regions, and a set that meets others in too
+   few of them can't be linked to any.  Frequencies of all shingles, counted in a
+   table of fixed size, keep common passages out of these regions.
 2. Regions that share sets form families.  A family is cut into blocks of bounded
    size and every two blocks meet in one task.
 3. There, documents act as pivots: each set goes to its nearest pivot, and also
@@ -93,26 +94,48 @@ def cell_frequencies(profiled: DataFrame) -> np.ndarray:
 
 
 def region_entries(docs: DataFrame, frequency: np.ndarray, width: int, percent: int) -> DataFrame:
-    """``pivot`` and ``set_key``: the single-shingle regions each set goes to."""
+    """The single-shingle regions each set goes to: ``pivot``, ``set_key`` and in how
+    many of them any linked set must meet it (``meetings``).
+
+    Linked sets of sizes n and m share at least t = percent/100 * max(n, m)
+    shingles.  In any common order, the first n - t + k of one and the first
+    m - t + k of the other then share at least k.  Here k is a twentieth of the
+    smaller size.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
         for batch in batches:
-            pivots, keys = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            pivots, keys, meetings = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
             for shingles in sets_of(batch, width):
                 key = set_key(shingles)
                 if key is None or key in done:
                     continue
                 done.add(key)
-                reach = len(shingles) - (percent * len(shingles) + 99) // 100 + 1
+                shared = (percent * len(shingles) + 99) // 100
+                reach = len(shingles) - shared + len(shingles) // 20 + 1
                 rarest = np.argsort(frequency[cells(shingles)], kind="stable")[:reach]
                 pivots.append(shingles[rarest])
-                keys.append(np.full(reach, key))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(pivots).view(np.int64)), pa.array(np.concatenate(keys))], names=["pivot", "set_key"]
-            )
+                keys.append(np.full(len(rarest), key))
+                meetings.append(np.full(len(rarest), shared // 20 + 1, np.int32))
+            columns = [np.concatenate(pivots).view(np.int64), np.concatenate(keys), np.concatenate(meetings)]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["pivot", "set_key", "meetings"])
+
+    return binary_texts(docs).mapInArrow(run, "pivot long, set_key long, meetings int")
 
-    return binary_texts(docs).mapInArrow(run, "pivot long, set_key long")
+
+def shared_regions(entries: DataFrame) -> DataFrame:
+    """``entries`` of regions with several sets, with the region's smallest ``home``."""
+    regions = entries.groupBy("pivot").agg(F.min("set_key").alias("home"), F.max("set_key").alias("last")).where("home < last")
+    return entries.drop("home").join(regions.select("pivot", "home"), "pivot")
+
+
+def possible_links(entries: DataFrame) -> DataFrame:
+    """Links (``set_key``, ``home``) that connect all sets which may be similar."""
+    shared = materialize(shared_regions(entries), "shingle-regions")
+    enough = shared.groupBy("set_key").agg((F.count(F.lit(1)) >= F.first("meetings")).alias("enough")).where("enough")
+    kept = shared_regions(shared.join(enough.select("set_key"), "set_key"))
+    return kept.where("set_key != home").select("set_key", "home")
 
 
 def shared_with(codes: np.ndarray, owner: np.ndarray, m: int, chosen: np.ndarray) -> np.ndarray:
@@ -258,9 +281,7 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")
     )
     entries = region_entries(usable, cell_frequencies(profiled), width, percent)
-    regions = entries.groupBy("pivot").agg(F.min("set_key").alias("home"), F.max("set_key").alias("last")).where("home < last")
-    near = entries.join(regions.select("pivot", "home"), "pivot").where("set_key != home").select("set_key", "home")
-    families = connected_components(near).select(F.col("node").alias("set_key"), F.col("root").alias("family"))
+    families = connected_components(possible_links(entries)).select(F.col("node").alias("set_key"), F.col("root").alias("family"))
     members = materialize(families.join(sets, "set_key"), "shingle-families")
     groups = connected_components(family_links(usable, members, width, percent))
     root = F.coalesce("root", "set_key")

@@ -21,8 +21,8 @@ from pyspark.sql import types as T
 from vatio.llm.hashing import blocks, range_hash, running_sum
 from vatio.llm.tables import corpus_table, training_row
 
-MAX_CONFIRMED = 6_000
-MAX_UNLABELLED = 14_000
+MAX_CONFIRMED = 4_000
+MAX_UNLABELLED = 8_000
 MAX_FEATURES = 8_192
 MIN_CONTRAST = 4.0
 STEM_BYTES = 5
