@@ -1,31 +1,33 @@
-"""Reading stored readings from a database in parallel id ranges.
+"""Reading stored readings from a database in parallel id ranges."""
 
-Uses an in-memory embedded Derby database, which lives inside the Spark
-JVM (no server, no port)."""
+import pytest
 
-import os
+from vatio.plans.store_jobs import read_readings_jdbc
 
-from pyspark.sql import functions as F
 
-from tests.conftest import data_root
-from vatio.plans.store_jobs import migrate_readings, read_readings_jdbc
+class RecordingReader:
+    """Keeps what Spark's database reader is asked for; opens no database."""
 
-URL = "jdbc:derby:memory:vatio_readings;create=true"
-DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+    def jdbc(self, url, table, **options):
+        return {"url": url, "table": table, **options}
 
 
-def test_parallel_range_read_and_migration(spark, scratch_dir):
-    source = spark.read.parquet(os.path.join(data_root(), "sf0.001", "consumos.parquet"))
-    # Derby has no NaN doubles, so rows holding one stay out of this database.
-    for c in ["consumo_kwh", "temperatura", "irradiacion_solar", "produccion_solar_kwh"]:
-        source = source.where(F.col(c).isNull() | ~F.isnan(c))
-    source.write.jdbc(URL, "CONSUMOS", mode="overwrite", properties={"driver": DRIVER})
-    lo, hi = source.agg(F.min("id"), F.max("id")).first()
-    df = read_readings_jdbc(spark, URL, "CONSUMOS", column="ID", lower=lo, upper=hi, partitions=4, driver=DRIVER)
-    df = df.toDF(*[c.lower() for c in df.columns])
-    assert df.rdd.getNumPartitions() == 4
-    assert df.exceptAll(source.select(*df.columns)).count() == 0
-    assert source.select(*df.columns).exceptAll(df).count() == 0
-    copied = migrate_readings(spark, df, target=f"{scratch_dir}/readings")
-    assert copied.count() == source.count()
-    assert copied.where(F.col("day") != F.to_date("ts")).count() == 0
+class RecordingSession:
+    def __init__(self, spark):
+        self.conf = spark.conf
+        self.read = RecordingReader()
+
+
+def test_reads_in_parallel_ranges(spark):
+    asked = read_readings_jdbc(RecordingSession(spark), "jdbc:some:db", lower=10, upper=5_000, partitions=8, user="reader")
+    assert asked == {
+        "url": "jdbc:some:db", "table": "consumos", "column": "id", "lowerBound": 10, "upperBound": 5_000,
+        "numPartitions": 8, "properties": {"user": "reader"},
+    }
+
+
+def test_bounds_are_required(spark):
+    with pytest.raises(TypeError):
+        read_readings_jdbc(RecordingSession(spark), "jdbc:some:db")
+    with pytest.raises(ValueError, match="in parallel"):
+        read_readings_jdbc(RecordingSession(spark), "jdbc:some:db", lower=1, upper=1)

@@ -84,11 +84,10 @@ def type_text(fv: Column, t: Column) -> Column:
     as_double = F.try_variant_get(fv, "$", "double")
     # Exponent-form numbers arrive as doubles: write them out in plain
     # decimals (1e3 -> "1000", 1.5e-7 -> "0.00000015", 1e20 -> all digits).
-    double_text = F.coalesce(
-        _strip_decimal_zeros(as_double.try_cast("decimal(38,18)").cast("string")),
-        as_double.try_cast("decimal(38,0)").cast("string"),
-        as_double.cast("string"),
-    )
+    # A width that would round the number is passed over.
+    widths = [as_double.try_cast(f"decimal(38,{scale})") for scale in (18, 37, 0)]
+    plain = [F.when(d.cast("double") == as_double, _strip_decimal_zeros(d.cast("string"))) for d in widths]
+    double_text = F.coalesce(*plain, as_double.cast("string"))
     return (
         F.when(t == "DOUBLE", double_text)
         .when((t == "STRING") | (t == "BOOLEAN") | is_number_type(t), as_string)

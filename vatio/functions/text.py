@@ -42,9 +42,10 @@ def canonical_house_id(text: Column) -> Column:
     """Trim a house id; a decimal number with an integral value (1234.0)
     becomes that integer's plain text.  Other forms stay as they are."""
     trimmed = strip_ws(text)
-    number = F.when(trimmed.rlike(DECIMAL_TEXT), trimmed.try_cast("decimal(38,10)"))
-    integral = number.isNotNull() & (number == F.floor(number))
-    return F.when(integral, F.floor(number).cast("decimal(38,0)").cast("string")).otherwise(trimmed)
+    # Decided on the text: a cast would round 5.00000000001 to 5.
+    whole = F.when(trimmed.rlike(r"^[+-]?([0-9]+\.?0*|\.0+)$"), F.regexp_extract(trimmed, r"^([+-]?[0-9]*)", 1))
+    number = F.when(whole.rlike("[0-9]"), whole.try_cast("decimal(38,0)")).when(whole.isNotNull(), F.lit(0))
+    return F.coalesce(number.cast("string"), trimmed)
 
 
 def numeric_house_value(text: Column) -> Column:

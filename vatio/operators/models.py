@@ -11,11 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vatio.config import ensure_checkpoint_dir
 from vatio.operators.energy import clean
 
-# Width of the time buckets that bound the windows of temperature_gap_fill.
-FILL_BUCKET_SECONDS = 3_600
-
 
 def temperature_sensitivity(readings: DataFrame) -> DataFrame:
     """Least-squares line consumo_kwh = intercept + slope * temperatura per
@@ -62,20 +60,22 @@ def solar_yield_per_house(readings: DataFrame) -> DataFrame:
     )
 
 
-def temperature_gap_fill(readings: DataFrame, bucket_seconds: int = FILL_BUCKET_SECONDS) -> DataFrame:
+def temperature_gap_fill(readings: DataFrame) -> DataFrame:
     """For each reading with a null temperature, interpolate linearly in
     ``ts`` between the house's nearest earlier and later readings (order
     (ts, id)) that have a temperature.
 
-    Neighbours inside a (house, hour) bucket come from windows over that
-    bucket; when a bucket has none, the nearest bucket's edge value is
-    carried over by a window over one row per (house, bucket).
+    Readings are sorted by house and time into range partitions, so a house
+    of any size spreads over many.  Neighbours within a partition come from
+    windows over the house's part of it; where it has none, the nearest
+    part's edge value is carried over by a window over one row per part.
     """
     rows = readings.where(F.col("id_casa").isNotNull()).select(
-        "id", "id_casa", "ts", "temperatura",
-        clean("temperatura").alias("valid"),
-        F.floor(F.unix_micros("ts") / F.lit(bucket_seconds * 1_000_000)).alias("bucket"),
+        "id", "id_casa", "ts", "temperatura", clean("temperatura").alias("valid")
     )
+    ensure_checkpoint_dir(readings.sparkSession)
+    # The cut keeps every later step on the same partitions.
+    rows = rows.repartitionByRange("id_casa", "ts", "id").withColumn("bucket", F.spark_partition_id()).checkpoint()
     point = F.when(F.col("valid").isNotNull(), F.struct(F.col("ts").alias("t"), F.col("valid").alias("v")))
     w = Window.partitionBy("id_casa", "bucket").orderBy("ts", "id")
     local = rows.select(
@@ -83,7 +83,7 @@ def temperature_gap_fill(readings: DataFrame, bucket_seconds: int = FILL_BUCKET_
         F.last(point, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("p_in"),
         F.first(point, ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing)).alias("n_in"),
     ).where(F.col("temperatura").isNull())
-    # One row per non-empty (house, bucket) with its first and last valid
+    # One row per non-empty (house, part) with its first and last valid
     # point (null when the bucket has none); max/min of a struct ignore nulls.
     keyed = F.when(F.col("valid").isNotNull(), F.struct("ts", "id", "valid"))
     edges = rows.groupBy("id_casa", "bucket").agg(F.max(keyed).alias("hi"), F.min(keyed).alias("lo"))

@@ -11,10 +11,6 @@ from vatio.operators.delivery import seconds_between
 from vatio.operators.energy import clean
 from vatio.schema import MEASUREMENTS, PAYLOAD_FIELDS
 
-# Bucket width (seconds) for the bounded windows of reading_gaps and
-# temperature_gap_fill: a window never holds more than one house-bucket.
-GAP_BUCKET_SECONDS = 86_400
-
 
 def suspect_measurements(readings: DataFrame) -> DataFrame:
     nan_any = F.lit(False)
@@ -84,40 +80,35 @@ def replayed_readings(readings: DataFrame) -> DataFrame:
     min aggregate and are joined back on the payload."""
     firsts = (
         readings.groupBy(*PAYLOAD_FIELDS)
-        .agg(F.min(F.struct("id", "ts")).alias("f"), F.count(F.lit(1)).alias("n"))
+        .agg(F.min("id").alias("first_id"), F.min_by("ts", "id").alias("first_ts"), F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)
     )
     cond = [readings[c].eqNullSafe(firsts[c]) for c in PAYLOAD_FIELDS]
-    joined = readings.join(firsts, cond, "inner").where(readings["id"] != F.col("f.id"))
+    joined = readings.join(firsts, cond, "inner").where(readings["id"] != F.col("first_id"))
     return joined.select(
         readings["id"],
-        F.col("f.id").alias("first_id"),
-        seconds_between(readings["ts"], F.col("f.ts")).alias("delay_seconds"),
+        "first_id",
+        seconds_between(readings["ts"], F.col("first_ts")).alias("delay_seconds"),
     )
 
 
-def reading_gaps(readings: DataFrame, threshold_seconds: float = 3600, bucket_seconds: int = GAP_BUCKET_SECONDS) -> DataFrame:
+def reading_gaps(readings: DataFrame, threshold_seconds: float = 3600) -> DataFrame:
     """Silences longer than ``threshold_seconds`` between a house's
     neighbouring distinct ts values.
 
-    The neighbours come from windows over (house, time bucket), bounded in
-    size even for a hot house; the neighbour across a bucket edge comes from
-    a second window over one row per non-empty (house, bucket).
+    Two times within one bucket as wide as the threshold are never a gap, so
+    each house and bucket is reduced to its first and last time, and only
+    neighbouring buckets are compared.
     """
-    # Equal ts values make a zero step, never a gap: no distinct needed.
-    ts = readings.where(F.col("id_casa").isNotNull() & F.col("ts").isNotNull()).select("id_casa", "ts")
-    ts = ts.withColumn("bucket", F.floor(F.unix_micros("ts") / F.lit(bucket_seconds * 1_000_000)))
-    w = Window.partitionBy("id_casa", "bucket").orderBy("ts")
-    inner = ts.withColumn("prev", F.lag("ts").over(w)).where(F.col("prev").isNotNull()).select(
-        "id_casa", F.col("prev").alias("gap_start"), F.col("ts").alias("gap_end")
-    )
-    bounds = ts.groupBy("id_casa", "bucket").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
-    ow = Window.partitionBy("id_casa").orderBy("bucket")
-    outer = bounds.withColumn("prev_hi", F.lag("hi").over(ow)).where(F.col("prev_hi").isNotNull()).select(
-        "id_casa", F.col("prev_hi").alias("gap_start"), F.col("lo").alias("gap_end")
+    width = max(1, int(threshold_seconds * 1_000_000))
+    times = readings.where(F.col("id_casa").isNotNull() & F.col("ts").isNotNull())
+    buckets = times.groupBy("id_casa", F.expr(f"unix_micros(ts) div {width}").alias("bucket")).agg(
+        F.min("ts").alias("gap_end"), F.max("ts").alias("last")
     )
-    pairs = inner.unionByName(outer).withColumn("gap_seconds", seconds_between(F.col("gap_end"), F.col("gap_start")))
-    return pairs.where(F.col("gap_seconds") > F.lit(float(threshold_seconds)))
+    before = F.lag("last").over(Window.partitionBy("id_casa").orderBy("bucket"))
+    gaps = buckets.select("id_casa", before.alias("gap_start"), "gap_end").where(F.col("gap_start").isNotNull())
+    gaps = gaps.withColumn("gap_seconds", seconds_between(F.col("gap_end"), F.col("gap_start")))
+    return gaps.where(F.col("gap_seconds") > F.lit(float(threshold_seconds)))
 
 
 # SQL stating the expected result (DuckDB) for the reports above.

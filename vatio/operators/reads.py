@@ -13,15 +13,6 @@ from vatio.operators.validation import validate_messages
 from vatio.schema import PAYLOAD_FIELDS
 
 
-# Largest call-day table that range_read broadcasts (rows of three scalars).
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts no further)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def _blank(text: str | None) -> bool:
     return text is None or text == ""
 
@@ -98,8 +89,9 @@ def range_read(requests: DataFrame, readings: DataFrame) -> DataFrame:
 
     The range join is an equi-join on the arrival day: each call is expanded
     to the UTC days its range covers (an unbounded call to the days the
-    table covers), and readings join on their UTC day.  Neither side is
-    broadcast blindly and no cross product is formed.
+    table covers), and readings join on their UTC day.  Adaptive execution
+    picks the join and splits a busy day.  A table partitioned by ``day`` reads
+    only the days that some call covers.
     """
     calls = parse_requests(requests).where(~F.col("error"))
     span = readings.agg(F.min("ts").alias("tmin"), F.max("ts").alias("tmax"))
@@ -115,12 +107,12 @@ def range_read(requests: DataFrame, readings: DataFrame) -> DataFrame:
         "request_id", "bounded", lo.alias("lo"), hi.alias("hi"),
         F.explode(F.when(first <= last, F.sequence(utc_day(first), utc_day(last)))).alias("day"),
     )
-    rows = readings.withColumn("day", utc_day(F.col("ts")))
-    # The call-day table is tiny next to the readings: broadcast it when its
-    # row count is proven small, so a busy day is never shuffled into one
-    # task; otherwise a shuffle join whose skewed days AQE splits.
-    if fits_broadcast(days, max_rows=BROADCAST_MAX_ROWS):
-        days = F.broadcast(days)
+    rows = readings
+    if "day" in readings.columns:
+        first_day, last_day = days.agg(F.min("day"), F.max("day")).first()
+        rows = rows.where(F.col("day").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
+    else:
+        rows = rows.withColumn("day", utc_day(F.col("ts")))
     joined = rows.join(days, "day").where(~F.col("bounded") | F.col("ts").between(F.col("lo"), F.col("hi")))
     return joined.select("request_id", "id", F.col("ts").alias("timestamp"), *PAYLOAD_FIELDS)
 

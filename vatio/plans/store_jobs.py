@@ -28,9 +28,10 @@ from vatio.streaming.ingest import IngestTargets, ingest_batch, readings_table,
 READINGS_COLUMNS = CONSUMOS_COLUMNS[:-1] + ["event_ts", "ts", "day"]
 
 
-def _max_id(rows: DataFrame) -> int:
-    """Largest id among rows that keep their own ids (0 when none)."""
-    return int(rows.agg(F.max("id")).first()[0] or 0)
+def _own_ids(rows: DataFrame) -> tuple[int, int]:
+    """Smallest and largest id among rows that keep their own ids."""
+    lo, hi = rows.agg(F.min("id"), F.max("id")).first()
+    return (1, 0) if lo is None else (lo, hi)
 
 
 def _consumos(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,11 +44,14 @@ def readings_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_readings_jdbc(spark: SparkSession, url: str, table: str = "consumos", column: str = "id",
-                       lower: int = 1, upper: int = 1, partitions: int = 64, **props) -> DataFrame:
+                       *, lower: int, upper: int, partitions: int = 64, **props) -> DataFrame:
     """Read an existing database table of readings in ``partitions``
-    parallel ranges of a numeric column (``id`` by default); bounds only
-    shape the ranges, every row is read."""
+    parallel ranges of a numeric column (``id`` by default).  ``lower`` and
+    ``upper``, its smallest and largest value, only shape the ranges; every row
+    is read.  Equal bounds would give one task and are refused."""
     prepare_session(spark)
+    if lower >= upper:
+        raise ValueError(f"upper ({upper}) must exceed lower ({lower}) to read in parallel")
     return spark.read.jdbc(url, table, column=column, lowerBound=lower, upperBound=upper,
                            numPartitions=partitions, properties=props)
 
@@ -144,7 +148,7 @@ def migrate_readings(spark: SparkSession, source: DataFrame, target: str | None
     table = readings_table(spark, target or new_run_dir(spark, "readings_migration")).create()
     # Rows keep their ids; the load records the largest so later loads
     # number after it.
-    load = table.begin_load("migration", 0, clock=F.lit(None), after_id=_max_id(source))
+    load = table.begin_load("migration", 0, clock=F.lit(None), own_ids=_own_ids(source))
     rows = source.withColumn("event_ts", F.lit(None).cast("timestamp"))
     table.write_load(rows, load)
     copied = table.read_load("migration")
@@ -159,7 +163,7 @@ def readings_sink(spark: SparkSession, tables_dir: str, token: str = "consumos-b
     empty readings table under ``token``; return the table's rows."""
     table = readings_table(spark, new_run_dir(spark, "readings_sink")).create()
     batch = readings_scan(spark, tables_dir).withColumn("event_ts", F.lit(None).cast("timestamp"))
-    load = table.begin_load(token, 0, clock=F.lit(None), after_id=_max_id(batch))
+    load = table.begin_load(token, 0, clock=F.lit(None), own_ids=_own_ids(batch))
     table.write_load(batch, load)
     return table.read().select(*CONSUMOS_COLUMNS, "day")
 
@@ -168,14 +172,14 @@ def raw_archive_sink(spark: SparkSession, tables_dir: str, token: str = "archive
     """Write the archived messages as one batch into an empty archive."""
     table = Table(spark, new_run_dir(spark, "raw_archive_sink"), ARCHIVE_TABLE_SCHEMA, "id", "timestamp").create()
     batch = read_table(spark, tables_dir, "message_archive").select("id", "timestamp", "data")
-    table.write_load(batch, table.begin_load(token, 0, clock=F.lit(None), after_id=_max_id(batch)))
+    table.write_load(batch, table.begin_load(token, 0, clock=F.lit(None), own_ids=_own_ids(batch)))
     return table.read().select("id", "timestamp", "data", "day")
 
 
 def append_readings(table: Table, batch: DataFrame, token: str, after_id: int = 0) -> DataFrame:
     """Append ``batch`` (the six payload fields) to ``table`` as load
     ``token`` with fresh ids and one arrival time; return the stored rows.
-    Re-running with the same token replaces the earlier attempt."""
+    Running again with the same token adds nothing."""
     n = batch.count()
     load = table.begin_load(token, n, after_id=after_id)
     numbered = number_rows(batch.select(*PAYLOAD_FIELDS), [], out="_n")
@@ -209,38 +213,41 @@ def history_backfill(spark: SparkSession, tables_dir: str, token: str = "history
 def backfill_history(spark: SparkSession, history: DataFrame, token: str = "history-backfill",
                      target: str | None = None) -> DataFrame:
     table = readings_table(spark, target or new_run_dir(spark, "history_backfill")).create()
-    typed = typed_history(history)
-    numbered = number_rows(typed, [F.col("event_ts").asc_nulls_last()], out="_n")
-    numbered = numbered.persist()
-    try:
-        n = numbered.count()
-        load = table.begin_load(token, n)
-        rows = numbered.select(
-            (F.lit(load.first_id) + F.col("_n") - 1).alias("id"),
-            *PAYLOAD_FIELDS,
-            load.ts().alias("ts"),
-            "event_ts",
-        )
-        table.write_load(rows, load)
-    finally:
-        numbered.unpersist()
+    # Ids grow with the sorted partitions and may leave gaps: 2**33 are set
+    # aside for each partition that the sort can produce.
+    load = table.begin_load(token, int(spark.conf.get("spark.sql.shuffle.partitions")) << 33)
+    ordered = typed_history(history).orderBy(F.col("event_ts").asc_nulls_last())
+    rows = ordered.select(
+        (F.lit(load.first_id) + F.monotonically_increasing_id()).alias("id"),
+        *PAYLOAD_FIELDS,
+        load.ts().alias("ts"),
+        "event_ts",
+    )
+    table.write_load(rows, load)
     return table.read_load(token).select(*READINGS_COLUMNS)
 
 
-def direct_insert(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+def direct_insert(spark: SparkSession, tables_dir: str, target: str | None = None,
+                  token: str = "direct-insert") -> DataFrame:
     """Apply the recorded direct insert calls: store each valid body with a
     new id (after every stored id, increasing with request_id), and give
     every call a status: 201 stored, 400 no or empty JSON, 500 invalid."""
-    prepare_session(spark)
-    requests = read_table(spark, tables_dir, "insert_requests")
     last = _consumos(spark, tables_dir).agg(F.max("id")).first()[0] or 0
+    return insert_requests(spark, read_table(spark, tables_dir, "insert_requests"), token, last, target)
+
+
+def insert_requests(spark: SparkSession, requests: DataFrame, token: str, last: int = 0,
+                    target: str | None = None) -> DataFrame:
+    """Apply the insert calls in ``requests`` as load ``token``, with ids after
+    ``last``.  Calls of another token are added; the same token adds nothing."""
+    prepare_session(spark)
     table = readings_table(spark, target or new_run_dir(spark, "direct_insert")).create()
     checked = insert_statuses(requests).persist()
     try:
         bounds = checked.where("status = 201").agg(F.min("request_id").alias("lo"), F.max("request_id").alias("hi")).first()
         lo, hi = bounds["lo"], bounds["hi"]
         reserve = (hi - lo + 1) if lo is not None else 0
-        load = table.begin_load("direct-insert", reserve, after_id=last)
+        load = table.begin_load(token, reserve, after_id=last)
         new_id = F.lit(load.first_id) + F.col("request_id") - F.lit(lo if lo is not None else 0)
         stored = checked.where("status = 201").select(
             new_id.alias("id"),

@@ -15,6 +15,10 @@ entries so far are rolled up into ``_loads_snapshots/n=<n+1>`` and recorded
 in ``_loads_done``, and new entries go to the next epoch.  Reading the log
 reads the latest snapshot and one epoch, however many loads there were.
 
+Once a load's data is complete, an empty file named after it appears in
+``_loads_finished``.  A finished load is never written again, so a retry adds
+nothing even after compaction has merged the load into others.
+
 Plain Parquet gives no isolation: run one writer per table at a time.
 """
 
@@ -32,6 +36,9 @@ from vatio.functions.times import utc_day
 # Log entries per epoch before the log is rolled up into a snapshot.
 LOG_EPOCH = 256
 
+# Load id given to the rows of a day whose loads were merged by compaction.
+COMPACTED_LOAD = "compacted"
+
 LOADS_SCHEMA = T.StructType(
     [
         T.StructField("load_id", T.StringType()),
@@ -71,6 +78,8 @@ class Table:
         self.schema = schema
         self.id_col = id_col
         self.time_col = time_col
+        # Epoch, next free id and entries in the epoch, as this writer left them.
+        self._tail: tuple[int, int, int] | None = None
 
     @property
     def loads_path(self) -> str:
@@ -86,8 +95,25 @@ class Table:
     def _done_path(self) -> str:
         return f"{self.path}/_loads_done"
 
+    def _file(self, path: str):
+        """``path`` and its file system, for checks that need no Spark job."""
+        place = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return place, place.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def is_finished(self, load_id: str) -> bool:
+        """Whether all rows of ``load_id`` are in the table."""
+        path, files = self._file(f"{self.path}/_loads_finished/{load_id}")
+        return files.exists(path)
+
+    def _finish(self, load_id: str) -> None:
+        path, files = self._file(f"{self.path}/_loads_finished/{load_id}")
+        files.create(path, True).close()
+
     def create(self) -> "Table":
         """Create the table folder if absent; a second call changes nothing."""
+        path, files = self._file(self._done_path)
+        if files.exists(path):
+            return self
         empty = self.spark.createDataFrame([], self.schema)
         empty.write.mode("append").partitionBy("day", "load_id").parquet(self.path)
         self.spark.createDataFrame([], LOADS_SCHEMA).write.mode("append").parquet(self._epoch_path(0))
@@ -160,16 +186,25 @@ class Table:
         scanned, once, for its largest id."""
         return self._next_from(self._summary()[1])
 
-    def begin_load(self, load_id: str, reserve: int, clock: Column | None = None, after_id: int = 0) -> Load:
+    def begin_load(self, load_id: str, reserve: int, clock: Column | None = None, after_id: int = 0,
+                   own_ids: tuple[int, int] | None = None, may_repeat: bool = True) -> Load:
         """The :class:`Load` for ``load_id``: the recorded one when this load
         ran before (a retry), else a new one stamped now (or by the scalar
         ``clock`` expression) with ``reserve`` fresh ids, all greater than
-        ``after_id`` and than every id already used."""
-        epoch, logged, current, prior = self._summary(load_id)
-        if prior is not None:
-            return prior
+        ``after_id`` and than every id already used.  Rows that keep their own
+        ids name the smallest and largest in ``own_ids`` instead.  A writer that
+        knows the load to be new sets ``may_repeat`` to false; the log is then
+        not read again after this writer's first load."""
+        if self._tail is None or may_repeat:
+            epoch, logged, current, prior = self._summary(load_id)
+            if prior is not None:
+                return prior
+        else:
+            epoch, logged, current = self._tail
         first_id = max(self._next_from(logged), int(after_id) + 1)
         reserved = max(int(reserve), 0)
+        if own_ids is not None:
+            first_id, reserved = own_ids[0], own_ids[1] - own_ids[0] + 1
         # Fix the arrival time once, as microseconds, so the log entry and
         # the returned load carry the same instant.
         if clock is None:
@@ -178,7 +213,7 @@ class Table:
         else:
             us = self.spark.range(1).select(F.unix_micros(clock.cast("timestamp")).alias("us")).first()["us"]
         if current >= LOG_EPOCH:
-            epoch = self._roll_log(epoch)
+            epoch, current = self._roll_log(epoch), 0
         ts = F.timestamp_micros(F.lit(us)) if us is not None else F.lit(None).cast("timestamp")
         entry = self.spark.range(1).select(
             F.lit(load_id).alias("load_id"),
@@ -187,12 +222,16 @@ class Table:
             F.lit(reserved).cast("long").alias("reserved"),
         )
         entry.coalesce(1).write.mode("append").parquet(self._epoch_path(epoch))
+        self._tail = epoch, max(int(logged or 0), first_id + reserved), current + 1
         return Load(load_id, None if us is None else int(us), first_id, reserved)
 
     def write_load(self, rows: DataFrame, load: Load) -> None:
         """Write ``rows`` (all table columns but ``day`` and ``load_id``) as
-        the load ``load``, replacing any earlier attempt of the same load.
-        A failed write raises, so the caller's batch fails and is retried."""
+        the load ``load``, replacing an unfinished attempt of the same load; a
+        finished one stays as it is.  A failed write raises, so the caller's
+        batch fails and is retried."""
+        if self.is_finished(load.load_id):
+            return
         out = rows.withColumn("day", utc_day(F.col(self.time_col))).withColumn("load_id", F.lit(load.load_id))
         out = out.select(*self.schema.fieldNames())
         (
@@ -201,6 +240,13 @@ class Table:
             .partitionBy("day", "load_id")
             .parquet(self.path)
         )
+        self._finish(load.load_id)
 
     def read_load(self, load_id: str) -> DataFrame:
-        return self.read().where(F.col("load_id") == load_id)
+        """The rows of one load, also after compaction merged it: by its ids."""
+        mine = F.col("load_id") == load_id
+        entry = self._summary(load_id)[3] if self.id_col else None
+        if entry is not None:
+            ids = F.col(self.id_col).between(entry.first_id, entry.first_id + entry.reserved - 1)
+            mine = mine | ((F.col("load_id") == COMPACTED_LOAD) & ids)
+        return self.read().where(mine)

@@ -11,34 +11,12 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-# Inputs with at most this many splits (about 2 GB at the default split
-# size) are small enough to reshuffle cheaply.
-SMALL_INPUT_SPLITS = 16
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small scan over every core.
-
-    A small table in one or two files leaves the CPU-bound validation and
-    typing to one or two tasks: Parquet splits without a row group of their
-    own read nothing, so even a file cut into many splits may be scanned by
-    a single task.  A scan with at most ``SMALL_INPUT_SPLITS`` splits (at
-    most a few GB) is therefore round-robin repartitioned to one partition
-    per core.  Anything larger is left exactly as scanned: no shuffle is
-    added to big inputs, whose many files and row groups already spread the
-    work.
+def read_table(spark: SparkSession, tables_dir: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Read the dataset ``name`` below ``tables_dir``, as scanned.
+
+    A table kept in one file with few row groups is scanned by few tasks;
+    ``partitions`` spreads its rows over that many, at the cost of a shuffle.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # a remote (Spark Connect) session exposes neither
-        return df
-    if splits <= SMALL_INPUT_SPLITS:
-        return df.repartition(cores)
-    return df
-
-
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read the dataset ``name`` below ``tables_dir``."""
     prepare_session(spark)
-    return spread(spark.read.parquet(table_path(tables_dir, name)))
+    table = spark.read.parquet(table_path(tables_dir, name))
+    return table.repartition(partitions) if partitions else table

@@ -26,7 +26,6 @@ from vatio.config import prepare_session
 from vatio.operators import ingest
 from vatio.schema import ARCHIVE_TABLE_SCHEMA, READINGS_TABLE_SCHEMA, REJECTS_TABLE_SCHEMA
 from vatio.sinks.store import Load, Table
-from vatio.sources.tables import spread
 from vatio.sources.topic import TopicSource
 
 
@@ -69,8 +68,10 @@ def ingest_batch(
     load_id: str,
     clock: Column | None = None,
     after_write: Callable[[str], None] | None = None,
+    may_repeat: bool = True,
 ) -> None:
-    """Write one batch of topic records to ``targets`` as load ``load_id``.
+    """Write one batch of topic records to ``targets`` as load ``load_id``
+    (``may_repeat`` is false if no earlier attempt of it can exist).
 
     ``clock`` is a scalar expression for the arrival time (default: the
     time the load starts).  ``after_write`` is called with the load id once
@@ -79,7 +80,6 @@ def ingest_batch(
     prepare_session(spark)
     # Validate once; the span table, the readings and the rejects all read
     # the persisted result.
-    records = spread(records)
     if targets.readings is not None:
         validated = ingest.validated_batch(records).persist()
     else:
@@ -89,7 +89,7 @@ def ingest_batch(
         if total == 0:
             return
         owner = targets.readings or targets.archive
-        load = owner.begin_load(load_id, total, clock)
+        load = owner.begin_load(load_id, total, clock, may_repeat=may_repeat)
         ts = load.ts()
         if targets.readings is not None:
             targets.readings.write_load(ingest.readings_rows(validated, spans, load.first_id, ts), load)
@@ -99,7 +99,7 @@ def ingest_batch(
                 rej = Load(load_id, load.ts_micros, 0, 0)
                 targets.rejects.write_load(ingest.reject_rows(validated, ts), rej)
         if targets.archive is not None:
-            arch = load if owner is targets.archive else targets.archive.begin_load(load_id, total, ts)
+            arch = load if owner is targets.archive else targets.archive.begin_load(load_id, total, ts, may_repeat=may_repeat)
             targets.archive.write_load(ingest.archive_rows(validated, spans, arch.first_id, ts), arch)
         if after_write is not None:
             after_write(load_id)
@@ -120,9 +120,14 @@ def start_ingest(
     prepare_session(spark)
     targets.create()
     tag = load_tag(checkpoint)
+    started = False
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch.sparkSession, batch, targets, f"{tag}-{batch_id:012d}", after_write=after_write)
+        # Only the first batch after a start can repeat one that was cut short.
+        nonlocal started
+        ingest_batch(batch.sparkSession, batch, targets, f"{tag}-{batch_id:012d}", after_write=after_write,
+                     may_repeat=not started)
+        started = True
 
     writer = source.read_stream(spark).writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint

@@ -2,9 +2,12 @@
 
 Two patterns:
 
-* Windowed state held by Spark (dedup, hourly energy, sessions): an
-  event-time watermark bounds the state, and each result row is appended
-  once its window closes.
+* Windowed state held by Spark (hourly energy, sessions): an event-time
+  watermark bounds the state, and each result row is appended once its window
+  closes.
+
+* A keyed table (dedup): each batch adds the keys that the table doesn't have,
+  compared on the measurement days of the batch only, however late they are.
 
 * Running totals kept in a table (reject counts, arrival rate, daily energy,
   latest reading per house): each micro-batch writes its own partial
@@ -58,14 +61,39 @@ def _start(df: DataFrame, path: str, checkpoint: str, mode: str = "append", avai
 # ------------------------------------------------------------ Spark state
 
 
+DEDUP_COLUMNS = ["id_casa", "event_ts", *PAYLOAD_FIELDS[1:]]
+
+
 def start_dedup(spark: SparkSession, source: TopicSource, path: str, checkpoint: str,
-                watermark: str = "1 day", **kw) -> StreamingQuery:
-    """Store each (house, measurement time) once; dedup state is bounded by
-    an event-time watermark."""
+                available_now: bool = True) -> StreamingQuery:
+    """Store each (house, measurement time) once, also when it comes late.
+
+    The table is partitioned by measurement day and batch.  A batch reads the
+    stored keys of its own days and adds what is new; when run again, it
+    replaces what it wrote.  Read it with :func:`read_dedup`."""
     prepare_session(spark)
-    rows = accepted_stream(spark, source).select("id_casa", "event_ts", *PAYLOAD_FIELDS[1:])
-    deduped = rows.withWatermark("event_ts", watermark).dropDuplicatesWithinWatermark(["id_casa", "event_ts"])
-    return _start(deduped, path, checkpoint, **kw)
+    rows = accepted_stream(spark, source).select(*DEDUP_COLUMNS)
+    schema = rows.withColumn("event_day", F.lit(None).cast("date")).withColumn("load_id", F.lit("")).schema
+    spark.createDataFrame([], schema).write.mode("append").partitionBy("event_day", "load_id").parquet(path)
+    tag = load_tag(checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        load = f"{tag}-{batch_id:012d}"
+        key = ["event_day", "id_casa", "event_ts"]
+        new = batch.withColumn("event_day", utc_day(F.col("event_ts"))).dropDuplicates(key)
+        # One row for each day in the batch.
+        days = [r["event_day"] for r in new.select("event_day").distinct().collect()]
+        stored = batch.sparkSession.read.schema(schema).parquet(path).where(F.col("event_day").isin(days) & (F.col("load_id") != load))
+        new = new.join(stored.select(*key), key, "left_anti").withColumn("load_id", F.lit(load))
+        (new.select(*schema.fieldNames()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("event_day", "load_id").parquet(path))
+
+    w = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w).start()
+
+
+def read_dedup(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*DEDUP_COLUMNS)
 
 
 @dataclass
@@ -140,7 +168,9 @@ def start_house_sessions(spark: SparkSession, source: TopicSource, path: str, ch
 # Layout below a totals folder:
 #   partials/epoch=<n>/load_id=<tag>-<batch>/  partial aggregate of one batch
 #   rollups/n=<n>/                             everything up to epoch n, merged
-#   rollups_done/                              (n, upto): finished roll-ups
+#   rollups_done/                              (n, upto): finished roll-ups, with
+#                                              the last batch of each checkpoint
+#   schema/                                    no rows, only the partials' columns
 # A roll-up every ROLLUP_EVERY batches merges the previous roll-up with the
 # epoch's partials and opens the next epoch.  Readers read the latest
 # roll-up and the partials of the current epoch only, so reading (and
@@ -171,16 +201,24 @@ class Totals:
         return f"{self.path}/rollups_done"
 
 
-def _last_rollup(spark: SparkSession, totals: Totals) -> tuple[int, str | None]:
-    """(epoch, last load id rolled up) of the latest finished roll-up."""
-    row = spark.read.schema("n long, upto string").parquet(totals.done).orderBy(F.col("n").desc()).first()
-    return (0, None) if row is None else (int(row["n"]), row["upto"])
+def _last_rollup(spark: SparkSession, totals: Totals, tag: str = "") -> tuple[int, str | None]:
+    """The epoch after the latest finished roll-up, and the last batch of
+    the checkpoint ``tag`` that any roll-up holds."""
+    done = spark.read.schema("n long, upto string").parquet(totals.done)
+    row = done.agg(F.max("n").alias("n"), F.max(F.when(F.col("upto").startswith(f"{tag}-"), F.col("upto"))).alias("upto")).first()
+    return int(row["n"] or 0), row["upto"]
+
+
+def _partials(spark: SparkSession, totals: Totals, epoch: int) -> DataFrame:
+    """One epoch's partials; the stated columns let an empty folder be read."""
+    columns = spark.read.parquet(f"{totals.path}/schema").schema
+    return spark.read.schema(columns).parquet(totals.partials(epoch))
 
 
 def _merged(spark: SparkSession, totals: Totals, epoch: int) -> DataFrame:
-    rows = spark.read.parquet(totals.partials(epoch)).drop("load_id")
+    rows = _partials(spark, totals, epoch).drop("load_id")
     if epoch > 0:
-        rows = rows.unionByName(spark.read.parquet(totals.rollup(epoch)))
+        rows = rows.unionByName(spark.read.schema(rows.schema).parquet(totals.rollup(epoch)))
     return totals.merge(rows)
 
 
@@ -197,12 +235,13 @@ def _start_totals(spark: SparkSession, stream: DataFrame, totals: Totals, checkp
     # starts, so readers never meet a missing table.
     schema = totals.partial(stream).withColumn("load_id", F.lit("")).schema
     spark.createDataFrame([], schema).write.mode("append").partitionBy("load_id").parquet(totals.partials(0))
+    spark.createDataFrame([], schema).write.mode("append").parquet(f"{totals.path}/schema")
     spark.createDataFrame([], "n long, upto string").write.mode("append").parquet(totals.done)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         load = f"{tag}-{batch_id:012d}"
-        epoch, upto = _last_rollup(session, totals)
+        epoch, upto = _last_rollup(session, totals, tag)
         if upto is not None and load <= upto:
             return  # a replayed batch already inside a finished roll-up
         part = totals.partial(batch).withColumn("load_id", F.lit(load))
@@ -213,8 +252,10 @@ def _start_totals(spark: SparkSession, stream: DataFrame, totals: Totals, checkp
             _merged(session, totals, epoch).write.mode("overwrite").parquet(totals.rollup(epoch + 1))
             session.createDataFrame([], schema).write.mode("append").partitionBy("load_id").parquet(
                 totals.partials(epoch + 1))
-            session.createDataFrame([(epoch + 1, load)], "n long, upto string").write.mode("append").parquet(
-                totals.done)
+            upto = _partials(session, totals, epoch).groupBy(F.substring_index("load_id", "-", 1)).agg(F.max("load_id").alias("upto"))
+            # A batch without rows leaves no partial, so this one is named as well.
+            upto = upto.select("upto").union(session.range(1).select(F.lit(load))).distinct()
+            upto.select(F.lit(epoch + 1).cast("long").alias("n"), "upto").coalesce(1).write.mode("append").parquet(totals.done)
         if after_write is not None:
             after_write(load)
 
