@@ -124,8 +124,8 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         F.count(F.lit(1)).alias("urls"), F.count("listed").alias("labelled"), F.count_if(F.col("listed.verdict") == "block").alias("blocked")
     )
     leaves = template_tree(materialize(paths, "url-paths"))
-    share = leaves.agg(F.try_divide(F.sum("blocked"), F.sum("labelled"))).first()[0] or 0.0
-    purity = (F.sum("blocked") + PRIOR_URLS * share) / (F.sum("labelled") + PRIOR_URLS)
+    # Half of the prior URLs count as blocked, so without labels nothing is rejected.
+    purity = (F.sum("blocked") + PRIOR_URLS / 2) / (F.sum("labelled") + PRIOR_URLS)
     judged = leaves.groupBy("host", "template").agg(F.when(purity >= REJECT_PURITY, "block").otherwise("allow").alias("learnt"))
     judged = leaves.join(judged, ["host", "template"]).select("host", "segments", "template", "learnt")
     return parts.join(judged, ["host", "segments"]).select(
