@@ -7,8 +7,8 @@ each other always meet in some region:
 
 1. The first pivots are single shingles.  A set lies near each shingle it holds,
    and by the threshold linked sets must share a number of their least common
-   ones.  Each set goes to just those regions, and a set that meets others in too
-   few of them can't be linked to any.  Frequencies of all shingles, counted in a
+   ones.  Each set goes to just those regions, and a set that meets others of
+   its size in too few of them can't be linked to any.  Frequencies of all shingles, counted in a
    table of fixed size, keep common passages out of these regions.
 2. Regions that share sets form families.  A family is cut into blocks of bounded
    size and every two blocks meet in one task.
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vatio.llm.components import connected_components
@@ -35,6 +35,7 @@ from vatio.llm.tables import corpus_table, materialize
 
 WIDTH, PERCENT = 4, 85
 CELL_BITS = 20
+ID_BITS = 26
 PART_CELLS = 1 << 14
 BLOCK_SETS, BLOCK_SHINGLES = 2_048, 2_000_000
 LEAF_SETS, PIVOTS = 96, 8
@@ -95,7 +96,8 @@ def cell_frequencies(profiled: DataFrame) -> np.ndarray:
 
 def region_entries(docs: DataFrame, frequency: np.ndarray, width: int, percent: int) -> DataFrame:
     """The single-shingle regions each set goes to: ``pivot``, ``set_key`` and in how
-    many of them any linked set must meet it (``meetings``).
+    many of them any linked set must meet it (``meetings``), with the logarithm of
+    its size to the base 100/percent (``size_class``).
 
     Linked sets of sizes n and m share at least t = percent/100 * max(n, m)
     shingles.  In any common order, the first n - t + k of one and the first
@@ -106,7 +108,7 @@ def region_entries(docs: DataFrame, frequency: np.ndarray, width: int, percent:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
         for batch in batches:
-            pivots, keys, meetings = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+            pivots, keys, meetings, classes = ([np.zeros(0, t)] for t in (np.uint64, np.int64, np.int32, np.int32))
             for shingles in sets_of(batch, width):
                 key = set_key(shingles)
                 if key is None or key in done:
@@ -118,10 +120,11 @@ def region_entries(docs: DataFrame, frequency: np.ndarray, width: int, percent:
                 pivots.append(shingles[rarest])
                 keys.append(np.full(len(rarest), key))
                 meetings.append(np.full(len(rarest), shared // 20 + 1, np.int32))
-            columns = [np.concatenate(pivots).view(np.int64), np.concatenate(keys), np.concatenate(meetings)]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["pivot", "set_key", "meetings"])
+                classes.append(np.full(len(rarest), np.log(len(shingles)) / np.log(100 / percent), np.int32))
+            columns = [np.concatenate(pivots).view(np.int64), *map(np.concatenate, (keys, meetings, classes))]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["pivot", "set_key", "meetings", "size_class"])
 
-    return binary_texts(docs).mapInArrow(run, "pivot long, set_key long, meetings int")
+    return binary_texts(docs).mapInArrow(run, "pivot long, set_key long, meetings int, size_class int")
 
 
 def shared_regions(entries: DataFrame) -> DataFrame:
@@ -131,11 +134,33 @@ def shared_regions(entries: DataFrame) -> DataFrame:
 
 
 def possible_links(entries: DataFrame) -> DataFrame:
-    """Links (``set_key``, ``home``) that connect all sets which may be similar."""
-    shared = materialize(shared_regions(entries), "shingle-regions")
-    enough = shared.groupBy("set_key").agg((F.count(F.lit(1)) >= F.first("meetings")).alias("enough")).where("enough")
-    kept = shared_regions(shared.join(enough.select("set_key"), "set_key"))
-    return kept.where("set_key != home").select("set_key", "home")
+    """Links (``set_key``, ``home``) that connect all sets which may be similar.
+
+    The sizes of linked sets are in the same class or in neighbouring ones, so
+    each region is divided by size: a set goes to its own class and the next."""
+    sized = shared_regions(entries).select(
+        "set_key", "meetings", F.explode(F.array("size_class", F.col("size_class") + 1)).alias("sizes"), "pivot"
+    )
+    shared = sized.select(F.xxhash64("pivot", "sizes").alias("pivot"), "set_key", "sizes", "meetings")
+    for _ in range(2):
+        shared = materialize(shared_regions(shared), "shingle-regions")
+        enough = shared.groupBy("set_key", "sizes").agg((F.count(F.lit(1)) >= F.first("meetings")).alias("enough")).where("enough")
+        shared = shared.join(enough.drop("enough"), ["set_key", "sizes"])
+    return shared_regions(shared).where("set_key != home").select("set_key", "home")
+
+
+def id_bit() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(1 << ID_BITS))
+
+
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """Bits at the hashes of ``ids``: a table of fixed size by which tasks skip most
+    other documents.  What it lets through by chance, a join sorts out."""
+    words = ids.groupBy(F.shiftright(id_bit(), 5).cast("int").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(pmod(xxhash64(doc_id), 32)))")).alias("bits"))
+    found = words.toArrow()
+    out = np.zeros(1 << (ID_BITS - 5), np.uint32)
+    out[found.column("word").to_numpy()] = found.column("bits").to_numpy()
+    return out
 
 
 def shared_with(codes: np.ndarray, owner: np.ndarray, m: int, chosen: np.ndarray) -> np.ndarray:
@@ -225,12 +250,15 @@ def family_links(docs: DataFrame, members: DataFrame, width: int, percent: int)
     blocks = F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
     members = members.join(weight.select("family", blocks.alias("blocks")), "family").drop("n_shingles")
 
+    wanted = id_filter(members)
+
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            bit = batch.column("bit").to_numpy()
+            batch = batch.filter(pa.array((wanted[bit >> 5] >> (bit & 31).astype(np.uint32)) & 1 == 1))
             found = list(sets_of(batch, width))
-            right = pa.array([set_key(s) == k for s, k in zip(found, batch.column("set_key").to_pylist(), strict=True)], pa.bool_())
-            columns = [batch.column(c) for c in ("family", "blocks", "set_key")] + [pa.array([s.tobytes() for s in found], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["family", "blocks", "set_key", "shingles"]).filter(right)
+            columns = [batch.column("doc_id"), pa.array(map(set_key, found), pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "set_key", "shingles"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links(keys: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
@@ -253,9 +281,10 @@ def family_links(docs: DataFrame, members: DataFrame, width: int, percent: int)
             yield links(keys, sets)
 
     sets = (
-        members.join(binary_texts(docs), "doc_id")
-        .select("family", "blocks", "set_key", "text")
-        .mapInArrow(read_sets, "family long, blocks int, set_key long, shingles binary")
+        binary_texts(docs)
+        .withColumn("bit", id_bit())
+        .mapInArrow(read_sets, "doc_id long, set_key long, shingles binary")
+        .join(members, ["doc_id", "set_key"])
         .withColumn("block", F.expr("pmod(set_key, blocks)"))
         .withColumn("partner", F.expr("explode(if(blocks = 1, array(0), filter(sequence(0, blocks - 1), x -> x != block)))"))
         .select("family", F.least("block", "partner").alias("one"), F.greatest("block", "partner").alias("other"), "set_key", "shingles")
