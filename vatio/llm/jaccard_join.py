@@ -229,10 +229,13 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
                     join(members[inside], codes[own], place[owner[own]])
                 return
         common = shared_by_all(codes, owner, m)
-        linked = (100 + percent) * common.astype(np.int64) >= percent * (size[:, None] + size)
+        linked = np.empty((m, m), bool)
+        strips = [slice(at, at + 256) for at in range(0, m, 256)]  # wide numbers for a few rows at a time
+        for rows in strips:
+            linked[rows] = (100 + percent) * common[rows].astype(np.int64) >= percent * (size[rows, None] + size)
         np.fill_diagonal(linked, True)
         while True:
-            least = np.where(linked, label[members], len(sets)).min(axis=1)
+            least = np.concatenate([np.where(linked[rows], label[members], len(sets)).min(axis=1) for rows in strips])
             if (least == label[members]).all():
                 return
             for old, new in sorted({(o, n) for o, n in zip(label[members].tolist(), least.tolist(), strict=True) if o != n}):
