@@ -100,7 +100,7 @@ def parser() -> argparse.ArgumentParser:
     i.add_argument("--brokers", default="localhost:9092")
     i.add_argument("--topic", default="meter-readings")
     i.add_argument("--topic-path", help="read a Parquet folder of topic records instead of a broker")
-    i.add_argument("--max-records", type=int, help="records per micro-batch at most")
+    i.add_argument("--max-records", type=int, default=5_000_000, help="records per micro-batch at most")
     i.add_argument("--min-partitions", type=int, help="Spark partitions per micro-batch at least")
     i.add_argument("--readings")
     i.add_argument("--rejects")

@@ -3,15 +3,14 @@
 Exports come from different tools, so their columns may come in any order
 and carry extra columns.  Spark's CSV reader takes one header for all files,
 so the files are grouped by their header line first and each group is read
-with its own column list.  The header of each file is found by a distributed
-scan of the first split of every file; only file paths and header lines
-(metadata, one row per file) reach the driver.
+with its own column list.  For that the driver reads the first line of each
+file, and nothing more of it.
 """
 
 from __future__ import annotations
 
 import re
-from urllib.parse import urlparse
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,34 +32,22 @@ def _split_header(line: str) -> list[str]:
     return [name.strip().strip('"') for name in line.lstrip("\ufeff").rstrip("\r").split(",")]
 
 
-def _file_key(uri: str) -> tuple[str, str, str]:
-    """A file URI compared by scheme, host and path ("file:/x" equals
-    "file:///x")."""
-    parts = urlparse(uri)
-    return parts.scheme, parts.netloc, parts.path
+def file_headers(spark: SparkSession, root: str) -> dict[str, str | None]:
+    """The first line of each ``*.csv`` file below ``root`` by its path, null for
+    an empty file.  Only the start of each file is read, many at a time."""
+    files = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(root).inputFiles()
+    java, settings = spark._jvm, spark._jsc.hadoopConfiguration()
 
+    def first_line(file: str) -> str | None:
+        path = java.org.apache.hadoop.fs.Path(java.java.net.URI(file))
+        reader = java.java.io.BufferedReader(java.java.io.InputStreamReader(path.getFileSystem(settings).open(path), "UTF-8"))
+        try:
+            return reader.readLine()
+        finally:
+            reader.close()
 
-def _text_reader(spark: SparkSession):
-    return spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
-
-
-def file_headers(spark: SparkSession, root: str) -> DataFrame:
-    """One row per CSV file below ``root``: its path and header line."""
-    lines = (
-        _text_reader(spark)
-        .text(root)
-        .select(
-            "value",
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("start"),
-            F.monotonically_increasing_id().alias("mid"),
-        )
-    )
-    return (
-        lines.where(F.col("start") == 0)
-        .groupBy("path")
-        .agg(F.min_by("value", "mid").alias("header"))
-    )
+    with ThreadPoolExecutor(32) as pool:
+        return dict(zip(files, pool.map(first_line, files), strict=True))
 
 
 def read_history_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -72,23 +59,18 @@ def read_history_csv(spark: SparkSession, root: str) -> DataFrame:
     ``fecha`` or ``casa_id``.
     """
     prepare_session(spark)
-    headers = file_headers(spark, root).collect()
+    headers = file_headers(spark, root)
     if not headers:
         raise HistoryFormatError(f"no CSV files below {root}")
-    # An empty file gives no split, so no scan ever sees it; the file listing
-    # (paths only, from the file index) does.
-    seen = {_file_key(row["path"]) for row in headers}
-    listed = _text_reader(spark).text(root).inputFiles()
-    blank = [path for path in listed if _file_key(path) not in seen]
-    if blank:
-        raise HistoryFormatError(f"{blank[0]} has no header line")
     layouts: dict[tuple[str, ...], list[str]] = {}
-    for row in headers:
-        names = tuple(_split_header(row["header"] or ""))
+    for path, header in headers.items():
+        if header is None:
+            raise HistoryFormatError(f"{path} has no header line")
+        names = tuple(_split_header(header))
         missing = [c for c in REQUIRED_HEADER if c not in names]
         if missing:
-            raise HistoryFormatError(f"{row['path']} lacks column(s) {', '.join(missing)}")
-        layouts.setdefault(names, []).append(row["path"])
+            raise HistoryFormatError(f"{path} lacks column(s) {', '.join(missing)}")
+        layouts.setdefault(names, []).append(path)
     root_name = root.rstrip("/")
     parts = []
     for names, paths in sorted(layouts.items()):
