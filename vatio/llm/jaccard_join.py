@@ -8,8 +8,9 @@ each other always meet in some region:
 1. The first pivots are single shingles.  A set lies near each shingle it holds,
    and by the threshold linked sets must share a number of their least common
    ones.  Each set goes to just those regions, and a set that meets others of
-   its size in too few of them can't be linked to any.  Frequencies of all shingles, counted in a
-   table of fixed size, keep common passages out of these regions.
+   its size in too few of them can't be linked to any.  Frequencies of all
+   shingles, counted in a table of fixed size, keep common passages out of these
+   regions.
 2. Regions that share sets form families.  A family is cut into blocks of bounded
    size and every two blocks meet in one task.
 3. There, documents act as pivots: each set goes to its nearest pivot, and also
@@ -107,6 +108,7 @@ def region_entries(docs: DataFrame, frequency: np.ndarray, width: int, percent:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
+        class_width = np.log(100 / percent) + 1e-6  # a little wider, so that rounding can't part linked sizes
         for batch in batches:
             pivots, keys, meetings, classes = ([np.zeros(0, t)] for t in (np.uint64, np.int64, np.int32, np.int32))
             for shingles in sets_of(batch, width):
@@ -120,7 +122,7 @@ def region_entries(docs: DataFrame, frequency: np.ndarray, width: int, percent:
                 pivots.append(shingles[rarest])
                 keys.append(np.full(len(rarest), key))
                 meetings.append(np.full(len(rarest), shared // 20 + 1, np.int32))
-                classes.append(np.full(len(rarest), np.log(len(shingles)) / np.log(100 / percent), np.int32))
+                classes.append(np.full(len(rarest), np.log(len(shingles)) / class_width, np.int32))
             columns = [np.concatenate(pivots).view(np.int64), *map(np.concatenate, (keys, meetings, classes))]
             yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["pivot", "set_key", "meetings", "size_class"])
 
@@ -156,8 +158,8 @@ def id_bit() -> Column:
 def id_filter(ids: DataFrame) -> np.ndarray:
     """Bits at the hashes of ``ids``: a table of fixed size by which tasks skip most
     other documents.  What it lets through by chance, a join sorts out."""
-    words = ids.groupBy(F.shiftright(id_bit(), 5).cast("int").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(pmod(xxhash64(doc_id), 32)))")).alias("bits"))
-    found = words.toArrow()
+    bit = F.expr("shiftleft(1L, int(pmod(xxhash64(doc_id), 32)))")
+    found = ids.groupBy(F.shiftright(id_bit(), 5).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     out = np.zeros(1 << (ID_BITS - 5), np.uint32)
     out[found.column("word").to_numpy()] = found.column("bits").to_numpy()
     return out
