@@ -37,5 +37,25 @@ def test_blocked_templates_reach_unlisted_urls(spark):
     assert {verdicts[u] for u in urls if "/ads/" not in u or "other" in u} == {"allow"}
 
 
+def test_listed_folders_leave_unlisted_ones_alone(spark):
+    """A made-up host with two blocked folders and any number of others."""
+    for others in (40, 60):
+        urls = [f"http://a.net/{folder}/item-{n}" for folder in ("es", "fr") for n in range(60)]
+        urls += [f"http://a.net/{chr(0x4E00 + k)}/item-{n}" for k in range(others) for n in range(5)]
+        pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+        blocked = {urls[r["page_id"]] for r in url_filter.judge_urls(pages).where("verdict = 'block'").collect()}
+        assert blocked == set(urls[:120])
+
+
+def test_branches_are_compared_on_labelled_urls(spark):
+    """Made-up folders: neither has enough listed pages alone, and one is listed in part."""
+    rules = (url_filter.Rule("block", "spam.org/ads/1"), url_filter.Rule("block", "spam.org/promo/"))
+    urls = [f"http://spam.org/ads/{n}" for n in [*range(100, 160), *range(200, 240)]] + [f"http://spam.org/promo/{n}" for n in range(60)]
+    urls += [f"http://spam.org/news/{n}" for n in range(100)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    blocked = {urls[r["page_id"]] for r in url_filter.judge_urls(pages, rules).where("verdict = 'block'").collect()}
+    assert blocked == set(urls[:160])
+
+
 def test_empty_table(spark):
     assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0

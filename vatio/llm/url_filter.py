@@ -1,10 +1,12 @@
 """URL filtering by a tree of path templates for each host.
 
 Listed rules judge the URLs they cover, and those verdicts label the rest.  Per
-host, paths form a tree.  Level by level, digits and segments with very many
-alternatives become wildcards, and sibling branches whose blocked shares don't
-differ statistically are merged.  A template is rejected when, among its labelled
-URLs, the smoothed share of blocked ones is high.
+host, paths form a tree.  Level by level, digits and rare segments become
+wildcards.  Frequent segments keep their names, except that siblings with mostly
+labelled URLs are merged when the blocked shares among those don't differ
+statistically.  A template is rejected when most of its URLs are labelled and the
+smoothed share of blocked ones among them is high: lists name what to block, so a
+few listed URLs say little about many unlisted ones.
 """
 
 from __future__ import annotations
@@ -41,7 +43,8 @@ RULES = (
     Rule("block", "net/fr/"),
 )
 MAX_DEPTH = 8
-MAX_BRANCHES = 50
+RARE_URLS = 10
+LABELLED_SHARE = 0.5
 MERGE_Z = 2.0
 PRIOR_URLS = 20
 REJECT_PURITY = 0.9
@@ -75,6 +78,11 @@ def path_segments(path: Column) -> Column:
     return F.split(F.regexp_replace(F.regexp_replace(path, r"^/", ""), r"[0-9]+", "#"), "/", MAX_DEPTH)
 
 
+def mostly_labelled(labelled: Column, urls: Column) -> Column:
+    """Whether labels cover enough of the URLs to speak for the others."""
+    return labelled > LABELLED_SHARE * urls
+
+
 def template_tree(paths: DataFrame) -> DataFrame:
     """The template of each distinct ``host`` and ``segments`` in ``paths``, which
     counts its URLs in ``urls``, the labelled ones in ``labelled`` and the blocked
@@ -85,24 +93,26 @@ def template_tree(paths: DataFrame) -> DataFrame:
     for level in range(depth):
         leaves = leaves.withColumn("segment", F.get("segments", F.lit(level)))
         branches = leaves.where("segment is not null").groupBy("host", "template", "segment").agg(*totals)
-        width = branches.groupBy("host", "template").agg(F.count(F.lit(1)).alias("width"))
-        branches = branches.join(width, ["host", "template"])
-        wide = branches.where(F.col("width") > MAX_BRANCHES).select("host", "template", "segment", F.lit("*").alias("name"))
-
-        siblings = Window.partitionBy("host", "template").orderBy(F.col("blocked") / F.col("urls"), "segment")
-        pooled = (F.col("blocked") + F.lag("blocked").over(siblings)) / (F.col("urls") + F.lag("urls").over(siblings))
-        gap = F.col("blocked") / F.col("urls") - F.lag("blocked").over(siblings) / F.lag("urls").over(siblings)
-        error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("urls") + 1 / F.lag("urls").over(siblings)))
+        rare = F.col("urls") < RARE_URLS
+        compared = ~rare & mostly_labelled(F.col("labelled"), F.col("urls"))
+        single = branches.where(~compared).select("host", "template", "segment", F.when(rare, "*").otherwise(F.col("segment")).alias("name"))
+
+        siblings = Window.partitionBy("host", "template").orderBy(F.col("blocked") / F.col("labelled"), "segment")
+        pooled = (F.col("blocked") + F.lag("blocked").over(siblings)) / (F.col("labelled") + F.lag("labelled").over(siblings))
+        gap = F.col("blocked") / F.col("labelled") - F.lag("blocked").over(siblings) / F.lag("labelled").over(siblings)
+        error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("labelled") + 1 / F.lag("labelled").over(siblings)))
         merged = (
-            branches.where(F.col("width") <= MAX_BRANCHES)
+            branches.where(compared)
             .withColumn("apart", F.coalesce((gap > MERGE_Z * error).cast("int"), F.lit(0)))
             .withColumn("family", F.sum("apart").over(siblings))
         )
         family = Window.partitionBy("host", "template", "family")
-        names = F.array_join(F.sort_array(F.collect_set("segment").over(family)), "|")
-        merged = merged.select("host", "template", "segment", names.alias("name"))
+        others = F.count(F.lit(1)).over(family) - 1
+        # Not all names are joined: a family can have very many members.
+        name = F.concat(F.min("segment").over(family), F.when(others > 0, F.concat(F.lit("|+"), others)).otherwise(""))
+        merged = merged.select("host", "template", "segment", name.alias("name"))
         leaves = (
-            leaves.join(wide.union(merged), ["host", "template", "segment"], "left")
+            leaves.join(single.union(merged), ["host", "template", "segment"], "left")
             .withColumn("template", F.when(F.col("name").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), "name")))
             .drop("segment", "name")
         )
@@ -126,7 +136,8 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     leaves = template_tree(materialize(paths, "url-paths"))
     # Half of the prior URLs count as blocked, so without labels nothing is rejected.
     purity = (F.sum("blocked") + PRIOR_URLS / 2) / (F.sum("labelled") + PRIOR_URLS)
-    judged = leaves.groupBy("host", "template").agg(F.when(purity >= REJECT_PURITY, "block").otherwise("allow").alias("learnt"))
+    rejected = mostly_labelled(F.sum("labelled"), F.sum("urls")) & (purity >= REJECT_PURITY)
+    judged = leaves.groupBy("host", "template").agg(F.when(rejected, "block").otherwise("allow").alias("learnt"))
     judged = leaves.join(judged, ["host", "template"]).select("host", "segments", "template", "learnt")
     return parts.join(judged, ["host", "segments"]).select(
         "page_id", "host", "path", "listed.rule", F.coalesce("listed.verdict", "learnt").alias("verdict"), "template"
