@@ -19,6 +19,20 @@ def test_every_small_change_changes_the_root():
     assert len({merkle.fingerprint(t)[:32] for t in texts}) == len(texts)
 
 
+def test_short_paragraphs_keep_their_unchanged_part():
+    """Made-up texts of one paragraph: words, one word, a repeated word, no spaces."""
+    chinese = ["".join(chr(0x4E00 + ord(c) * 7 + i) for i, c in enumerate(words(seed, 12))) for seed in range(100)]
+    texts = [words(seed, n) for seed in range(100) for n in (1, 5, 12, 30)] + chinese + ["word " * n for n in (3, 20, 200)]
+    shares = []
+    for text in texts:
+        kept = text[: len(text) - len(text) // 3]
+        shares.append(merkle.likeness(merkle.fingerprint(text), merkle.fingerprint(kept + "X" * (len(text) // 3))))
+    assert min(shares) > 0
+    assert sum(shares) / len(shares) > 0.4
+    late = [merkle.likeness(merkle.fingerprint(t), merkle.fingerprint("X" + t)) for t in chinese]
+    assert sum(late) / len(late) > 0.5
+
+
 def test_next_documents_match_plain_order(spark):
     texts = odd_texts()
     ids = [1_000 - 7 * i for i in range(len(texts))]

@@ -2,12 +2,16 @@
 
 A document consists of sections, a section of paragraphs (lines), a paragraph of
 pieces of a few words.  Ends of pieces and sections are set by the text around
-them, not by counting, so an edit changes only the branches it touches.  The root
+them, so an edit changes only the branches it touches.  Pieces can end after any
+byte, as not all scripts have spaces, and are shorter near a paragraph's start, so
+that short texts have several too.  Only a stretch without ends, such as a
+repeated word, is cut by counting from the end before it.  The root
 is a digest of the sections' digests: equal roots mean equal texts, and where
 roots differ, the branches that differ locate the edits.
 
 A fingerprint reads ``root:section/section/...`` with the digests of a section's
-pieces, eight hex digits each, and a dot between paragraphs.
+pieces, eight hex digits each, and a dot between paragraphs.  The last digit of a
+piece is the logarithm of its length.
 """
 
 from __future__ import annotations
@@ -22,10 +26,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vatio.llm.hashing import range_hash, running_sum
+from vatio.llm.hashing import MASK, range_hash, running_sum
 from vatio.llm.tables import corpus_table, materialize
 
-PIECE_WORDS = 12
+PIECE_BYTES = 64
+LONGEST_PIECE = 2 * PIECE_BYTES
 SECTION_PARAGRAPHS = 4
 
 
@@ -34,12 +39,20 @@ def fingerprint(text: str) -> str:
     data = np.frombuffer(text.encode() + b"\n", np.uint8)
     total = running_sum(data)
     lines = np.flatnonzero(data == 10) + 1
-    gaps = np.flatnonzero(data == 32) + 1
-    gaps = gaps[range_hash(total, np.maximum(gaps - 8, 0), gaps) % np.uint64(PIECE_WORDS) == 0]
-    ends = np.union1d(lines, gaps)
-    pieces = range_hash(total, np.append(0, ends[:-1]), ends)
-    names = (pieces >> np.uint64(32)).astype(">u4").tobytes().hex()
-    closing = range_hash(total, np.append(0, lines[:-1]), lines) % np.uint64(SECTION_PARAGRAPHS) == 0
+    begins = np.append(0, lines[:-1])
+    here, begin = np.arange(1, len(data) + 1), np.repeat(begins, lines - begins)
+    # The chance of an end is two in the distance from the paragraph's start.
+    limit = np.uint64(MASK) // np.clip((here - begin) // 2, 1, PIECE_BYTES).astype(np.uint64)
+    ends = np.union1d(lines, here[range_hash(total, np.maximum(here - 8, begin), here) <= limit])
+    starts = np.append(0, ends[:-1])
+    long = ends - starts > LONGEST_PIECE
+    cuts = [np.arange(a + LONGEST_PIECE, b, LONGEST_PIECE) for a, b in zip(starts[long], ends[long], strict=True)]
+    ends = np.union1d(ends, np.concatenate([ends[:0], *cuts]))
+    starts = np.append(0, ends[:-1])
+    pieces = range_hash(total, starts, ends)
+    sizes = np.log2(ends - starts).astype(np.uint64)
+    names = ((pieces >> np.uint64(32)) & ~np.uint64(15) | sizes).astype(">u4").tobytes().hex()
+    closing = range_hash(total, begins, lines) % np.uint64(SECTION_PARAGRAPHS) == 0
     closing[-1] = True
     sections, paragraphs, first, nodes = [], [], 0, hashlib.sha256()
     opened = 0
@@ -58,12 +71,17 @@ def branches(print_: str) -> list[str]:
     return print_.partition(":")[2].replace("/", ".").split(".")
 
 
+def weight(pieces: Counter) -> int:
+    """About how much text the pieces hold, by the logarithms of their lengths."""
+    return sum(n << int(piece[-1], 16) for piece, n in pieces.items())
+
+
 def likeness(one: str, other: str) -> float:
-    """Share of pieces that two trees have in common: 1 for equal texts."""
+    """About the share of text in pieces that two trees have in common: 1 for equal texts."""
     if one[:32] == other[:32]:
         return 1.0
     a, b = (Counter(p[i : i + 8] for p in branches(x) for i in range(0, len(p), 8)) for x in (one, other))
-    return 2 * (a & b).total() / (a.total() + b.total())
+    return 2 * weight(a & b) / (weight(a) + weight(b))
 
 
 def changed_paragraphs(before: str, after: str) -> list[int]:
@@ -131,7 +149,11 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
     order = F.col("doc_id").desc_nulls_last()
     ranges = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").repartitionByRange(order).sortWithinPartitions(order, "text")
-    walked = materialize(ranges.mapInArrow(walk, f"{RESULT_SCHEMA}, part int, border string, text string"), "fingerprints")
+    walked = ranges.mapInArrow(walk, f"{RESULT_SCHEMA}, part int, border string, text string")
+    # Both fingerprints share most pieces, so they compress well side by side.
+    paired = walked.withColumn("fingerprint", F.concat("fingerprint", F.lit(" "), "edited_fingerprint")).drop("edited_fingerprint")
+    both = F.split("fingerprint", " ")
+    walked = materialize(paired, "fingerprints").withColumns({"fingerprint": F.get(both, F.lit(0)), "edited_fingerprint": F.get(both, F.lit(1))})
     firsts = walked.where("border = 'first'")
     parts = firsts.select("part", F.lead("part").over(Window.orderBy("part")).alias("next_part"), F.min("part").over(Window.partitionBy(F.lit(0))).alias("least"))
     following = firsts.select(F.col("part").alias("next_part"), F.col("text").alias("next_text"))
