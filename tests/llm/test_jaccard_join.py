@@ -63,5 +63,13 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 1, 2, 3]
 
 
+def test_texts_that_share_an_id_are_judged_on_their_own(spark):
+    one, two, three, clean = (words(s, 100) for s in (30, 31, 32, 33))
+    texts = [one, edited(one, 1, 1), clean, two, edited(two, 1, 2), three, three]
+    kept = [r["text"] for r in jaccard_join.drop_similar(documents(spark, texts, [1, 2, 2, 3, 3, 4, 4])).collect()]
+    assert len(kept) == 4
+    assert {one, clean, three} < set(kept)
+
+
 def test_empty_table(spark):
     assert jaccard_join.similar_documents(documents(spark, ["a"]).where("false")).count() == 0

@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vatio.llm.components import connected_components
@@ -60,8 +60,8 @@ def sets_of(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
 
 
 def profile(docs: DataFrame, width: int) -> DataFrame:
-    """A row for each document (``doc_id``, ``n_shingles``, ``set_key``), and for
-    each task the number of shingles in every cell (``part``, ``counts``)."""
+    """A row for each document (``doc_id``, ``n_shingles``, ``set_key``, ``text_key``),
+    and for each task the number of shingles in every cell (``part``, ``counts``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << CELL_BITS, np.int64)
@@ -73,17 +73,18 @@ def profile(docs: DataFrame, width: int) -> DataFrame:
                 seen.append(cells(shingles))
             counts += np.bincount(np.concatenate(seen), minlength=len(counts)) if seen else 0
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.nulls(len(sizes), pa.int32()), pa.nulls(len(sizes), pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_key", "part", "counts"],
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.nulls(len(sizes), pa.int32()), pa.nulls(len(sizes), pa.list_(pa.int64())), batch.column("text_key")],
+                names=["doc_id", "n_shingles", "set_key", "part", "counts", "text_key"],
             )
         parts = list(counts.reshape(-1, PART_CELLS)) if counts.any() else []
         none = pa.nulls(len(parts), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [none, none, none, pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.list_(pa.int64()))],
-            names=["doc_id", "n_shingles", "set_key", "part", "counts"],
+            [none, none, none, pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.list_(pa.int64())), none],
+            names=["doc_id", "n_shingles", "set_key", "part", "counts", "text_key"],
         )
 
-    return binary_texts(docs).mapInArrow(run, "doc_id long, n_shingles long, set_key long, part int, counts array<long>")
+    keyed = binary_texts(docs).withColumn("text_key", F.xxhash64("text"))
+    return keyed.mapInArrow(run, "doc_id long, n_shingles long, set_key long, part int, counts array<long>, text_key long")
 
 
 def cell_frequencies(profiled: DataFrame) -> np.ndarray:
@@ -298,18 +299,10 @@ def family_links(docs: DataFrame, members: DataFrame, width: int, percent: int)
     return sets.repartition(*meeting).sortWithinPartitions(*meeting, "set_key").mapInArrow(meet, "a long, b long")
 
 
-def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
-    """The group of near duplicates of every row of ``docs``.
-
-    Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
-    ``doc_id`` reachable by links.  Documents link when the Jaccard similarity of
-    their ``width``-word shingle sets is at least ``percent`` / 100.  A text with
-    fewer words is one shingle; null and empty texts, and texts without words,
-    have no shingles and link with nothing.  A row without ``doc_id`` links with
-    nothing and has no component.  Repeated rows get the same answer.
-    """
+def group_sets(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The profile of every row, and the group (``root``) of every shingle set."""
     profiled = materialize(profile(docs, width), "shingle-profile")
-    documents = profiled.where("part is null").select("doc_id", "n_shingles", "set_key")
+    documents = profiled.where("part is null").select("doc_id", "n_shingles", "set_key", "text_key")
     usable = docs.where("doc_id is not null")
     sets = documents.where("doc_id is not null and set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")
@@ -320,7 +313,20 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     groups = connected_components(family_links(usable, members, width, percent))
     root = F.coalesce("root", "set_key")
     rooted = sets.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").select("set_key", "doc_id", root.alias("root"))
-    rooted = materialize(rooted, "shingle-groups")
+    return documents, materialize(rooted, "shingle-groups")
+
+
+def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
+    """The group of near duplicates of every row of ``docs``.
+
+    Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
+    ``doc_id`` reachable by links.  Documents link when the Jaccard similarity of
+    their ``width``-word shingle sets is at least ``percent`` / 100.  A text with
+    fewer words is one shingle; null and empty texts, and texts without words,
+    have no shingles and link with nothing.  A row without ``doc_id`` links with
+    nothing and has no component.  Repeated rows get the same answer.
+    """
+    documents, rooted = group_sets(docs, width, percent)
     least = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     components = rooted.join(least, "root").select("set_key", "component_id")
     return documents.join(components, "set_key", "left").select(
@@ -329,11 +335,27 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
 
 
 def drop_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with
-    the smallest ``doc_id``; rows without ``doc_id`` stay.  Columns are unchanged."""
-    groups = similar_documents(docs, width, percent)
-    dropped = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of near duplicates, one with the smallest
+    ``doc_id``; rows without ``doc_id`` or words stay.  Columns are unchanged.
+
+    Rows are told apart by ``doc_id`` and text, so texts that share an id are
+    judged on their own."""
+    documents, rooted = group_sets(docs, width, percent)
+    members = documents.where("doc_id is not null").join(rooted.select("set_key", "root"), "set_key")
+    row = F.struct("doc_id", "text_key")
+    leaders = members.groupBy("root").agg(F.min(row).alias("leader"))
+    judged = members.join(leaders, "root").groupBy("doc_id", "text_key").agg(F.first(row == F.col("leader")).alias("leads"), F.count(F.lit(1)).alias("n"))
+    judged = materialize(judged.where("not leads or n > 1").select(F.col("doc_id").alias("owner"), "text_key", "leads"), "similar-rows")
+
+    text_key = F.xxhash64(F.col("text").cast("string").cast("binary"))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col("doc_id").cast("long").alias("owner"), text_key.alias("text_key"))
+    keys = ["owner", "text_key"]
+    kept = rows.join(judged, keys, "left_anti").select("row.*")
+    repeated = judged.where("leads")
+    if repeated.isEmpty():
+        return kept
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.lit(0)))
+    return kept.union(rows.join(repeated, keys).withColumn("place", place).where("place = 1").select("row.*"))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
