@@ -7,8 +7,6 @@ rules it relies on hold whatever session it is handed:
   hours of the stored instants);
 * a JSON object with a repeated key keeps the last value, as JSON parsers in
   the producers do;
-* streamed sessions are merged within each task before the shuffle, so a busy
-  house reaches its task as a few sessions;
 * adaptive execution is on, so shuffle partitions are coalesced or split at
   run time (skewed houses, tiny days).
 """
@@ -26,7 +24,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 

@@ -77,23 +77,25 @@ def temperature_gap_fill(readings: DataFrame) -> DataFrame:
     # The cut keeps every later step on the same partitions.
     rows = rows.repartitionByRange("id_casa", "ts", "id").withColumn("bucket", F.spark_partition_id()).checkpoint()
     point = F.when(F.col("valid").isNotNull(), F.struct(F.col("ts").alias("t"), F.col("valid").alias("v")))
-    w = Window.partitionBy("id_casa", "bucket").orderBy("ts", "id")
+    # Both windows grow from their first row on; one that shrinks towards its last
+    # row would be added up anew for each row.
+    part = Window.partitionBy("id_casa", "bucket").rowsBetween(Window.unboundedPreceding, -1)
     local = rows.select(
         "*",
-        F.last(point, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("p_in"),
-        F.first(point, ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing)).alias("n_in"),
+        F.last(point, ignorenulls=True).over(part.orderBy("ts", "id")).alias("p_in"),
+        F.last(point, ignorenulls=True).over(part.orderBy(F.desc("ts"), F.desc("id"))).alias("n_in"),
     ).where(F.col("temperatura").isNull())
     # One row per non-empty (house, part) with its first and last valid
     # point (null when the bucket has none); max/min of a struct ignore nulls.
     keyed = F.when(F.col("valid").isNotNull(), F.struct("ts", "id", "valid"))
     edges = rows.groupBy("id_casa", "bucket").agg(F.max(keyed).alias("hi"), F.min(keyed).alias("lo"))
     edge_pt = lambda c: F.when(F.col(c).isNotNull(), F.struct(F.col(f"{c}.ts").alias("t"), F.col(f"{c}.valid").alias("v")))
-    bw = Window.partitionBy("id_casa").orderBy("bucket")
+    house = Window.partitionBy("id_casa").rowsBetween(Window.unboundedPreceding, -1)
     carry = edges.select(
         "id_casa",
         "bucket",
-        F.last(edge_pt("hi"), ignorenulls=True).over(bw.rowsBetween(Window.unboundedPreceding, -1)).alias("p_out"),
-        F.first(edge_pt("lo"), ignorenulls=True).over(bw.rowsBetween(1, Window.unboundedFollowing)).alias("n_out"),
+        F.last(edge_pt("hi"), ignorenulls=True).over(house.orderBy("bucket")).alias("p_out"),
+        F.last(edge_pt("lo"), ignorenulls=True).over(house.orderBy(F.desc("bucket"))).alias("n_out"),
     )
     filled = local.join(carry, ["id_casa", "bucket"], "left")
     prev = F.coalesce(F.col("p_in"), F.col("p_out"))

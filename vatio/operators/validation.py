@@ -43,20 +43,31 @@ def _typed_ok(t: Column, typed: Column, key: str) -> Column:
     return (t == "VOID") | typed.isNotNull()
 
 
-def parse_messages(df: DataFrame, text_col: str = "text") -> DataFrame:
+def parse_messages(df: DataFrame, text_col: str = "text", earlier_forms: bool = False) -> DataFrame:
     """Add ``_v`` (the parsed message) and ``_obj`` (its top-level object,
     null for other values) to ``df``.  The session is prepared first, so a
     repeated key keeps its last value however the operator is called."""
     prepare_session(df.sparkSession)
-    return df.withColumn("_v", J.parse(F.col(text_col))).withColumn("_obj", J.as_object(F.col("_v")))
+    parsed = df.withColumn("_v", J.parse(F.col(text_col)))
+    if earlier_forms:
+        inner = J.field(F.col("_v"), "data")
+        parsed = parsed.withColumn("_v", F.when(J.as_object(inner).isNotNull(), inner).otherwise(F.col("_v")))
+    return parsed.withColumn("_obj", J.as_object(F.col("_v")))
 
 
-def type_fields(parsed: DataFrame) -> DataFrame:
+def message_field(key: str, earlier_forms: bool = False) -> Column:
+    """The value of ``key`` in ``_v``, or in earlier forms that of its upper-case
+    name if ``key`` is absent."""
+    value = J.field(F.col("_v"), key)
+    return F.coalesce(value, J.field(F.col("_v"), key.upper())) if earlier_forms else value
+
+
+def type_fields(parsed: DataFrame, earlier_forms: bool = False) -> DataFrame:
     """Add, for each required key k, ``_present_k``, ``_null_k``, ``_ok_k``
     and the typed value ``_typed_k`` to a frame from :func:`parse_messages`."""
     fields = parsed
     for k in PAYLOAD_FIELDS:
-        fields = fields.withColumn(f"_fv_{k}", J.field(F.col("_v"), k))
+        fields = fields.withColumn(f"_fv_{k}", message_field(k, earlier_forms))
     typed = fields.select(
         "*",
         *[J.json_type(F.col(f"_fv_{k}")).alias(f"_ft_{k}") for k in PAYLOAD_FIELDS],
@@ -93,9 +104,8 @@ def reason_column() -> Column:
     )
 
 
-def fecha_text(v: Column) -> Column:
-    """The lower-case ``fecha`` key when it holds a string, else null."""
-    fv = J.field(v, "fecha")
+def fecha_text(fv: Column) -> Column:
+    """The value of the ``fecha`` key when it holds a string, else null."""
     return F.when(J.json_type(fv) == "STRING", F.try_variant_get(fv, "$", "string"))
 
 
@@ -113,16 +123,18 @@ def settle(df: DataFrame, keep: list[str], computed: list[Column]) -> DataFrame:
     return df.select(*keep, F.inline(F.array(F.struct(*computed))))
 
 
-def validate_messages(df: DataFrame, text_col: str = "text") -> DataFrame:
+def validate_messages(df: DataFrame, text_col: str = "text", earlier_forms: bool = False) -> DataFrame:
     """Add ``reason``, the six typed payload columns, ``fecha`` and
     ``event_ts`` to a frame holding message text in ``text_col``.
 
     The payload columns and ``event_ts`` are null when ``reason`` is set.
+    ``earlier_forms`` also accepts readings nested under ``data`` and upper-case
+    keys, as earlier producers sent them.
     """
     keep = [c for c in df.columns if c not in VALIDATION_COLUMNS or c == text_col]
-    work = type_fields(parse_messages(df, text_col))
+    work = type_fields(parse_messages(df, text_col, earlier_forms), earlier_forms)
     work = work.withColumn("_reason", reason_column())
-    work = work.withColumn("_fecha", fecha_text(F.col("_v")))
+    work = work.withColumn("_fecha", fecha_text(message_field("fecha", earlier_forms)))
     ok = F.col("_reason").isNull()
     computed = [F.col("_reason").alias("reason")]
     computed += [F.when(ok, F.col(f"_typed_{k}")).alias(k) for k in PAYLOAD_FIELDS]
@@ -198,10 +210,24 @@ def json_decode(records: DataFrame) -> DataFrame:
     )
 
 
+def message_field_profile(records: DataFrame) -> DataFrame:
+    """The top-level keys of all message objects by JSON kind: in how many records,
+    and when first and last.  Keys count as exact text; ``known`` marks the seven
+    that readings use.  A repeated key counts once, by its last value."""
+    prepare_session(records.sparkSession)
+    entries = records_text(records).select("timestamp", F.explode(J.as_object(J.parse(F.col("text")))).alias("field", "value"))
+    return (
+        entries.select("field", J.kind(F.col("value")).alias("kind"), "timestamp")
+        .groupBy("field", "kind")
+        .agg(F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+        .withColumn("known", F.col("field").isin(*PAYLOAD_FIELDS, "fecha"))
+    )
+
+
 def event_time_parse(records: DataFrame) -> DataFrame:
     """The ``fecha`` text and parsed measurement time of every record whose
     value is a JSON object."""
-    work = parse_messages(records_text(records), "text").withColumn("_fecha", fecha_text(F.col("_v")))
+    work = parse_messages(records_text(records), "text").withColumn("_fecha", fecha_text(message_field("fecha")))
     out = settle(work, ["partition", "offset"], [
         F.col("_obj").isNotNull().alias("is_object"),
         F.col("_fecha").alias("fecha"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vatio.operators import history
+from vatio.operators import curves, history
 from vatio.sources.tables import read_table
 
 
@@ -40,3 +40,8 @@ def house_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chronological_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All rows numbered by measurement time, missing times last."""
     return history.chronological_sort(_history(spark, tables_dir))
+
+
+def quarter_hour_load(spark: SparkSession, tables_dir: str, max_gap_hours: float = 2) -> DataFrame:
+    """Quarter-hour load curve of each house, short gaps estimated and marked."""
+    return curves.quarter_hour_load(_history(spark, tables_dir), max_gap_hours)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vatio.operators import energy, models, quality
+from vatio.operators import curves, energy, models, quality
 from vatio.sources.tables import read_table
 
 
@@ -126,3 +126,8 @@ def consumption_forecast(spark: SparkSession, tables_dir: str, split: str = "202
     model = forecast.fit(readings.where(F.col("ts") < cut))
     model.save(model_dir or new_run_dir(spark, "consumption_forecast"))
     return model.predict(readings.where(F.col("ts") >= cut))
+
+
+def load_shape_groups(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    """Houses grouped by the shape of their daily consumption and production."""
+    return curves.load_shape_groups(_readings(spark, tables_dir), k)

@@ -10,16 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vatio.config import new_run_dir, prepare_session
+from vatio.functions.times import utc_day
 from vatio.operators import reads
+from vatio.operators.consolidation import consolidate_readings
 from vatio.operators.history import typed_history
 from vatio.operators.inserts import insert_statuses
+from vatio.operators.recovery import recover_rejects
 from vatio.operators.sequence import number_rows
 from vatio.schema import (
     ARCHIVE_TABLE_SCHEMA,
     CONSUMOS_COLUMNS,
     PAYLOAD_FIELDS,
 )
-from vatio.sinks.store import Table
+from vatio.sinks.store import Load, Table
 from vatio.sources.tables import read_table, table_path
 from vatio.sources.topic import TopicSource
 from vatio.streaming.ingest import IngestTargets, ingest_batch, readings_table, rejects_table
@@ -177,17 +180,19 @@ def raw_archive_sink(spark: SparkSession, tables_dir: str, token: str = "archive
 
 
 def append_readings(table: Table, batch: DataFrame, token: str, after_id: int = 0) -> DataFrame:
-    """Append ``batch`` (the six payload fields) to ``table`` as load
-    ``token`` with fresh ids and one arrival time; return the stored rows.
-    Running again with the same token adds nothing."""
+    """Append ``batch`` (the six payload fields and, if known, ``event_ts``) to
+    ``table`` as load ``token`` with fresh ids and one arrival time; return the
+    stored rows.  Running again with the same token adds nothing."""
+    if "event_ts" not in batch.columns:
+        batch = batch.withColumn("event_ts", F.lit(None).cast("timestamp"))
     n = batch.count()
     load = table.begin_load(token, n, after_id=after_id)
-    numbered = number_rows(batch.select(*PAYLOAD_FIELDS), [], out="_n")
+    numbered = number_rows(batch.select(*PAYLOAD_FIELDS, "event_ts"), [], out="_n")
     rows = numbered.select(
         (F.lit(load.first_id) + F.col("_n") - 1).alias("id"),
         *PAYLOAD_FIELDS,
         load.ts().alias("ts"),
-        F.lit(None).cast("timestamp").alias("event_ts"),
+        "event_ts",
     )
     table.write_load(rows, load)
     return table.read_load(token)
@@ -271,3 +276,34 @@ def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
                             rejects=rejects_table(spark, f"{run}/rejects")).create()
     ingest_batch(spark, read_table(spark, tables_dir, "topic_messages"), targets, "topic-batch")
     return targets.rejects.read().select("partition", "offset", "value", "reason", "ts", "day")
+
+
+def reject_recovery(spark: SparkSession, tables_dir: str, target: str | None = None, token: str = "reject-recovery") -> DataFrame:
+    """Recover rejected messages and insert calls that use earlier message forms:
+    store them as readings, and keep the others as rejects with their reason.  The
+    same ``token`` stores nothing again."""
+    run = target or new_run_dir(spark, "reject_recovery")
+    readings, rejects = readings_table(spark, f"{run}/readings").create(), rejects_table(spark, f"{run}/rejects").create()
+    outcome = recover_rejects(read_table(spark, tables_dir, "topic_messages"), read_table(spark, tables_dir, "insert_requests")).persist()
+    try:
+        append_readings(readings, outcome.where("reason is null"), token)
+        # Rejects have no ids; they arrive with the readings of the same load.
+        stamp = readings.begin_load(token, 0)
+        kept = outcome.where("reason is not null").select("partition", "offset", F.col("text").alias("value"), "reason", stamp.ts().alias("ts"))
+        rejects.write_load(kept, Load(token, stamp.ts_micros, 0, 0))
+    finally:
+        outcome.unpersist()
+    record = F.concat_ws(":", F.col("partition").cast("string"), F.col("offset").cast("string"))
+    return outcome.select("source", record.alias("record"), "reason", *PAYLOAD_FIELDS, "event_ts")
+
+
+def reading_consolidation(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Merge history exports, archived messages and the topic into one table, a
+    single reading per house and measurement time, laid out by measurement day."""
+    sources = [read_table(spark, tables_dir, name) for name in ("meter_history", "message_archive", "topic_messages")]
+    target = target or new_run_dir(spark, "reading_consolidation")
+    merged = consolidate_readings(*sources)
+    columns = merged.columns
+    laid = merged.withColumn("day", utc_day(F.col("event_ts"))).repartitionByRange("day", "house")
+    laid.write.mode("errorifexists").partitionBy("day").parquet(target)
+    return spark.read.schema(laid.schema).parquet(target).select(*columns)

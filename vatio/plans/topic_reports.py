@@ -35,6 +35,11 @@ def json_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validation.json_decode(_topic(spark, tables_dir))
 
 
+def message_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fields that producers really send, by name and JSON kind."""
+    return validation.message_field_profile(_topic(spark, tables_dir))
+
+
 def event_time_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measurement time text and parsed time of every message object."""
     return validation.event_time_parse(_topic(spark, tables_dir))

@@ -76,9 +76,10 @@ CONSUMOS_COLUMNS = CONSUMOS_SCHEMA.fieldNames()
 # The partitioned readings table: the stored reading plus measurement time,
 # arrival day and the load that wrote it.
 READINGS_TABLE_SCHEMA = T.StructType(
-    CONSUMOS_SCHEMA.fields
+    CONSUMOS_SCHEMA.fields[:-1]
     + [
         T.StructField("event_ts", T.TimestampType()),
+        T.StructField("ts", T.TimestampType()),
         T.StructField("day", T.DateType()),
         T.StructField("load_id", T.StringType()),
     ]

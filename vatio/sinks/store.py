@@ -124,6 +124,17 @@ class Table:
         """All committed rows.  Filters on ``day`` prune folders."""
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def describe(self, columns: list[str]) -> DataFrame:
+        """The table's ``columns``, one row each: position, name, type, whether
+        the table is partitioned by it, and how many rows hold a value in it."""
+        rows = self.read()
+        described = [
+            F.struct(F.lit(i).alias("position"), F.lit(c).alias("name"), F.lit(rows.schema[c].dataType.simpleString().upper()).alias("type"),
+                     F.lit(c in ("day", "load_id")).alias("partitioned"), F.col(c).alias("filled"))
+            for i, c in enumerate(columns, 1)
+        ]
+        return rows.agg(*[F.count(c).alias(c) for c in columns]).select(F.inline(F.array(*described)))
+
     def _epoch(self) -> int:
         """The current log epoch: the latest finished snapshot (0 if none)."""
         n = self.spark.read.schema("n long").parquet(self._done_path).agg(F.max("n")).first()[0]

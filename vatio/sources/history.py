@@ -9,6 +9,7 @@ file, and nothing more of it.
 
 from __future__ import annotations
 
+import csv
 import re
 from concurrent.futures import ThreadPoolExecutor
 
@@ -27,9 +28,7 @@ class HistoryFormatError(ValueError):
 
 
 def _split_header(line: str) -> list[str]:
-    # Header names are plain words; strip a byte-order mark and the quotes a
-    # spreadsheet may add.
-    return [name.strip().strip('"') for name in line.lstrip("\ufeff").rstrip("\r").split(",")]
+    return next(csv.reader([line.lstrip("\ufeff").rstrip("\r")]), [""])
 
 
 def file_headers(spark: SparkSession, root: str) -> dict[str, str | None]:
@@ -81,6 +80,8 @@ def read_history_csv(spark: SparkSession, root: str) -> DataFrame:
             .option("header", "true")
             .option("enforceSchema", "true")
             .option("mode", "PERMISSIVE")
+            # A quote inside a quoted field is doubled; backslashes are plain text.
+            .option("escape", '"')
             .csv(paths)
         )
         cols = []

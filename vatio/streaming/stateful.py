@@ -2,10 +2,6 @@
 
 Two patterns:
 
-* Windowed state held by Spark (hourly energy, sessions): an event-time
-  watermark bounds the state, and each result row is appended once its window
-  closes.
-
 * A keyed table (dedup): each batch adds the keys that the table doesn't have,
   compared on the measurement days of the batch only, however late they are.
 
@@ -30,16 +26,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vatio.config import prepare_session
 from vatio.functions.times import utc_day, utc_minute
-from vatio.operators.delivery import seconds_between
 from vatio.operators.energy import clean
 from vatio.operators.validation import validate_records
 from vatio.schema import PAYLOAD_FIELDS
 from vatio.sources.topic import TopicSource
 from vatio.streaming.ingest import load_tag
 
-LATE_AFTER = "2 hours"
-LATE_AFTER_SECONDS = 7200.0
-
 
 def accepted_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
     """Validated records of the topic stream that are storable readings with
@@ -48,17 +40,7 @@ def accepted_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
     return v.where(F.col("reason").isNull() & F.col("id_casa").isNotNull() & F.col("event_ts").isNotNull())
 
 
-def _start(df: DataFrame, path: str, checkpoint: str, mode: str = "append", available_now: bool = True,
-           partition_by: list[str] | None = None) -> StreamingQuery:
-    w = df.writeStream.format("parquet").outputMode(mode).option("path", path).option("checkpointLocation", checkpoint)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    if available_now:
-        w = w.trigger(availableNow=True)
-    return w.start()
-
-
-# ------------------------------------------------------------ Spark state
+# ------------------------------------------------------------ keyed tables
 
 
 DEDUP_COLUMNS = ["id_casa", "event_ts", *PAYLOAD_FIELDS[1:]]
@@ -80,13 +62,17 @@ def start_dedup(spark: SparkSession, source: TopicSource, path: str, checkpoint:
     def write(batch: DataFrame, batch_id: int) -> None:
         load = f"{tag}-{batch_id:012d}"
         key = ["event_day", "id_casa", "event_ts"]
-        new = batch.withColumn("event_day", utc_day(F.col("event_ts"))).dropDuplicates(key)
-        # One row for each day in the batch.
-        days = [r["event_day"] for r in new.select("event_day").distinct().collect()]
-        stored = batch.sparkSession.read.schema(schema).parquet(path).where(F.col("event_day").isin(days) & (F.col("load_id") != load))
-        new = new.join(stored.select(*key), key, "left_anti").withColumn("load_id", F.lit(load))
-        (new.select(*schema.fieldNames()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("event_day", "load_id").parquet(path))
+        # Kept, so that the batch is validated once for its days and its rows.
+        rows = batch.withColumn("event_day", utc_day(F.col("event_ts"))).dropDuplicates(key).persist()
+        try:
+            # One row for each day in the batch.
+            days = [r["event_day"] for r in rows.select("event_day").distinct().collect()]
+            stored = batch.sparkSession.read.schema(schema).parquet(path).where(F.col("event_day").isin(days) & (F.col("load_id") != load))
+            new = rows.join(stored.select(*key), key, "left_anti").withColumn("load_id", F.lit(load))
+            (new.select(*schema.fieldNames()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("event_day", "load_id").parquet(path))
+        finally:
+            rows.unpersist()
 
     w = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()
@@ -96,73 +82,6 @@ def read_dedup(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*DEDUP_COLUMNS)
 
 
-@dataclass
-class StreamGroup:
-    """Streaming queries started together and handled as one."""
-
-    queries: list[StreamingQuery]
-
-    def awaitTermination(self) -> None:
-        for q in self.queries:
-            q.awaitTermination()
-
-    def processAllAvailable(self) -> None:
-        for q in self.queries:
-            q.processAllAvailable()
-
-    def stop(self) -> None:
-        for q in self.queries:
-            q.stop()
-
-
-def start_hourly_house_energy(spark: SparkSession, source: TopicSource, path: str, late_path: str,
-                              checkpoint: str, **kw) -> StreamGroup:
-    """Energy per house and measurement hour.  Records arriving more than two
-    hours after their measurement go to the late table; each hour is
-    appended once the two-hour watermark passes it."""
-    prepare_session(spark)
-    rows = accepted_stream(spark, source).withColumn(
-        "_lag", seconds_between(F.col("timestamp"), F.col("event_ts"))
-    )
-    tag = load_tag(checkpoint)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        late = batch.where(F.col("_lag") > LATE_AFTER_SECONDS).select(
-            "partition", "offset", "id_casa", "event_ts", "timestamp", F.lit(f"{tag}-{batch_id}").alias("load_id")
-        )
-        (late.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_id").parquet(late_path))
-
-    late_w = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint + "/late")
-    late_q = (late_w.trigger(availableNow=True) if kw.get("available_now", True) else late_w).start()
-    on_time = rows.where(F.col("_lag") <= LATE_AFTER_SECONDS).withWatermark("event_ts", LATE_AFTER)
-    hourly = on_time.groupBy("id_casa", F.window("event_ts", "1 hour")).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.sum(clean("consumo_kwh")).alias("consumo_kwh"),
-        F.sum(clean("produccion_solar_kwh")).alias("produccion_solar_kwh"),
-    ).select("id_casa", F.col("window.start").alias("window_start"), "readings", "consumo_kwh", "produccion_solar_kwh")
-    return StreamGroup([_start(hourly, path, checkpoint + "/hourly", **kw), late_q])
-
-
-def start_house_sessions(spark: SparkSession, source: TopicSource, path: str, checkpoint: str,
-                         gap: str = "1 hour", **kw) -> StreamingQuery:
-    """Activity sessions per house in measurement time: a new session starts
-    after more than ``gap`` of silence.  Records more than two hours late are
-    left out; a session is appended once the two-hour watermark passes it.
-    Spark's session windows join events strictly closer than the gap, so the
-    gap is widened by one microsecond to join events exactly ``gap`` apart."""
-    prepare_session(spark)
-    rows = accepted_stream(spark, source).where(
-        seconds_between(F.col("timestamp"), F.col("event_ts")) <= LATE_AFTER_SECONDS
-    ).withWatermark("event_ts", LATE_AFTER)
-    sessions = rows.groupBy("id_casa", F.session_window("event_ts", f"{gap} 1 microsecond")).agg(
-        F.min("event_ts").alias("session_start"),
-        F.max("event_ts").alias("session_end"),
-        F.count(F.lit(1)).alias("readings"),
-    ).select("id_casa", "session_start", "session_end", "readings")
-    return _start(sessions, path, checkpoint, **kw)
-
-
 # --------------------------------------------------- totals kept in tables
 #
 # Layout below a totals folder:
