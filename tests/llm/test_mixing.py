@@ -1,3 +1,6 @@
+import random
+import tracemalloc
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +27,31 @@ def test_unreachable_budget_gets_the_best_sum_below():
     assert mixing.fit_budget({10: 2, 4: 1}, 17) == {10: 1, 4: 1}
 
 
+@pytest.mark.parametrize("seed", range(40))
+def test_fit_equals_the_best_of_all_subsets(seed):
+    draw = random.Random(seed)
+    counts = {draw.choice([1, 2, 3, 5, 8, 13, 40, 90]) * draw.choice([1, 7]): draw.randint(1, 3) for _ in range(5)}
+    sums = {0}
+    for length, n in counts.items():
+        sums = {s + length * k for s in sums for k in range(n + 1)}
+    for budget in draw.sample(range(1, max(sums) + 9), min(9, max(sums))):
+        taken = mixing.fit_budget(counts, budget)
+        assert all(0 <= n <= counts[length] for length, n in taken.items())
+        assert sum(length * n for length, n in taken.items()) == max(s for s in sums if s <= budget)
+
+
+def test_one_very_long_document_costs_little():
+    counts = {length: 3 for length in range(5, 900)} | {30_000: 2, 10_000_000: 1}
+    for budget in (1_000_003, 9_999_999, 10_700_001):
+        tracemalloc.start()
+        taken = mixing.fit_budget(counts, budget)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        reached = sum(length * n for length, n in taken.items())
+        assert reached == min(budget, 10_000_000 * (budget > 10_000_000) + sum(n * c for n, c in counts.items() if n < 10_000_000))
+        assert peak < 300_000_000
+
+
 def test_mix_follows_targets_and_reruns_agree(spark):
     texts = [words(i, 1 + i % 23) for i in range(300)] + odd_texts()
     sources = [["big", "small", None, "x"][min(3, i % 7)] for i in range(len(texts))]

@@ -21,6 +21,8 @@ from vatio.llm.tables import corpus_table, materialize
 MAX_REPEATS = 3
 WEIGHTS = (1, 2, 3)
 SEED = 17
+# Words that a knapsack fits at most.
+MAX_FIT = 1 << 17
 
 
 def word_count(text: Column) -> Column:
@@ -52,17 +54,56 @@ def source_targets(sizes: dict[str | None, int], weights: Sequence[float], max_r
 
 def fit_budget(counts: dict[int, int], budget: int) -> dict[int, int]:
     """How many documents of each length to take so that their words sum to
-    ``budget``, or to the largest reachable sum below it."""
-    total = sum(length * n for length, n in counts.items())
-    if budget <= 0 or total == 0:
+    ``budget``, or to the largest sum below it that is found.
+
+    An even share of every length uses up all but a small rest, which a knapsack over
+    the documents left then fits.  The rest is a few times a length that common
+    documents have, so one very long document costs nothing.  Only if it can't be met
+    is a larger rest tried, up to ``MAX_FIT`` words, and at last documents longer than
+    that are taken first.
+    """
+    counts = {length: n for length, n in counts.items() if length > 0 and n > 0}
+    if budget <= 0 or not counts:
         return {}
-    even = max(0, budget - 4 * max(counts))
-    taken, used, seen = {}, 0, 0
-    for length in sorted(counts.keys() - {0}, reverse=True):
+    lengths, short, reach = sorted(counts), 0, 0
+    for reach in lengths:
+        short += reach * counts[reach]
+        if short >= 16 * reach:
+            break
+    rests = [4 * reach]
+    while rests[-1] < min(4 * lengths[-1], MAX_FIT):
+        rests.append(min(4 * rests[-1], MAX_FIT))
+    if budget <= MAX_FIT:
+        rests.append(budget)
+    best: dict[int, int] = {}
+    for rest in rests:
+        best = max(best, fit_rest(counts, budget, rest), key=words_taken)
+        if words_taken(best) == budget:
+            return best
+    if lengths[-1] > MAX_FIT:
+        long, left = {}, budget
+        for length in reversed(lengths):
+            if length > MAX_FIT:
+                long[length] = min(counts[length], left // length)
+                left -= length * long[length]
+        others = {length: n for length, n in counts.items() if length <= MAX_FIT}
+        best = max(best, long | fit_budget(others, left), key=words_taken)
+    return best
+
+
+def words_taken(taken: dict[int, int]) -> int:
+    return sum(length * n for length, n in taken.items())
+
+
+def fit_rest(counts: dict[int, int], budget: int, rest: int) -> dict[int, int]:
+    """Take an even share of every length, which leaves ``rest`` words or more, and
+    fit these with a knapsack (``MAX_FIT`` words at most)."""
+    even, total, taken, used, seen = max(0, budget - rest), words_taken(counts), {}, 0, 0
+    for length in sorted(counts, reverse=True):
         seen += length * counts[length]
         taken[length] = max(0, min(counts[length], (even * seen // total - used) // length))
         used += taken[length] * length
-    rest = budget - used
+    rest = min(budget - used, MAX_FIT)
     reachable, steps = 1, []
     for length in random.Random(budget).sample(sorted(taken), len(taken)):
         spare, part = counts[length] - taken[length], 1
