@@ -43,6 +43,24 @@ def test_csv_columns_by_header_name(spark, scratch_dir):
     assert a[0] == ("", "2024-01-01 13:00:00")
 
 
+def test_quoted_fields_come_back_as_written(spark, scratch_dir):
+    # Made-up fields with quotes, commas and backslashes.
+    fields = ['p"q', 'a"b, c', "x\\", "\\", '"', "a\\,b", '\\"', " s ", "'", ""]
+    lines = ["casa_id,fecha,consumo_kwh"] + [f'"{f.replace(chr(34), chr(34) * 2)}",f{i},1.5' for i, f in enumerate(fields)]
+    _write(scratch_dir, "quotes.csv", "\n".join([*lines, "x\\,f99,2.5"]) + "\n")
+    rows = {r.fecha: r for r in read_history_csv(spark, scratch_dir).collect()}
+    assert [rows[f"f{i}"].casa_id for i in range(len(fields))] == [f or None for f in fields]
+    assert {r.consumo_kwh for r in rows.values()} == {"1.5", "2.5"} and rows["f99"].casa_id == "x\\"
+
+
+def test_header_names_are_matched_exactly(spark, scratch_dir):
+    _write(scratch_dir, "ok/a.csv", '"casa_id","fecha","no,te"\n7,2024-01-01 00:00:00,x\n')
+    assert [(r.casa_id, r.fecha) for r in read_history_csv(spark, f"{scratch_dir}/ok").collect()] == [("7", "2024-01-01 00:00:00")]
+    _write(scratch_dir, "spaced/a.csv", "casa_id, fecha ,note\n7,2024-01-01 00:00:00,x\n")
+    with pytest.raises(HistoryFormatError):
+        read_history_csv(spark, f"{scratch_dir}/spaced")
+
+
 def test_csv_without_house_column_aborts(spark, scratch_dir):
     _write(scratch_dir, "bad.csv", "fecha,consumo_kwh\n2024-01-01 00:00:00,1\n")
     with pytest.raises(HistoryFormatError):

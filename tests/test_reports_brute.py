@@ -4,6 +4,7 @@ built from the same rows."""
 import json
 import math
 import os
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -256,6 +257,19 @@ def test_temperature_gap_fill(spark, scale):
     assert all(brute.same_double(got[i], want[i]) or math.isclose(got[i], want[i], rel_tol=1e-9) for i in want)
 
 
+def test_gaps_of_a_busy_house_are_filled_in_seconds(spark):
+    """200,000 readings of one house, every third with a temperature."""
+    from vatio.operators.models import temperature_gap_fill
+
+    rows = spark.range(200_000).select(
+        "id", F.lit("500").alias("id_casa"), F.timestamp_seconds(F.col("id") * 60).alias("ts"),
+        F.when(F.col("id") % 3 == 0, F.col("id") / 10).alias("temperatura"))
+    began = time.monotonic()
+    filled = temperature_gap_fill(rows)
+    wrong = filled.where(F.coalesce(F.abs(F.col("filled") - F.col("id") / 10) > 1e-6, F.col("id") < 199_998)).count()
+    assert wrong == 0 and filled.count() == 133_333 and time.monotonic() - began < 60
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_approximate_reports(spark, scale):
     rows = spark.read.parquet(f"{_dir(scale)}/consumos.parquet").collect()
