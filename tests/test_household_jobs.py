@@ -15,6 +15,7 @@ from tests import brute
 from tests.conftest import data_root
 from vatio.operators import curves
 from vatio.plans import history_jobs, readings_reports, store_jobs, topic_reports
+from vatio.sinks import retention
 from vatio.sinks.erasure import erase_house, message_of
 from vatio.streaming.ingest import archive_table, readings_table
 
@@ -247,3 +248,86 @@ def test_field_profile(spark, scale):
     got = topic_reports.message_field_profile(spark, tables(scale)).collect()
     assert {(r.field, r.kind): (r.records, r.first_seen, r.last_seen, r.known) for r in got} == {
         k: (len(t), min(t), max(t), k[0] in [*brute.FIELDS, "fecha"]) for k, t in seen.items()}
+
+
+def clean(values):
+    return [v for v in values if v is not None and not math.isnan(v)]
+
+
+def close(a, b):
+    return a == b if a is None or b is None else math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_weekly_reports(spark, scale):
+    seen, weeks = set(), defaultdict(list)
+    for r in sorted(rows(spark, scale, "consumos"), key=lambda r: r.id):
+        payload = tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in (r[k] for k in brute.FIELDS))
+        if payload not in seen and r.id_casa is not None:
+            weeks[canonical(r.id_casa), r.ts.date() - timedelta(days=r.ts.weekday())].append(r)
+        seen.add(payload)
+    use = {k: sum(clean(r.consumo_kwh for r in v)) for k, v in weeks.items()}
+    made = {k: sum(clean(r.produccion_solar_kwh for r in v)) for k, v in weeks.items()}
+    got = readings_reports.weekly_house_report(spark, tables(scale)).collect()
+    assert len(got) == len(weeks)
+    for r in got:
+        k, last = (r.house, r.week), use.get((r.house, r.week - timedelta(days=7)))
+        peers = [use[p] for p in use if p[1] == r.week and (made[p] > 0) == r.solar]
+        assert close(r.consumo_kwh, use[k]) and close(r.produccion_solar_kwh, made[k]) and r.solar == (made[k] > 0)
+        assert close(r.against_last_week, use[k] / last if last and last > 0 else None)
+        assert r.peers == len(peers) and close(r.peer_kwh, sum(peers) / len(peers))
+        assert r.rank == 1 + sum(round(p, 3) > round(use[k], 3) for p in peers)
+
+
+@pytest.mark.parametrize(("scale", "least"), [("sf0.001", 10), ("odd", 10), ("odd", 1)])
+def test_consumption_shifts(spark, scale, least):
+    houses = defaultdict(list)
+    for r in rows(spark, scale, "consumos"):
+        if r.id_casa is not None and r.consumo_kwh is not None and math.isfinite(r.consumo_kwh):
+            houses[canonical(r.id_casa)].append((r.ts, r.id, r.consumo_kwh))
+    want = {h for h, v in houses.items() if len(v) >= 2 * least and len({x[2] for x in v}) > 1}
+    got = readings_reports.consumption_shifts(spark, tables(scale), least).collect()
+    assert {r.house for r in got} == want and len(got) == len(want)
+
+    def spread(values):
+        return sum(v * v for v in values) - sum(values) ** 2 / len(values)
+
+    for r in got:
+        times, _, kwh = zip(*sorted(houses[r.house]), strict=True)
+        sums = {n: spread(kwh[:n]) + spread(kwh[n:]) for n in range(least, len(kwh) - least + 1)} if len(kwh) < 500 else {}
+        at = next(n for n in range(least, len(kwh)) if times[n] == r.changed_at and close(r.before_kwh, sum(kwh[:n]) / n))
+        assert r.readings == len(kwh) and close(r.after_kwh, sum(kwh[at:]) / len(kwh[at:]))
+        assert not sums or sums[at] <= min(sums.values()) * (1 + 1e-7) + 1e-9
+
+
+def test_retention_survives_a_stop_halfway(spark, scratch_dir, monkeypatch):
+    store_jobs.readings_migration(spark, tables("odd"), target=f"{scratch_dir}/r")
+    table, consumos = readings_table(spark, f"{scratch_dir}/r"), rows(spark, "odd", "consumos")
+    newest = max(r.ts for r in consumos).date()
+    old = defaultdict(list)
+    for r in consumos:
+        if r.ts.date() <= newest - timedelta(days=20):
+            old[r.id_casa, r.ts.replace(minute=0, second=0, microsecond=0)].append(r)
+    clear, stopped = retention.clear_loads, []
+
+    def stop_halfway(table, loads):
+        clear(table, loads[:2])
+        stopped.append(len(loads))
+        raise RuntimeError("stop injected by the test")
+
+    monkeypatch.setattr(retention, "clear_loads", stop_halfway)
+    with pytest.raises(RuntimeError):
+        retention.retain_readings(table, f"{scratch_dir}/t", 20)
+    monkeypatch.setattr(retention, "clear_loads", clear)
+    kept = {f for f in table.read().inputFiles() if datetime.fromisoformat(re.search("day=([0-9-]+)", f)[1]).date() > newest - timedelta(days=20)}
+    assert retention.retain_readings(table, f"{scratch_dir}/t", 20) == stopped[0] - 2
+    assert retention.retain_readings(table, f"{scratch_dir}/t", 20) == 0
+    got = {(r.id_casa, r.hour): r for r in retention.read_hourly_totals(spark, f"{scratch_dir}/t").collect()}
+    assert got.keys() == old.keys() and set(table.read().inputFiles()) == kept
+    assert table.read().count() + sum(r.readings for r in got.values()) == len(consumos)
+    for k, r in got.items():
+        assert r.readings == len(old[k])
+        for c in ("consumo_kwh", "produccion_solar_kwh", "temperatura", "irradiacion_solar"):
+            values = clean(x[c] for x in old[k])
+            total = sum(values) if values else None
+            assert close(r[c], total if c.endswith("kwh") or total is None else total / len(values))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vatio.operators import curves, energy, models, quality
+from vatio.operators import curves, energy, households, models, quality
 from vatio.sources.tables import read_table
 
 
@@ -131,3 +131,13 @@ def consumption_forecast(spark: SparkSession, tables_dir: str, split: str = "202
 def load_shape_groups(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
     """Houses grouped by the shape of their daily consumption and production."""
     return curves.load_shape_groups(_readings(spark, tables_dir), k)
+
+
+def weekly_house_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each household's week, against its last one and comparable houses."""
+    return households.weekly_house_report(_readings(spark, tables_dir))
+
+
+def consumption_shifts(spark: SparkSession, tables_dir: str, min_readings: int = 10) -> DataFrame:
+    """When each house's consumption level changed most."""
+    return households.consumption_shifts(_readings(spark, tables_dir), min_readings)

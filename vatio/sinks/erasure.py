@@ -54,12 +54,12 @@ def erase_rows(table: Table, gone: Column) -> int:
     table.read().where(touched & ~gone).write.parquet(staged)
     (spark.read.schema(table.schema).parquet(staged).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day", "load_id").parquet(table.path))
-    _clear(table, [(r["day"], r["load_id"]) for r in counts if r["gone"] == r["held"]])
+    clear_loads(table, [(r["day"], r["load_id"]) for r in counts if r["gone"] == r["held"]])
     return sum(r["gone"] for r in counts)
 
 
-def _clear(table: Table, loads: list[tuple]) -> None:
-    """Empty the given days of loads, which have no rows left to be replaced by."""
+def clear_loads(table: Table, loads: list[tuple]) -> None:
+    """Remove all rows of the given (day, load id) pairs from ``table``."""
     if not loads:
         return
     spark, name = table.spark, f"vatio_erase_{uuid.uuid4().hex[:12]}"

@@ -95,23 +95,23 @@ class Table:
     def _done_path(self) -> str:
         return f"{self.path}/_loads_done"
 
-    def _file(self, path: str):
+    def file_at(self, path: str):
         """``path`` and its file system, for checks that need no Spark job."""
         place = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return place, place.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def is_finished(self, load_id: str) -> bool:
         """Whether all rows of ``load_id`` are in the table."""
-        path, files = self._file(f"{self.path}/_loads_finished/{load_id}")
+        path, files = self.file_at(f"{self.path}/_loads_finished/{load_id}")
         return files.exists(path)
 
     def _finish(self, load_id: str) -> None:
-        path, files = self._file(f"{self.path}/_loads_finished/{load_id}")
+        path, files = self.file_at(f"{self.path}/_loads_finished/{load_id}")
         files.create(path, True).close()
 
     def create(self) -> "Table":
         """Create the table folder if absent; a second call changes nothing."""
-        path, files = self._file(self._done_path)
+        path, files = self.file_at(self._done_path)
         if files.exists(path):
             return self
         empty = self.spark.createDataFrame([], self.schema)
