@@ -6,12 +6,16 @@ Jobs that write put their tables in a fresh folder below
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vatio.config import new_run_dir, prepare_session
 from vatio.functions.times import utc_day
 from vatio.operators import reads
+from vatio.operators.batteries import CAPACITIES
+from vatio.operators.batteries import battery_sizing as simulate_batteries
 from vatio.operators.consolidation import consolidate_readings
 from vatio.operators.history import typed_history
 from vatio.operators.inserts import insert_statuses
@@ -297,6 +301,13 @@ def reject_recovery(spark: SparkSession, tables_dir: str, target: str | None = N
     return outcome.select("source", record.alias("record"), "reason", *PAYLOAD_FIELDS, "event_ts")
 
 
+def battery_sizing(spark: SparkSession, tables_dir: str, capacities: Sequence[float] = CAPACITIES) -> DataFrame:
+    """Grid energy that home batteries of several sizes would save each solar house,
+    from the readings of all sources."""
+    sources = [read_table(spark, tables_dir, name) for name in ("meter_history", "message_archive", "topic_messages")]
+    return simulate_batteries(consolidate_readings(*sources), capacities)
+
+
 def reading_consolidation(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Merge history exports, archived messages and the topic into one table, a
     single reading per house and measurement time, laid out by measurement day."""

@@ -20,11 +20,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vatio.config import prepare_session
+from vatio.functions.text import canonical_house_id
 from vatio.functions.times import utc_day, utc_minute
 from vatio.operators.energy import clean
 from vatio.operators.validation import validate_records
@@ -286,3 +287,50 @@ def start_latest_per_house(spark: SparkSession, source: TopicSource, path: str,
 
 def read_latest_per_house(spark: SparkSession, path: str) -> DataFrame:
     return read_totals(spark, latest_table(path)).select("id_casa", *_LATEST_COLS)
+
+
+QUARTER_US = 15 * 60 * 1_000_000
+
+
+def _current_of(rows: DataFrame) -> DataFrame:
+    """Of each house and quarter hour the reading measured last (ties: first arrival)."""
+    order = F.struct("event_ts", -F.unix_micros("timestamp"), -F.col("partition"), -F.col("offset"))
+    best = F.max_by(F.struct("event_ts", "timestamp", "partition", "offset", "consumo_kwh", "produccion_solar_kwh"), order)
+    return rows.groupBy("house", "quarter").agg(best.alias("r")).select("house", "quarter", "r.*")
+
+
+def grid_load_table(path: str) -> Totals:
+    """Each house's last reading before every quarter hour in which it sent one.  A
+    row without a house holds the newest arrival time in ``event_ts``."""
+
+    def partial(batch: DataFrame) -> DataFrame:
+        counts = F.col("reason").isNull() & F.col("id_casa").isNotNull() & F.col("event_ts").isNotNull()
+        columns = ["timestamp", "partition", "offset", "consumo_kwh", "produccion_solar_kwh"]
+        readings = batch.where(counts).select(canonical_house_id(F.col("id_casa")).alias("house"), "event_ts", *columns)
+        arrivals = batch.select(F.lit(None).cast("string").alias("house"), F.col("timestamp").alias("event_ts"), *columns)
+        quarter = F.when(F.col("house").isNotNull(), F.ceil(F.unix_micros("event_ts") / F.lit(QUARTER_US)))
+        return _current_of(readings.union(arrivals).withColumn("quarter", quarter))
+
+    return Totals(path, partial, _current_of)
+
+
+def start_grid_load(spark: SparkSession, source: TopicSource, path: str, checkpoint: str, **kw) -> StreamingQuery:
+    """The grid's load per quarter hour from each house's latest reading.  A late
+    reading corrects the quarter hours it belongs to."""
+    prepare_session(spark)
+    return _start_totals(spark, _outcomes(spark, source), grid_load_table(path), checkpoint, **kw)
+
+
+def read_grid_load(spark: SparkSession, path: str, max_age_hours: float = 24) -> DataFrame:
+    """Per quarter hour up to the newest arrival: houses with a reading less than
+    ``max_age_hours`` old, and what their latest readings add up to."""
+    rows = read_totals(spark, grid_load_table(path))
+    newest = rows.where("house is null").agg(F.max(F.unix_micros("event_ts"))).first()[0]
+    # A reading is current until the house's next one, or until it is too old.
+    after = F.lead("quarter").over(Window.partitionBy("house").orderBy("quarter")) - 1
+    too_old = F.ceil((F.unix_micros("event_ts") + int(max_age_hours * 3_600_000_000)) / F.lit(QUARTER_US)) - 1
+    last = F.least(after, too_old, F.lit((newest or 0) // QUARTER_US))
+    current = rows.where("house is not null").withColumn("last", last).where("last >= quarter")
+    moments = current.withColumn("moment", F.explode(F.sequence("quarter", "last")))
+    energy = [F.round(F.sum(F.when(F.abs(c) < float("inf"), clean(c))), 6).alias(c) for c in ("consumo_kwh", "produccion_solar_kwh")]
+    return moments.groupBy(F.timestamp_micros(F.col("moment") * QUARTER_US).alias("moment")).agg(F.count(F.lit(1)).alias("houses"), *energy)
