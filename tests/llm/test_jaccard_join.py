@@ -73,3 +73,32 @@ def test_texts_that_share_an_id_are_judged_on_their_own(spark):
 
 def test_empty_table(spark):
     assert jaccard_join.similar_documents(documents(spark, ["a"]).where("false")).count() == 0
+
+
+def family(spark, sets, parts):
+    """One made-up family, its sets dealt over ``parts`` groups."""
+    members = spark.range(sets).selectExpr("id * 7919 as set_key", "id as doc_id", "0L as family", "50L as n_shingles")
+    groups = spark.range(sets).selectExpr("id * 7919 as node", f"id % {parts} * 7919 as root")
+    return jaccard_join.sized_families(members), groups
+
+
+def test_work_for_a_family_grows_with_its_size(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 50)
+    for sets in (1_000, 4_000):
+        members, groups = family(spark, sets, 1)
+        sent = jaccard_join.own_block_meetings(members).selectExpr("inline(meetings)").count()
+        assert sets <= sent < 2 * sets
+        assert jaccard_join.remaining_meetings(members, groups).isEmpty()
+
+
+def test_sets_outside_the_largest_group_meet_all_others(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 10)
+    members, groups = family(spark, 90, 3)
+    groups = groups.where("node != root")
+    root = {r["node"]: r["root"] for r in groups.collect()}
+    met = {}
+    for r in jaccard_join.remaining_meetings(members, groups).selectExpr("set_key", "inline(meetings)").collect():
+        met.setdefault((r["one"], r["other"]), set()).add(r["set_key"])
+    together = {(a, b) for sets in met.values() for a in sets for b in sets}
+    keys = [i * 7919 for i in range(90)]
+    assert all((a, b) in together for a in keys for b in keys if root.get(a, a) != root.get(b, b))

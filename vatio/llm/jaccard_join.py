@@ -11,11 +11,14 @@ each other always meet in some region:
    its size in too few of them can't be linked to any.  Frequencies of all
    shingles, counted in a table of fixed size, keep common passages out of these
    regions.
-2. Regions that share sets form families.  A family is cut into blocks of bounded
-   size and every two blocks meet in one task.
-3. There, documents act as pivots: each set goes to its nearest pivot, and also
-   to those which the triangle inequality cannot rule out, and regions are split
-   again until they are small or no longer shrink; then all pairs are compared.
+2. Regions that share sets form families.  A large family is cut into blocks of
+   bounded size, and a few of its sets, as pivots, join every block.  Sets that
+   reach the same pivot are one group by then, so only sets outside the family's
+   largest group still meet the other blocks.
+3. Within a task, documents act as pivots as well: each set goes to its nearest
+   pivot, and also to those which the triangle inequality cannot rule out, and
+   regions are split again until they are small or no longer shrink; then all
+   pairs are compared.
 
 Equal sets are one member throughout, tasks return no more links than members,
 and components of the links are the groups.
@@ -248,14 +251,57 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return label
 
 
-def family_links(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) that connect each group within the families.
+def block_count(sets: Column, shingles: Column) -> Column:
+    """How many blocks of bounded size hold that many sets."""
+    return F.ceil(F.greatest(sets / BLOCK_SETS, shingles / BLOCK_SHINGLES)).cast("int")
 
-    ``members`` names, for each set of a family, one document that has it."""
-    weight = members.groupBy("family").agg(F.count(F.lit(1)).alias("sets"), F.sum("n_shingles").alias("shingles"))
-    blocks = F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
-    members = members.join(weight.select("family", blocks.alias("blocks")), "family").drop("n_shingles")
 
+def sized_families(members: DataFrame) -> DataFrame:
+    """``members`` with the number of ``sets`` and ``blocks`` of their family."""
+    sizes = members.groupBy("family").agg(F.count(F.lit(1)).alias("sets"), F.sum("n_shingles").alias("shingles"))
+    return members.join(sizes.select("family", "sets", block_count(F.col("sets"), F.col("shingles")).alias("blocks")), "family")
+
+
+def own_block_meetings(members: DataFrame) -> DataFrame:
+    """``meetings`` of each set within its own block.
+
+    A few sets of each divided family, its pivots, join all of its blocks.  All
+    sets within reach of a pivot are one group, wherever they are.  Pivots fill
+    half a block at most."""
+    draw = F.pmod(F.xxhash64("set_key"), F.lit(1 << 52)) / (1 << 52)
+    pivot = (F.col("blocks") > 1) & (draw < F.least(PIVOTS / F.col("sets"), 0.5 / F.col("blocks")))
+    own = F.array(F.expr("int(pmod(set_key, blocks))"))
+    blocks = F.when(pivot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own)
+    return members.withColumn("meetings", F.transform(blocks, lambda b: F.struct(b.alias("one"), b.alias("other"))))
+
+
+def remaining_meetings(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``meetings`` of the sets that may have links besides those in ``groups``.
+
+    Sets of one group need no further comparison with each other.  So the largest
+    group of each divided family meets only the sets outside it, and those meet
+    one another.  A family that is one group by now has no meetings."""
+    known = groups.select(F.col("node").alias("set_key"), "root")
+    found = members.where("blocks > 1").drop("sets", "blocks").join(known, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
+    sizes = found.groupBy("family", "root").agg(F.count(F.lit(1)).alias("sets"), F.sum("n_shingles").alias("shingles"))
+    families = sizes.groupBy("family").agg(
+        F.max(F.struct("sets", "root", "shingles")).alias("largest"), F.sum("sets").alias("sets"), F.sum("shingles").alias("shingles")
+    )
+    outside = block_count(F.col("sets") - F.col("largest.sets"), F.col("shingles") - F.col("largest.shingles"))
+    families = families.select(
+        "family", F.col("largest.root").alias("largest"), block_count(F.col("largest.sets"), F.col("largest.shingles")).alias("inner"), outside.alias("outer")
+    )
+    block = F.expr("int(if(root = largest, pmod(set_key, inner), inner + pmod(set_key, outer)))")
+    partners = F.expr("filter(sequence(if(root = largest, inner, 0), inner + outer - 1), b -> b != block)")
+    meetings = F.transform(partners, lambda b: F.struct(F.least("block", b).alias("one"), F.greatest("block", b).alias("other")))
+    found = found.join(families.where("outer > 0"), "family").withColumn("block", block)
+    return found.select("family", "doc_id", "set_key", meetings.alias("meetings"))
+
+
+def meeting_links(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect each group among the sets of each meeting.
+
+    ``members`` names, for each set, one document that has it, and its ``meetings``."""
     wanted = id_filter(members)
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -290,15 +336,26 @@ def family_links(docs: DataFrame, members: DataFrame, width: int, percent: int)
         binary_texts(docs)
         .withColumn("bit", id_bit())
         .mapInArrow(read_sets, "doc_id long, set_key long, shingles binary")
-        .join(members, ["doc_id", "set_key"])
-        .withColumn("block", F.expr("pmod(set_key, blocks)"))
-        .withColumn("partner", F.expr("explode(if(blocks = 1, array(0), filter(sequence(0, blocks - 1), x -> x != block)))"))
-        .select("family", F.least("block", "partner").alias("one"), F.greatest("block", "partner").alias("other"), "set_key", "shingles")
+        .join(members.select("family", "doc_id", "set_key", "meetings"), ["doc_id", "set_key"])
+        .select("family", F.inline("meetings"), "set_key", "shingles")
     )
     meeting = ["family", "one", "other"]
     return sets.repartition(*meeting).sortWithinPartitions(*meeting, "set_key").mapInArrow(meet, "a long, b long")
 
 
+def family_groups(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """The group (``node``, ``root``) of each linked set within the families."""
+    members = sized_families(members)
+    links = meeting_links(docs, own_block_meetings(members), width, percent)
+    if members.where("blocks > 1").isEmpty():
+        return connected_components(links)
+    groups = materialize(connected_components(links), "block-groups")
+    remaining = materialize(remaining_meetings(members, groups), "remaining-meetings")
+    if remaining.isEmpty():
+        return groups
+    return connected_components(groups.toDF("a", "b").union(meeting_links(docs, remaining, width, percent)))
+
+
 def group_sets(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """The profile of every row, and the group (``root``) of every shingle set."""
     profiled = materialize(profile(docs, width), "shingle-profile")
@@ -310,7 +367,7 @@ def group_sets(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, Da
     entries = region_entries(usable, cell_frequencies(profiled), width, percent)
     families = connected_components(possible_links(entries)).select(F.col("node").alias("set_key"), F.col("root").alias("family"))
     members = materialize(families.join(sets, "set_key"), "shingle-families")
-    groups = connected_components(family_links(usable, members, width, percent))
+    groups = family_groups(usable, members, width, percent)
     root = F.coalesce("root", "set_key")
     rooted = sets.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").select("set_key", "doc_id", root.alias("root"))
     return documents, materialize(rooted, "shingle-groups")
