@@ -20,6 +20,13 @@ def test_matrix_follows_the_hypergeometric_law():
         assert abs(np.mean(drawn == value) - expected) < 0.03
 
 
+def test_matrix_is_kept_as_a_table(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "MATRIX_ROWS", 2)
+    counts = np.arange(15).reshape(5, 3)
+    table = sharding.matrix_table(spark, [0, 2, 3, 5, 8], counts)
+    assert {r["part"]: r["ends"] for r in table.collect()} == dict(zip([0, 2, 3, 5, 8], np.cumsum(counts, axis=1).tolist(), strict=True))
+
+
 def test_shards_are_exact_and_gapless(spark):
     texts = odd_texts() * 12
     rows = sharding.shard_documents(documents(spark, texts), shards=7).collect()

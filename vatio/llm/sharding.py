@@ -16,10 +16,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vatio.config import new_run_dir
 from vatio.llm.tables import corpus_table, materialize
 
 SHARDS = 40
 SEED = 29
+MATRIX_ROWS = 4_096
 
 
 def communication_matrix(rows: list[int], shards: int, seed: int) -> np.ndarray:
@@ -51,6 +53,19 @@ def communication_matrix(rows: list[int], shards: int, seed: int) -> np.ndarray:
     return counts
 
 
+def matrix_table(spark: SparkSession, parts: list[int], counts: np.ndarray) -> DataFrame:
+    """The matrix as a table: for each partition (``part``) the last place that each
+    shard takes (``ends``).  It is written a few thousand rows at a time, so no
+    plan grows with the number of partitions."""
+    path, schema = new_run_dir(spark, "shard-matrix"), "part int, ends array<long>"
+    for at in range(0, max(1, len(parts)), MATRIX_ROWS):
+        ends = np.cumsum(counts[at : at + MATRIX_ROWS], axis=1).tolist()
+        rows = json.dumps([{"part": part, "ends": e} for part, e in zip(parts[at : at + MATRIX_ROWS], ends, strict=True)])
+        rows = spark.range(1).select(F.inline(F.from_json(F.lit(rows), f"array<struct<{schema}>>")))
+        rows.write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def deal_rows(rows: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
     """``rows`` packed in ``row``, with ``shard`` (from 0) and ``slot`` (its place
     in the shard, gapless from 0).
@@ -68,9 +83,7 @@ def deal_rows(rows: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFr
     )
     drawn = materialize(drawn, "shard-draws")
     held = sorted((r["part"], r["count"]) for r in drawn.groupBy("part").count().collect())
-    ends = np.cumsum(communication_matrix([n for _, n in held], shards, seed), axis=1).tolist()
-    matrix = json.dumps([{"part": part, "ends": e} for (part, _), e in zip(held, ends, strict=True)])
-    matrix = spark.range(1).select(F.inline(F.from_json(F.lit(matrix), "array<struct<part: int, ends: array<long>>>")))
+    matrix = matrix_table(spark, [part for part, _ in held], communication_matrix([n for _, n in held], shards, seed))
 
     in_part = Window.partitionBy("part").orderBy("first_draw")
     dealt = (
