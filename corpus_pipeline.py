@@ -2,7 +2,12 @@
 
 Each stage takes the documents that the one before it kept and returns documents
 again; the last returns their tokens.  Between stages the documents are written
-as Parquet to the shared folder, so that a stage never repeats earlier work.
+as Parquet to the shared folder, so that a stage never repeats earlier work.  A
+finished run leaves only its result there.
+
+Rows with nulls, empty texts and repeated rows pass through every stage like any
+others: null and empty texts are equal texts, so exact dedup keeps one of them;
+repeated rows are copies.  An empty table stays empty.
 
     spark-submit corpus_pipeline.py TABLES_DIR OUT_DIR
 """
@@ -14,7 +19,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from vatio.llm import bpe, exact_dedup, jaccard_join, mixing, toxicity
-from vatio.llm.tables import corpus_table, materialize
+from vatio.llm.tables import corpus_table, intermediate_tables, materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +59,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents below ``sf_dir``."""
     docs = corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), f"pipeline-{name.replace(' ', '-')}")
+    with intermediate_tables(spark) as remove_spent:
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir), f"pipeline-{name.replace(' ', '-')}")
+            remove_spent()
     return docs
 
 
