@@ -1,5 +1,7 @@
 """The whole pipeline on a small made-up corpus."""
 
+from pathlib import Path
+
 import corpus_pipeline
 from tests.llm.rows import documents, odd_texts, words
 
@@ -13,8 +15,11 @@ def test_stages_hand_on_documents(spark, scratch_dir):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, scratch_dir)
         assert kept.columns == docs.columns, name
+    shared = Path(spark.conf.get("spark.checkpoint.dir"), "vatio")
+    before = set(shared.iterdir())
     tokens = corpus_pipeline.run(spark, scratch_dir)
     assert tokens.count() > 30
+    assert len(set(shared.iterdir()) - before) == 1, "only the result stays"
     assert tokens.where("n_tokens != size(tokens)").isEmpty()
 
 
