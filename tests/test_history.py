@@ -1,5 +1,6 @@
 """Meter history: CSV reading, typing, numbering and replay messages."""
 
+import itertools
 import os
 
 import pytest
@@ -43,6 +44,19 @@ def test_csv_columns_by_header_name(spark, scratch_dir):
     assert a[0] == ("", "2024-01-01 13:00:00")
 
 
+def test_many_layouts_are_read_in_one_scan(spark, scratch_dir):
+    want = set()
+    for i, order in enumerate(itertools.permutations(["fecha", "casa_id", "consumo_kwh", "note"])):
+        columns = [*order, *["more"] * (i % 3)]
+        values = {"fecha": f"f{i}", "casa_id": f"h{i}", "consumo_kwh": f"{i}.5"}
+        _write(scratch_dir, f"a b/{i}%20.csv", f"{','.join(columns)}\n{','.join(values.get(c, 'x') for c in columns)}\n")
+        want.add((f"f{i}", f"h{i}", f"{i}.5", None, f"a b/{i}%20.csv"))
+    got = read_history_csv(spark, scratch_dir)
+    # Files of few bytes share a task, whatever their columns.
+    assert got.rdd.getNumPartitions() < len(want)
+    assert {(r.fecha, r.casa_id, r.consumo_kwh, r.temperatura, r.source_file) for r in got.collect()} == want
+
+
 def test_quoted_fields_come_back_as_written(spark, scratch_dir):
     # Made-up fields with quotes, commas and backslashes.
     fields = ['p"q', 'a"b, c', "x\\", "\\", '"', "a\\,b", '\\"', " s ", "'", ""]
