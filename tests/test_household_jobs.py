@@ -232,6 +232,19 @@ def test_groups_of_load_shapes(spark, scale, k):
     assert sum(d * d for d in own.values()) <= sum(math.dist(s, middle) ** 2 for s in shapes.values()) / 2
 
 
+def test_steps_of_few_houses_take_few_tasks(spark):
+    context = spark.sparkContext
+    context.setJobGroup("load-shapes", "k-means on few houses")
+    try:
+        readings_reports.load_shape_groups(spark, tables("sf0.001"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [[tracker.getStageInfo(i) for i in tracker.getJobInfo(job).stageIds] for job in tracker.getJobIdsForGroup("load-shapes")]
+    tasks = sorted(max(stage.numTasks for stage in job if stage) for job in stages)
+    assert tasks[len(tasks) // 2] == 1
+
+
 def test_groups_without_houses(spark):
     none = spark.createDataFrame([], "id_casa string, consumo_kwh double, produccion_solar_kwh double, ts timestamp")
     assert curves.load_shape_groups(none).count() == 0

@@ -17,6 +17,8 @@ from vatio.schema import HISTORY_COLUMNS
 QUARTER_US = 15 * 60 * 1_000_000
 # A house's curve is worked on in stretches of a week, so that it spreads over tasks.
 STRETCH_QUARTERS = 7 * 96
+# Houses in a task of a k-means step.
+HOUSES_A_TASK = 50_000
 
 
 def quarter_hour_load(history: DataFrame, max_gap_hours: float = 2) -> DataFrame:
@@ -79,9 +81,13 @@ def load_shape_groups(readings: DataFrame, k: int = 4, seeds: tuple[int, ...] =
     distances is taken."""
     shapes = day_shapes(readings).withColumn("features", array_to_vector("shape")).persist()
     try:
-        if shapes.isEmpty():
+        houses = shapes.count()
+        if not houses:
             return shapes.select("house", "readings", F.lit(None).cast("int").alias("group_id"))
-        fits = [KMeans(k=k, seed=seed, maxIter=200, tol=0.0).fit(shapes) for seed in seeds]
+        # A fit runs a job over all shapes for each of its many steps, so the shapes are put
+        # into as few tasks as their number asks for; the fit keeps these in memory.
+        vectors = shapes.select("features").coalesce(-(-houses // HOUSES_A_TASK))
+        fits = [KMeans(k=k, seed=seed, maxIter=200, tol=0.0).fit(vectors) for seed in seeds]
         best = min(fits, key=lambda fit: (-sum(n > 0 for n in fit.summary.clusterSizes), fit.summary.trainingCost))
     finally:
         shapes.unpersist()
