@@ -105,6 +105,18 @@ def test_stream_restart_neither_loses_nor_repeats(spark, scratch_dir):
     assert stored.select("ts").distinct().count() == 2
 
 
+def test_stored_batch_is_not_read_again(spark, scratch_dir):
+    topic = spark.read.parquet(os.path.join(data_root(), "sf0.001", "topic_messages.parquet"))
+    targets = ingest.IngestTargets(
+        readings=ingest.readings_table(spark, f"{scratch_dir}/r"), rejects=ingest.rejects_table(spark, f"{scratch_dir}/j")
+    ).create()
+    ingest.ingest_batch(spark, topic, targets, "batch")
+    stored, calls = targets.readings.read().count(), []
+    unreadable = topic.withColumn("value", F.raise_error(F.lit("read again")).cast("binary"))
+    ingest.ingest_batch(spark, unreadable, targets, "batch", after_write=calls.append)
+    assert calls == ["batch"] and targets.readings.read().count() == stored > 0
+
+
 def test_backfill_equals_replay_through_the_topic(spark, scratch_dir):
     from vatio.operators.history import history_replay
     from vatio.sinks.topic import TopicSink

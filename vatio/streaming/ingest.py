@@ -78,6 +78,12 @@ def ingest_batch(
     the data is written (hooks for monitoring).
     """
     prepare_session(spark)
+    tables = [targets.readings, targets.rejects if targets.readings is not None else None, targets.archive]
+    if may_repeat and all(table.is_finished(load_id) for table in tables if table is not None):
+        # An earlier attempt stored the whole batch, and only its commit is missing.
+        if after_write is not None:
+            after_write(load_id)
+        return
     # Validate once; the span table, the readings and the rejects all read
     # the persisted result.
     if targets.readings is not None:
