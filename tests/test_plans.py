@@ -51,3 +51,11 @@ def test_no_python_in_plans(spark, job):
     plan = plan_of(job(spark, os.path.join(data_root(), "sf0.001")))
     for marker in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "PythonMapInArrow", "FlatMapGroupsInPandas"):
         assert marker not in plan
+
+
+@pytest.mark.parametrize("job", [topic_reports.message_validation, store_jobs.archive_to_readings], ids=lambda j: j.__name__)
+def test_the_jvm_compiles_the_validation(spark, job):
+    # The JVM never compiles a method of more than 8000 bytes; it stays interpreted.
+    stages = job(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().debug().codegenToSeq()
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    assert sizes and 0 < max(sizes) <= 8000

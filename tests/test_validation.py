@@ -153,3 +153,13 @@ def test_repeated_keys_whatever_the_session(spark):
     df = spark.createDataFrame([(0, 0, text.encode())], "partition int, offset long, value binary")
     row = validation.message_validation(df).first()
     assert row["reason"] is None and row["consumo_kwh"] == 2.0
+
+
+@pytest.mark.parametrize("sent, stored", [
+    ("1e3", "1000"), ("2.50e1", "25"), ("1.25e1", "12.5"), ("1.5e-7", "0.00000015"), ("0e0", "0"), ("-1e2", "-100"),
+    ("1e20", "100000000000000000000"), ("1e300", "1.0E300"), ("7.0", "7"), ("700", "700"), ('"1e3"', "1e3"), ("null", None),
+])
+def test_house_id_text(spark, sent, stored):
+    others = ", ".join(f'"{k}": null' for k in validation.PAYLOAD_FIELDS[1:])
+    row = validation.validate_messages(spark.createDataFrame([(f'{{"id_casa": {sent}, {others}}}',)], "text string")).first()
+    assert (row.reason, row.id_casa) == (None, stored)

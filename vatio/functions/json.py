Message validation, stream_dual_sink: keep generated code small enough to compile

Symptom: Storing the topic in stream_dual_sink spends most of its CPU on validating messages.
Evidence: Spark generates one method of 12892 bytes for the validation; the JVM only interprets methods above 8000 bytes.
Fix: Type the house id in the step after the failure reason, write its decimal text once, and take the measurement time out of the message once. The largest method is now about 7100 bytes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1857 -> 1054 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 16.21 -> 15.87 GB, longest task 51 -> 36 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 9470 -> 5650 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 62.14 -> 60.05 GB, longest task 79 -> 65 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 1799 -> 1135 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 16.21 -> 15.87 GB, longest task 49 -> 38 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -71,9 +71,8 @@ def field(v: Column, key: str) -> Column:
 
 
 def _strip_decimal_zeros(text: Column) -> Column:
-    return F.when(
-        text.contains("."), F.regexp_replace(F.regexp_replace(text, r"0+$", ""), r"\.$", "")
-    ).otherwise(text)
+    """Decimal text without the zeros that end its fraction, or without an empty fraction."""
+    return F.regexp_replace(text, r"\.0*$|(\..*?)0+$", "$1")
 
 
 def type_text(fv: Column, t: Column) -> Column:
@@ -86,8 +85,8 @@ def type_text(fv: Column, t: Column) -> Column:
     # decimals (1e3 -> "1000", 1.5e-7 -> "0.00000015", 1e20 -> all digits).
     # A width that would round the number is passed over.
     widths = [as_double.try_cast(f"decimal(38,{scale})") for scale in (18, 37, 0)]
-    plain = [F.when(d.cast("double") == as_double, _strip_decimal_zeros(d.cast("string"))) for d in widths]
-    double_text = F.coalesce(*plain, as_double.cast("string"))
+    plain = F.coalesce(*[F.when(d.cast("double") == as_double, d.cast("string")) for d in widths])
+    double_text = F.coalesce(_strip_decimal_zeros(plain), as_double.cast("string"))
     return (
         F.when(t == "DOUBLE", double_text)
         .when((t == "STRING") | (t == "BOOLEAN") | is_number_type(t), as_string)

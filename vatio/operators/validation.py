@@ -132,12 +132,16 @@ def validate_messages(df: DataFrame, text_col: str = "text", earlier_forms: bool
     keys, as earlier producers sent them.
     """
     keep = [c for c in df.columns if c not in VALIDATION_COLUMNS or c == text_col]
-    work = type_fields(parse_messages(df, text_col, earlier_forms), earlier_forms)
+    parsed = parse_messages(df, text_col, earlier_forms).withColumn("_fv_fecha", message_field("fecha", earlier_forms))
+    work = type_fields(parsed, earlier_forms)
     work = work.withColumn("_reason", reason_column())
-    work = work.withColumn("_fecha", fecha_text(message_field("fecha", earlier_forms)))
+    work = work.withColumn("_fecha", fecha_text(F.col("_fv_fecha")))
     ok = F.col("_reason").isNull()
+    # No reason depends on the id's text, so the id is typed here.  This keeps the code that
+    # Spark generates for either step short enough for the JVM to compile.
+    typed = {k: F.col(f"_typed_{k}") for k in PAYLOAD_FIELDS} | {"id_casa": _typed(F.col("_fv_id_casa"), F.col("_ft_id_casa"), "id_casa")}
     computed = [F.col("_reason").alias("reason")]
-    computed += [F.when(ok, F.col(f"_typed_{k}")).alias(k) for k in PAYLOAD_FIELDS]
+    computed += [F.when(ok, typed[k]).alias(k) for k in PAYLOAD_FIELDS]
     computed += [
         F.when(ok, F.col("_fecha")).alias("fecha"),
         F.when(ok, parse_event_time(F.col("_fecha"))).alias("event_ts"),
