@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from vatio.operators import reads
-from vatio.plans import store_jobs
+from vatio.plans import store_jobs, stream_jobs
+from vatio.schema import TOPIC_SCHEMA
 from vatio.sources.topic import TopicSource
 from vatio.streaming import ingest, stateful
 
@@ -285,3 +286,20 @@ def test_kafka_options():
     }
     assert "maxOffsetsPerTrigger" not in TopicSource()._kafka_options()
     assert TopicSource().brokers == "localhost:9092"
+
+
+def test_dual_sink_report_is_read_back(spark, scratch_dir):
+    # Messages made up for this test.
+    good = '{"id_casa": "1", "consumo_kwh": 1, "temperatura": 2, "irradiacion_solar": 3, "placas": true, "produccion_solar_kwh": 0}'
+    values = [good, good, None, "", "{", "null", "[1]", "{}", '{"id_casa": "1"}', good.replace("true", "7")]
+    rows = [(None, None if v is None else v.encode(), "t", 0, i, datetime(2025, 1, 1), 0) for i, v in enumerate(values)]
+    spark.createDataFrame(rows, TOPIC_SCHEMA).write.parquet(f"{scratch_dir}/topic_messages.parquet")
+    report = stream_jobs.stream_dual_sink(spark, scratch_dir)
+    # The topic isn't validated again for the answer.
+    assert all("topic_messages" not in f for f in report.inputFiles())
+    got = {r.offset: (r.in_readings, r.in_archive, r.rejected_reason) for r in report.collect()}
+    bad = "malformed_json"
+    assert [got[i] for i in range(len(values))] == [
+        (True, True, None), (True, True, None), (False, True, bad), (False, False, bad), (False, False, bad), (False, True, "not_object"),
+        (False, True, "not_object"), (False, True, "empty"), (False, True, "missing_key"), (False, True, "bad_type"),
+    ]
